@@ -70,6 +70,47 @@ def combine_intervals(clean: DataFrame) -> DataFrame:
     )
 
 
+def interval_totals(counts: DataFrame, movement: str = THROUGH_MOVEMENT) -> DataFrame:
+    """The rows of ``combine_intervals(clean_counts(counts))`` in one aggregation.
+
+    Summing the per-direction sums over directions is summing the raw rows of
+    the bin, NULLs included (a sum is NULL only when every input is NULL), so
+    the intermediate per-direction table and its shuffle can be skipped when it
+    is not wanted on its own.
+    """
+    return (
+        counts.where(F.col("movement") == F.lit(movement))
+        .groupBy(*INTERVAL_KEYS)
+        .agg(
+            F.sum("volume").alias("total_volume"),
+            F.sum(product_if_both("volume", "speed_average")).alias("total_speeds"),
+        )
+        .withColumn("weighted_avg_speed", ratio("total_speeds", "total_volume"))
+    )
+
+
+def monthly_volume_from_counts(
+    counts: DataFrame, limits: DataFrame, movement: str = THROUGH_MOVEMENT
+) -> DataFrame:
+    """The rows of ``monthly_volume`` over limit-joined intervals, from raw counts.
+
+    Volumes are first summed per device and month (partial sums before the
+    shuffle, so only one row per device, month and task moves), then each
+    device's sum counts once per matching limit row.
+    """
+    per_device = (
+        counts.where(F.col("movement") == F.lit(movement))
+        .groupBy("atd_device_id", month_key("read_date").alias("month"))
+        .agg(F.sum("volume").alias("_volume"))
+    )
+    lim = limits.select("atd_device_id")
+    return (
+        per_device.join(lim, "atd_device_id", "inner")
+        .groupBy("month")
+        .agg(F.sum("_volume").alias("total_volume_for_month"))
+    )
+
+
 def attach_speed_limits(intervals: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``speed_limit`` by device (inner join).
 

@@ -30,7 +30,7 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def limited_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return T.attach_speed_limits(T.combine_intervals(cleaned(spark, folder)), limits_table(spark, folder))
+    return T.attach_speed_limits(T.interval_totals(counts_table(spark, folder)), limits_table(spark, folder))
 
 
 def intersection_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def monthly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    return T.monthly_volume(limited_intervals(spark, folder))
+    return T.monthly_volume_from_counts(counts_table(spark, folder), limits_table(spark, folder))
 
 
 # Jobs ---------------------------------------------------------------------------
@@ -67,7 +67,7 @@ def detector_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """One total volume and weighted speed per device bin, directions merged."""
-    return T.combine_intervals(cleaned(spark, folder))
+    return T.interval_totals(counts_table(spark, folder))
 
 
 def interval_limit_merge(spark: SparkSession, folder: str) -> DataFrame:
