@@ -100,9 +100,25 @@ def _range_scaled(xq: Column, m: Column, total: Column) -> Column:
     return F.aggregate(xq, init, step, lambda acc: acc["mx"] - acc["mn"])
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition the series over the session's shuffle partitions.
+
+    The permutation test costs far more CPU per row than producing the row, and
+    the series table is small in bytes, so adaptive execution would otherwise
+    coalesce it into very few tasks. A repartition with an explicit count is
+    left as it is, so the test runs on every core of the cluster.
+    """
+    spark = rows.sparkSession
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = spark.sparkContext.defaultParallelism
+    return rows.repartition(max(n, 1), *keys)
+
+
 def _with_quantised(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     return (
-        rows.withColumn("_xq", F.transform("_xs", lambda x: F.round(x * QUANTUM).cast("bigint")))
+        _spread(rows, keys).withColumn("_xq", F.transform("_xs", lambda x: F.round(x * QUANTUM).cast("bigint")))
         .withColumn("_total", F.aggregate("_xq", F.lit(0).cast("bigint"), lambda a, v: a + v))
         .withColumn("_mq", F.col("m").cast("bigint"))
         .withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
