@@ -30,10 +30,12 @@ def _date_between(col: str, lo: str, hi: str):
 def as_readings(air_quality: DataFrame) -> DataFrame:
     """Project raw air-quality rows to ``(reading_date, city, env, median)``.
 
-    Rows without a date or a species carry no reading and are skipped.
+    Rows without a date or a species carry no reading and are skipped. A
+    ``source`` column (the file a row came from) is kept when present.
     """
+    extra = ["source"] if "source" in air_quality.columns else []
     return air_quality.where(F.col("reading_date").isNotNull() & F.col("specie").isNotNull()).select(
-        "reading_date", "city", F.col("specie").alias("env"), "median"
+        "reading_date", "city", F.col("specie").alias("env"), "median", *extra
     )
 
 
@@ -70,12 +72,20 @@ def city_daily_series(air_quality: DataFrame, city: str, envs: Sequence[str] = S
     return as_readings(air_quality.where((F.col("city") == F.lit(city)) & F.col("specie").isin(*envs)))
 
 
-def monthly_means(readings: DataFrame, with_days: bool = False) -> DataFrame:
-    """Mean of the daily median per ``(env, city, month)``; ``n_days`` counts known medians."""
+def monthly_means(readings: DataFrame, with_days: bool = False, by_source: bool = False) -> DataFrame:
+    """Mean of the daily median per ``(env, city, month)``; ``n_days`` counts known medians.
+
+    With ``by_source`` the mean is taken per input file as well (readings need a
+    ``source`` column), so a month spread over two files gives two rows, one per
+    file; by default all files of a month merge into one mean.
+    """
     aggs = [F.avg("median").alias("avgMedian")]
     if with_days:
         aggs.append(F.count("median").alias("n_days"))
-    return readings.groupBy("env", "city", month_key("reading_date").alias("month")).agg(*aggs)
+    keys = ["env", "city", month_key("reading_date").alias("month")]
+    if by_source:
+        keys.append("source")
+    return readings.groupBy(*keys).agg(*aggs)
 
 
 def lagged_change(monthly: DataFrame, lag_months: int, months: Sequence[str] | None = None) -> DataFrame:
