@@ -205,15 +205,15 @@ def climate_shift_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return run_climate_study(air_quality_table(spark, folder), places_table(spark, folder), out)
 
 
-def run_climate_study(air_quality: DataFrame, places: DataFrame, out: str) -> DataFrame:
+def run_climate_study(air_quality: DataFrame, places: DataFrame, out: str, fmt: str = "parquet") -> DataFrame:
     """Write monthly, confidence, change, map and bubble tables under ``out``; return the map."""
-    monthly = materialize(study_monthly_means(air_quality), f"{out}/monthly", partition_by=["env"])
-    conf = materialize(confidence_of(monthly), f"{out}/confidence", partition_by=["env"])
-    change = materialize(year_on_year_change(monthly), f"{out}/monthly_change")
-    avg_change = materialize(E.average_change(change), f"{out}/average_change")
-    geo = materialize(M.geocode_cities(air_quality, places), f"{out}/cities")
-    map_table = materialize(M.confidence_map_table(M.paired_confidence(conf), geo), f"{out}/map")
-    materialize(M.change_bubble_table(avg_change, conf, geo), f"{out}/bubbles")
+    monthly = materialize(study_monthly_means(air_quality), f"{out}/monthly", fmt, partition_by=["env"])
+    conf = materialize(confidence_of(monthly), f"{out}/confidence", fmt, partition_by=["env"])
+    change = materialize(year_on_year_change(monthly), f"{out}/monthly_change", fmt)
+    avg_change = materialize(E.average_change(change), f"{out}/average_change", fmt)
+    geo = materialize(M.geocode_cities(air_quality, places), f"{out}/cities", fmt)
+    map_table = materialize(M.confidence_map_table(M.paired_confidence(conf), geo), f"{out}/map", fmt)
+    materialize(M.change_bubble_table(avg_change, conf, geo), f"{out}/bubbles", fmt)
     return map_table
 
 

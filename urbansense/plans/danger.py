@@ -36,11 +36,11 @@ def monthly_severity(spark: SparkSession, folder: str) -> DataFrame:
     return I.monthly_severity(rated_incidents(spark, folder))
 
 
-def _danger_table(severity: DataFrame, volume: DataFrame, path: str) -> DataFrame:
+def _danger_table(severity: DataFrame, volume: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     danger = I.road_danger_score(severity, volume)
     by_year = danger.withColumn("year", F.substring("year_month", 1, 4))
     write_opts = dict(partition_by=["year"], single_file=True, order_by=["year_month"])
-    return materialize(by_year, path, **write_opts).drop("year")
+    return materialize(by_year, path, fmt, **write_opts).drop("year")
 
 
 def road_danger_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,13 +60,15 @@ def road_danger_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return run_danger_study(counts_table(spark, folder), limits_table(spark, folder), incidents_table(spark, folder), out)
 
 
-def run_danger_study(counts: DataFrame, limits: DataFrame, incidents: DataFrame, out: str) -> DataFrame:
+def run_danger_study(
+    counts: DataFrame, limits: DataFrame, incidents: DataFrame, out: str, fmt: str = "parquet"
+) -> DataFrame:
     """Write clean, interval, monthly volume and danger tables under ``out``."""
-    clean = materialize(T.clean_counts(counts), f"{out}/clean")
-    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals")
-    volume = materialize(T.monthly_volume(intervals), f"{out}/monthly_volume", order_by=["month"], single_file=True)
+    clean = materialize(T.clean_counts(counts), f"{out}/clean", fmt)
+    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", fmt)
+    volume = materialize(T.monthly_volume(intervals), f"{out}/monthly_volume", fmt, order_by=["month"], single_file=True)
     severity = I.monthly_severity(I.incident_severity(I.clean_incidents(incidents)))
-    return _danger_table(severity, volume, f"{out}/danger")
+    return _danger_table(severity, volume, f"{out}/danger", fmt)
 
 
 def year_over_year_danger_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,10 +168,12 @@ def traffic_score_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return run_traffic_study(counts_table(spark, folder), limits_table(spark, folder), out)
 
 
-def run_traffic_study(counts: DataFrame, limits: DataFrame, out: str) -> DataFrame:
+def run_traffic_study(counts: DataFrame, limits: DataFrame, out: str, fmt: str = "parquet") -> DataFrame:
     """Write clean, interval, intersection-day, daily and monthly tables under ``out``."""
-    clean = materialize(T.clean_counts(counts), f"{out}/clean")
-    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals")
-    days = materialize(T.intersection_day_score(intervals), f"{out}/intersection_day", order_by=["atd_device_id", "day"])
-    daily = materialize(T.daily_score(days), f"{out}/daily", order_by=["day"], single_file=True)
-    return materialize(T.monthly_score(daily), f"{out}/monthly", order_by=["year", "month"], single_file=True)
+    clean = materialize(T.clean_counts(counts), f"{out}/clean", fmt)
+    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", fmt)
+    days = materialize(
+        T.intersection_day_score(intervals), f"{out}/intersection_day", fmt, order_by=["atd_device_id", "day"]
+    )
+    daily = materialize(T.daily_score(days), f"{out}/daily", fmt, order_by=["day"], single_file=True)
+    return materialize(T.monthly_score(daily), f"{out}/monthly", fmt, order_by=["year", "month"], single_file=True)

@@ -43,12 +43,14 @@ def job_folder(spark: SparkSession, job: str, source_folder: str) -> str:
     return f"{work_root(spark)}/urbansense/{job}/{digest}"
 
 
-def materialize(df: DataFrame, path: str, **write_options) -> DataFrame:
+def materialize(df: DataFrame, path: str, fmt: str = "parquet", **write_options) -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the written table.
 
     Reading the written table back cuts the lineage, so a later stage or a
     retried task starts from stored rows rather than recomputing the plan.
+    ``fmt`` is ``parquet`` or ``csv`` (with a header).
     """
-    write_table(df, path, **write_options)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    write_table(df, path, fmt=fmt, **write_options)
+    reader = df.sparkSession.read.schema(df.schema)
+    stored = reader.option("header", "true").csv(path) if fmt == "csv" else reader.parquet(path)
     return stored.select(*df.columns)

@@ -17,9 +17,9 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from urbansense.sources.schemas import SOURCE_SCHEMAS
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of source table ``name`` inside ``folder``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    """Location of source table ``name`` inside ``folder`` (``<name>.parquet``, ``.csv`` or ``.json``)."""
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
 def _typed(column, dtype, timestamp_format: str | None):
@@ -87,9 +87,9 @@ def read_table(
     return df
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read source table ``name`` from ``folder`` with its declared schema."""
-    return read_table(spark, table_path(folder, name), SOURCE_SCHEMAS[name])
+    return read_table(spark, table_path(folder, name, fmt), SOURCE_SCHEMAS[name], fmt=fmt, **options)
 
 
 # Fields of a raw air-quality export line that the climate study reads: date, city, species and

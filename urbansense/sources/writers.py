@@ -49,7 +49,10 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        # Text is written as stored: leading and trailing spaces are part of a value.
+        writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
+            "ignoreTrailingWhiteSpace", "false"
+        ).csv(path)
     elif fmt == "json":
         writer.json(path)
     else:
