@@ -144,3 +144,17 @@ def test_one_step_intervals_equal_two_step(spark, tables_root):
     )
     two_step = T.monthly_volume(T.attach_speed_limits(T.combine_intervals(T.clean_counts(counts)), limits))
     assert_same_rows(spark_rows(T.monthly_volume_from_counts(counts, limits)), spark_rows(two_step), rel=0)
+
+
+def test_arrival_lag_ignores_session_time_zone(spark):
+    rows = [(1, ts("2019-03-10T01:00:00"), "A", "NB", "THRU", 5, 30.0, ts("2019-03-10T05:00:00"), True)]
+    df = spark.createDataFrame(rows, COUNT_SCHEMA + ", ingested_at timestamp_ntz, heavy_vehicle boolean")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        lag = T.arrival_lag(df).first()["max_lag_days"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert lag == pytest.approx(4 / 24)
+    share = T.heavy_vehicle_share(df).first()
+    assert (share["heavy_volume"], share["total_volume"], share["share"]) == (5, 5, 1.0)

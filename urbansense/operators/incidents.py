@@ -19,6 +19,10 @@ DEFAULT_SEVERITY = 1
 VEHICLES_PER_SCORE = 10_000
 
 
+# Incidents count for a detector when they lie within this distance of it, in metres.
+NEAR_DETECTOR_M = 300.0
+
+
 def clean_incidents(incidents: DataFrame, excluded: Sequence[str] = EXCLUDED_ISSUES) -> DataFrame:
     """Reports with a type that is not excluded, with their ``yyyy-MM`` month.
 
@@ -34,6 +38,13 @@ def clean_incidents(incidents: DataFrame, excluded: Sequence[str] = EXCLUDED_ISS
     )
 
 
+def located_incidents(incidents: DataFrame, excluded: Sequence[str] = EXCLUDED_ISSUES) -> DataFrame:
+    """Kept incident rows with a position, rated by severity."""
+    issue = F.col("issue_reported")
+    kept = incidents.where(issue.isNotNull() & ~issue.isin(*excluded))
+    return kept.select("traffic_report_id", "latitude", "longitude", severity_level().cast("int").alias("severity_level"))
+
+
 def severity_level(
     issue: str = "issue_reported",
     level_3: Sequence[str] = SEVERITY_3_ISSUES,
@@ -67,3 +78,24 @@ def road_danger_score(severity: DataFrame, volume: DataFrame, per: int = VEHICLE
         "total_volume_for_month",
         (ratio("severity_sum", "total_volume_for_month") * F.lit(per)).alias("safety_score"),
     )
+
+
+def detector_danger(near: DataFrame, volumes: DataFrame, per: int = VEHICLES_PER_SCORE) -> DataFrame:
+    """Severity of nearby incidents per ``per`` vehicles counted at each detector.
+
+    ``near`` holds (detector, incident row) pairs with ``severity_level``;
+    ``volumes`` the counted volume per ``atd_device_id`` as ``total_volume``.
+    Detectors with counts but no nearby incident score 0.
+    """
+    sev = near.groupBy("atd_device_id").agg(
+        F.sum("severity_level").cast("bigint").alias("severity_sum"), F.count(F.lit(1)).alias("n_incidents")
+    )
+    joined = volumes.join(sev, "atd_device_id", "left")
+    severity = F.coalesce("severity_sum", F.lit(0).cast("bigint"))
+    return joined.select(
+        "atd_device_id",
+        severity.alias("severity_sum"),
+        F.coalesce("n_incidents", F.lit(0).cast("bigint")).alias("n_incidents"),
+        "total_volume",
+        (ratio(severity, "total_volume") * F.lit(per)).alias("danger_score"),
+    )
\ No newline at end of file

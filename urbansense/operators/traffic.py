@@ -212,3 +212,44 @@ def monthly_intersection_score(scores: DataFrame) -> DataFrame:
     """Volume-weighted Traffic Score per device, intersection and ``yyyy-MM`` month."""
     with_month = scores.withColumn("month", month_key("day"))
     return volume_weighted_score(with_month, ["atd_device_id", "intersection_name", "month"], "traffic_score")
+
+
+# Arrival-lag bands of a count row, in days after the start of its bin.
+ARRIVAL_BANDS_DAYS = (1, 7, 30)
+
+
+def arrival_lag(counts: DataFrame, movement: str = THROUGH_MOVEMENT) -> DataFrame:
+    """How late count rows arrive, per ``yyyy-MM`` month of their bin.
+
+    ``lag`` is ``ingested_at − read_date``. Per month: ``n_rows``, the rows
+    arriving within 1, 7 and 30 days (cumulative), ``n_later`` beyond 30 days,
+    and ``max_lag_days``. A month can be closed once late rows stop arriving;
+    until then the month-partitioned cleaning must rerun it.
+    """
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("read_date"), F.col("ingested_at"))
+    lag_days = lag_us / F.lit(86_400_000_000.0)
+    rows = counts.where(F.col("movement") == F.lit(movement)).select(month_key("read_date").alias("month"), lag_days.alias("_lag"))
+    d1, d7, d30 = ARRIVAL_BANDS_DAYS
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_lag") <= d1).alias("n_within_1d"),
+        F.count_if(F.col("_lag") <= d7).alias("n_within_7d"),
+        F.count_if(F.col("_lag") <= d30).alias("n_within_30d"),
+        F.count_if(F.col("_lag") > d30).alias("n_later"),
+        F.max("_lag").alias("max_lag_days"),
+    )
+
+
+def heavy_vehicle_share(counts: DataFrame, movement: str = THROUGH_MOVEMENT) -> DataFrame:
+    """Share of heavy vehicles in counted through volume per device, intersection and month.
+
+    The cleaning merges vehicle classes; this keeps them apart. ``share`` is
+    heavy volume over all volume, NULL when the month counted no vehicles.
+    """
+    rows = counts.where(F.col("movement") == F.lit(movement))
+    heavy = F.when(F.col("heavy_vehicle"), F.col("volume")).otherwise(F.lit(0).cast("bigint"))
+    return (
+        rows.groupBy("atd_device_id", "intersection_name", month_key("read_date").alias("month"))
+        .agg(F.sum(F.when(F.col("volume").isNotNull(), heavy)).alias("heavy_volume"), F.sum("volume").alias("total_volume"))
+        .withColumn("share", ratio("heavy_volume", "total_volume"))
+    )

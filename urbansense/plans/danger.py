@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbansense.operators import geo as G
 from urbansense.operators import incidents as I
 from urbansense.operators import traffic as T
 from urbansense.operators.compare import year_over_year
@@ -80,3 +81,22 @@ def year_over_year_danger_score(spark: SparkSession, folder: str) -> DataFrame:
         "safety_score",
     )
     return year_over_year(monthly, "year", "month", "safety_score", "safety")
+
+
+def intersection_incident_danger(spark: SparkSession, folder: str) -> DataFrame:
+    """Severity of incidents within 300 m of each detector per 10,000 vehicles it counted.
+
+    Every kept incident row with a position counts, repeated rows included, for
+    every detector it lies near. Devices are those with counted through volume
+    and a detector position.
+    """
+    detectors = read_source(spark, folder, "detectors")
+    near = G.points_near_detectors(detectors, I.located_incidents(incidents_table(spark, folder)), I.NEAR_DETECTOR_M)
+    volumes = (
+        counts_table(spark, folder)
+        .where(F.col("movement") == F.lit(T.THROUGH_MOVEMENT))
+        .groupBy("atd_device_id")
+        .agg(F.sum("volume").alias("total_volume"))
+    )
+    located = G.detector_points(detectors).select("atd_device_id")
+    return I.detector_danger(near, volumes.join(located, "atd_device_id", "inner"))

@@ -177,3 +177,13 @@ def run_traffic_study(counts: DataFrame, limits: DataFrame, out: str, fmt: str =
     )
     daily = materialize(T.daily_score(days), f"{out}/daily", fmt, order_by=["day"], single_file=True)
     return materialize(T.monthly_score(daily), f"{out}/monthly", fmt, order_by=["year", "month"], single_file=True)
+
+
+def count_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late through-traffic count rows arrive, per month of their bin."""
+    return T.arrival_lag(counts_table(spark, folder))
+
+
+def heavy_vehicle_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-vehicle share of counted through volume per device, intersection and month."""
+    return T.heavy_vehicle_share(counts_table(spark, folder))
