@@ -11,6 +11,8 @@ BATCH_JOBS = [
     traffic.intersection_score_map,
     traffic.year_over_year_volume,
     traffic.intersection_score_shift,
+    traffic.score_with_effective_limits,
+    danger.intersection_incident_danger,
     danger.year_over_year_danger_score,
     roads.limit_disagreements,
     roads.nearest_road,

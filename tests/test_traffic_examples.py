@@ -158,3 +158,18 @@ def test_arrival_lag_ignores_session_time_zone(spark):
     assert lag == pytest.approx(4 / 24)
     share = T.heavy_vehicle_share(df).first()
     assert (share["heavy_volume"], share["total_volume"], share["share"]) == (5, 5, 1.0)
+
+
+def test_effective_limit_is_the_one_in_force(spark):
+    intervals = spark.createDataFrame(
+        [(1, ts("2019-01-05T08:00:00"), "A", 10, 300.0, 30.0), (1, ts("2019-06-05T08:00:00"), "A", 10, 300.0, 30.0),
+         (1, ts("2020-02-01T08:00:00"), "A", 10, 300.0, 30.0), (2, ts("2019-01-05T08:00:00"), "B", 10, 300.0, 30.0)],
+        "atd_device_id bigint, read_date timestamp_ntz, intersection_name string, total_volume bigint, total_speeds double, weighted_avg_speed double",
+    )
+    limits = spark.createDataFrame(
+        [(1, 40, dt.date(2019, 3, 1)), (1, 40, dt.date(2019, 3, 1)), (1, 50, dt.date(2020, 1, 1)), (3, 20, dt.date(2019, 1, 1))],
+        "atd_device_id bigint, speed_limit int, effective_date date",
+    )
+    got = sorted((r["read_date"], r["speed_limit"]) for r in T.attach_effective_limits(intervals, limits).collect())
+    # Before the first registry date the earliest limit applies; each bin appears once.
+    assert got == [(ts("2019-01-05T08:00:00"), 40), (ts("2019-06-05T08:00:00"), 40), (ts("2020-02-01T08:00:00"), 50)]

@@ -9,7 +9,7 @@ stays exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbansense.functions.expressions import month_key, product_if_both, ratio
@@ -124,6 +124,43 @@ def attach_speed_limits(intervals: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def limit_validity(limits: DataFrame) -> DataFrame:
+    """Registry limits as validity ranges: ``[valid_from, valid_to)`` per device.
+
+    Each distinct (device, effective date, limit) holds from its effective
+    date until the device's next effective date. The earliest row of a device
+    also covers the time before it, since the registry records no older limit.
+    The window runs over the limits table only, which has a few rows per device.
+    """
+    distinct = limits.select("atd_device_id", "effective_date", "speed_limit").distinct()
+    w = Window.partitionBy("atd_device_id").orderBy("effective_date")
+    first = F.min("effective_date").over(Window.partitionBy("atd_device_id"))
+    return distinct.select(
+        "atd_device_id",
+        "speed_limit",
+        F.when(F.col("effective_date") == first, F.lit(None).cast("date")).otherwise(F.col("effective_date")).alias("valid_from"),
+        F.lead("effective_date").over(w).alias("valid_to"),
+    )
+
+
+def attach_effective_limits(intervals: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add the ``speed_limit`` in force on each bin's day (an as-of join on the registry).
+
+    An equi-join on the device with a range condition on the day, so each bin
+    meets only its device's few registry rows and keeps exactly one.
+    """
+    v = limit_validity(limits).withColumnRenamed("atd_device_id", "_device")
+    day = F.to_date(F.col("read_date"))
+    cond = (
+        (F.col("atd_device_id") == F.col("_device"))
+        & (F.col("valid_from").isNull() | (F.col("valid_from") <= day))
+        & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    )
+    return intervals.join(v, cond, "inner").select(
+        *INTERVAL_KEYS, "total_volume", "total_speeds", "weighted_avg_speed", "speed_limit"
+    )
+
+
 def intersection_day_score(limited: DataFrame) -> DataFrame:
     """Traffic Score per device, calendar day and intersection.
 

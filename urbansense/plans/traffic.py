@@ -187,3 +187,13 @@ def count_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_vehicle_share(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-vehicle share of counted through volume per device, intersection and month."""
     return T.heavy_vehicle_share(counts_table(spark, folder))
+
+
+def score_with_effective_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly Traffic Score where each bin uses the registry limit in force on its day.
+
+    A device re-surveyed with a new limit contributes each bin once, against
+    the limit effective at the time, rather than once per registry row.
+    """
+    limited = T.attach_effective_limits(T.interval_totals(counts_table(spark, folder)), limits_table(spark, folder))
+    return T.monthly_score(T.daily_score(T.intersection_day_score(limited)))
