@@ -74,8 +74,10 @@ def test_batch_boundaries_do_not_matter(spark, tables_root, tmp_path):
     _stage(tables_root, folder, upto=6, pieces=6)
     state = tmp_path / "state"
     streaming.CLEAN_COUNTS.update(spark, str(folder / "traffic_counts.parquet"), str(state), max_files_per_trigger=1)
+    from urbansense.streaming.incremental import child_ids
+
+    assert child_ids(spark, str(state / "parts"), "batch") == list(range(6))
     parts = streaming.CLEAN_COUNTS.partials_so_far(spark, str(state))
-    assert parts.select("batch").distinct().count() == 6
     streamed = spark_rows(streaming.clean_rollup(parts))
     expected = spark_rows(traffic.count_cleaning(spark, str(folder)))
     assert_same_rows(streamed, expected, rel=1e-9, abs_tol=1e-9)
@@ -112,3 +114,25 @@ def test_month_reload_replaces_only_its_month(spark, tables_root, tmp_path):
     reload.reload_months(counts.where("false"), table, ["2019-03"])
     after = reload.read_clean_table(spark, table, schema)
     assert after.where("month = '2019-04'").count() == before
+
+
+def test_compaction_keeps_the_result(spark, tables_root, tmp_path):
+    folder = tmp_path / "feed"
+    _stage(tables_root, folder, upto=3, pieces=6)
+    state = str(tmp_path / "state")
+    source = str(folder / "traffic_counts.parquet")
+    table = streaming.CLEAN_COUNTS
+    table.update(spark, source, state, max_files_per_trigger=1, compact_every=2)
+    from urbansense.streaming.incremental import latest_snapshot
+
+    assert latest_snapshot(spark, state) == 2
+    _stage(tables_root, folder, upto=6, pieces=6)
+    table.update(spark, source, state, max_files_per_trigger=1, compact_every=100)
+    assert latest_snapshot(spark, state) == 2
+    rows = spark_rows(streaming.clean_rollup(table.partials_so_far(spark, state)))
+    expected = spark_rows(traffic.count_cleaning(spark, str(folder)))
+    assert_same_rows(rows, expected, rel=1e-9, abs_tol=1e-9)
+    table.compact(spark, state)
+    assert latest_snapshot(spark, state) == 5
+    rows = spark_rows(streaming.clean_rollup(table.partials_so_far(spark, state)))
+    assert_same_rows(rows, expected, rel=1e-9, abs_tol=1e-9)

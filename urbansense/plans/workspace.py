@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from urbansense.sources.writers import write_table
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Bumped whenever the layout of stored tables or stream state changes, so a new
+# version never resumes from state it cannot read.
+LAYOUT_VERSION = 1
 
 
 def work_root(spark: SparkSession) -> str:
@@ -40,7 +43,7 @@ def job_folder(spark: SparkSession, job: str, source_folder: str) -> str:
     if "://" not in src:
         src = os.path.abspath(src)
     digest = hashlib.sha1(src.encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/urbansense/{job}/{digest}"
+    return f"{work_root(spark)}/urbansense/v{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def materialize(df: DataFrame, path: str, fmt: str = "parquet", **write_options) -> DataFrame:

@@ -20,8 +20,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from urbansense.sources.writers import path_exists
 
@@ -88,11 +89,77 @@ def partial_schema(
     return prepare(empty).groupBy(*keys).agg(*partials).schema
 
 
-def read_partials(spark: SparkSession, parts_dir: str, schema: StructType) -> DataFrame:
-    """All partials written so far (none yet gives an empty table)."""
-    if not path_exists(spark, parts_dir):
+def child_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numeric suffixes of the ``<prefix>=<n>`` sub-folders of ``folder``."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            suffix = name.split("=", 1)[1]
+            if suffix.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(suffix))
+    return sorted(ids)
+
+
+def latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
+    """Id of the last batch folded into the newest complete snapshot, if any."""
+    ids = child_ids(spark, f"{state_dir}/snapshots", "upto")
+    return ids[-1] if ids else None
+
+
+def read_partials(spark: SparkSession, parts_dir: str, schema: StructType, state_dir: str | None = None) -> DataFrame:
+    """Partials written so far (none yet gives an empty table).
+
+    With ``state_dir``, the newest snapshot replaces the batches it folded in,
+    so a reader touches one snapshot plus the batches written since.
+    """
+    snapshot = latest_snapshot(spark, state_dir) if state_dir else None
+    frames = []
+    if snapshot is not None:
+        frames.append(spark.read.schema(schema).parquet(f"{state_dir}/snapshots/upto={snapshot}"))
+    if path_exists(spark, parts_dir):
+        with_batch = StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
+        batches = spark.read.schema(with_batch).parquet(parts_dir)
+        if snapshot is not None:
+            batches = batches.where(F.col("batch") > F.lit(snapshot))
+        frames.append(batches.drop("batch"))
+    if not frames:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(parts_dir)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def compact(
+    spark: SparkSession,
+    parts_dir: str,
+    state_dir: str,
+    schema: StructType,
+    keys: Sequence[str],
+    merge: Sequence[Column],
+) -> int | None:
+    """Fold the newest snapshot and every later batch into a new snapshot.
+
+    The snapshot is written to its own folder named after the last batch it
+    holds and becomes visible only once complete (its ``_SUCCESS`` marker), so
+    a stop midway leaves readers on the previous snapshot. Batch folders are
+    left in place; only reads get cheaper. Returns the new snapshot id.
+    """
+    batches = child_ids(spark, parts_dir, "batch")
+    if not batches:
+        return latest_snapshot(spark, state_dir)
+    upto = batches[-1]
+    if latest_snapshot(spark, state_dir) == upto:
+        return upto
+    merged = read_partials(spark, parts_dir, schema, state_dir).groupBy(*keys).agg(*merge)
+    merged.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={upto}")
+    return upto
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -26,6 +26,9 @@ from urbansense.plans.workspace import job_folder
 from urbansense.sources.readers import read_source, table_path
 from urbansense.sources.schemas import AIR_QUALITY, INCIDENT_REPORTS, TRAFFIC_COUNTS
 from urbansense.streaming.incremental import (
+    child_ids,
+    compact,
+    latest_snapshot,
     partial_aggregate,
     partial_schema,
     read_partials,
@@ -33,6 +36,9 @@ from urbansense.streaming.incremental import (
     run_to_completion,
 )
 
+# Fold the partial sums into a snapshot once this many batches have been added since the last one.
+COMPACT_EVERY = 32
+
 
 class PartialTable:
     """A stream of source rows kept as per-batch partial sums of one aggregation."""
@@ -48,17 +54,40 @@ class PartialTable:
     def partials(self):
         return list(self._partials())
 
-    def update(self, spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> None:
-        """Process every file of ``source`` not yet processed, adding its partial sums under ``folder``."""
+    def schema(self, spark: SparkSession):
+        return partial_schema(spark, self.source_schema, self.prepare, self.keys, self.partials)
+
+    def update(
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        max_files_per_trigger: int | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
+        """Process every file of ``source`` not yet processed, adding its partial sums under ``folder``.
+
+        Once ``compact_every`` batches have accumulated since the last
+        snapshot, they are folded into a new one.
+        """
         stream = read_stream(spark, source, self.source_schema, max_files_per_trigger)
         query = partial_aggregate(
             stream, self.prepare, self.keys, self.partials, f"{folder}/parts", f"{folder}/checkpoint"
         )
         run_to_completion(query)
+        snapshot = latest_snapshot(spark, folder)
+        pending = [b for b in child_ids(spark, f"{folder}/parts", "batch") if snapshot is None or b > snapshot]
+        if len(pending) >= compact_every:
+            self.compact(spark, folder)
+
+    def compact(self, spark: SparkSession, folder: str):
+        """Fold everything so far into one snapshot; later reads start from it."""
+        schema = self.schema(spark)
+        merge = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in self.keys]
+        return compact(spark, f"{folder}/parts", folder, schema, self.keys, merge)
 
     def partials_so_far(self, spark: SparkSession, folder: str) -> DataFrame:
-        schema = partial_schema(spark, self.source_schema, self.prepare, self.keys, self.partials)
-        return read_partials(spark, f"{folder}/parts", schema)
+        return read_partials(spark, f"{folder}/parts", self.schema(spark), folder)
 
 
 def _through_rows(batch: DataFrame) -> DataFrame:
