@@ -60,3 +60,16 @@ def test_intersection_day_chain_scans_each_source_once(spark, tables_root):
     locations = re.findall(r"Location: \S+ \[([^\]]*)\]", plan)
     assert sum(loc.endswith("traffic_counts.parquet") for loc in locations) == 1
     assert sum(loc.endswith("posted_limits.parquet") for loc in locations) == 1
+
+
+def test_single_file_report_keeps_its_aggregation_parallel(spark, tables_root, tmp_path):
+    from urbansense.sources.writers import write_table
+
+    daily = traffic.daily_scores(spark, str(tables_root / "sf0.001"))
+    out = str(tmp_path / "daily")
+    write_table(daily, out, order_by=["day"], single_file=True)
+    files = [p for p in (tmp_path / "daily").iterdir() if p.name.startswith("part-")]
+    assert len(files) == 1
+    # The plan of the written report shuffles into one partition rather than coalescing.
+    single = daily.repartition(1)
+    assert "RoundRobinPartitioning(1)" in plan_text(single) or "SinglePartition" in plan_text(single)

@@ -35,10 +35,9 @@ def write_table(
     """
     out = df
     if single_file:
-        if partition_by:
-            out = out.repartition(*partition_by)
-        else:
-            out = out.coalesce(1)
+        # A shuffle into one partition, not coalesce(1): coalescing is narrow and would
+        # pull the aggregation that produces the report into a single task as well.
+        out = out.repartition(*partition_by) if partition_by else out.repartition(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
