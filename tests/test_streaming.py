@@ -136,3 +136,25 @@ def test_compaction_keeps_the_result(spark, tables_root, tmp_path):
     assert latest_snapshot(spark, state) == 5
     rows = spark_rows(streaming.clean_rollup(table.partials_so_far(spark, state)))
     assert_same_rows(rows, expected, rel=1e-9, abs_tol=1e-9)
+
+
+def test_long_running_stream_picks_up_new_files(spark, tables_root, tmp_path):
+    import time
+
+    folder = tmp_path / "feed"
+    _stage(tables_root, folder, upto=2)
+    state = str(tmp_path / "state")
+    table = streaming.MONTHLY_SEVERITY
+    query = table.start(spark, str(folder / "incident_reports.parquet"), state, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _stage(tables_root, folder, upto=4)
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark_rows(
+        table.partials_so_far(spark, state).groupBy("year_month").agg({"severity_sum": "sum"}).withColumnRenamed("sum(severity_sum)", "severity_sum")
+    )
+    expected = spark_rows(danger.monthly_severity(spark, str(folder)))
+    assert_same_rows(got, expected, rel=0)

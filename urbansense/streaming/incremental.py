@@ -60,12 +60,13 @@ def partial_aggregate(
     parts_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a stream that writes ``prepare(batch).groupBy(keys).agg(*partials)`` per batch.
 
     ``partials`` must be sums or counts so that they merge by summing. With
     ``available_now`` the query processes what is there and stops; otherwise it
-    keeps running and picks up new files as they land.
+    keeps running and looks for new files every ``interval``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +74,7 @@ def partial_aggregate(
         part.write.mode("overwrite").parquet(f"{parts_dir}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

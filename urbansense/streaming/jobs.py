@@ -80,6 +80,31 @@ class PartialTable:
         if len(pending) >= compact_every:
             self.compact(spark, folder)
 
+    def start(
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        max_files_per_trigger: int | None = None,
+        interval: str = "1 minute",
+    ):
+        """Keep adding partial sums as files land, until the returned query is stopped.
+
+        Call :meth:`compact` from time to time (for instance from a scheduler)
+        to keep reads cheap; it is safe while the stream runs.
+        """
+        stream = read_stream(spark, source, self.source_schema, max_files_per_trigger)
+        return partial_aggregate(
+            stream,
+            self.prepare,
+            self.keys,
+            self.partials,
+            f"{folder}/parts",
+            f"{folder}/checkpoint",
+            available_now=False,
+            interval=interval,
+        )
+
     def compact(self, spark: SparkSession, folder: str):
         """Fold everything so far into one snapshot; later reads start from it."""
         schema = self.schema(spark)
