@@ -23,13 +23,17 @@ LAYOUT_VERSION = 1
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
+    """Shared folder for job outputs, from ``spark.checkpoint.dir``.
+
+    Without that setting, a folder below the warehouse is used, and it also
+    becomes the context's checkpoint folder if it has none yet.
+    """
+    root = spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_urbansense_checkpoints"
-        spark.conf.set(_CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
