@@ -158,3 +158,21 @@ def test_long_running_stream_picks_up_new_files(spark, tables_root, tmp_path):
     )
     expected = spark_rows(danger.monthly_severity(spark, str(folder)))
     assert_same_rows(got, expected, rel=0)
+
+
+def test_stopped_month_reload_leaves_no_partial_month(spark, tables_root, tmp_path):
+    """A run that died before committing leaves only a staging folder, which readers skip."""
+    folder = str(tables_root / "odd")
+    counts = read_source(spark, folder, "traffic_counts")
+    table = tmp_path / "clean_by_month"
+    reload.reload_months(counts, str(table), ["2019-03"])
+    schema = traffic.cleaned(spark, folder).schema
+    before = spark_rows(reload.read_clean_table(spark, str(table), schema))
+    # Leftovers of a job stopped midway: staged files never moved into place.
+    staged = table / ".spark-staging-0000" / "month=2019-03"
+    staged.mkdir(parents=True)
+    junk = spark.createDataFrame([(1, None, "X", "NB", 999, 1.0, 1.0)], schema)
+    junk.write.mode("overwrite").parquet(str(staged / "junk"))
+    assert_same_rows(spark_rows(reload.read_clean_table(spark, str(table), schema)), before, rel=0)
+    reload.reload_months(counts, str(table), ["2019-03"])
+    assert_same_rows(spark_rows(reload.read_clean_table(spark, str(table), schema)), before, rel=0)
