@@ -15,9 +15,9 @@ seg AS (
 ),
 proj AS (
     SELECT atd_device_id, lat0, lon0, way_id,
-           ((((alon - lon0 + 180.0) % 360.0) + 360.0) % 360.0 - 180.0) * 6371000.0 * pi() / 180.0 * cos(radians(lat0)) AS ax,
+           ((((alon - lon0 + 180.0) % 360.0) + 360.0) % 360.0 - 180.0) * 6371000.0 * pi() / 180.0 * cos(radians((alat + lat0) / 2)) AS ax,
            (alat - lat0) * 6371000.0 * pi() / 180.0 AS ay,
-           ((((blon - lon0 + 180.0) % 360.0) + 360.0) % 360.0 - 180.0) * 6371000.0 * pi() / 180.0 * cos(radians(lat0)) AS bx,
+           ((((blon - lon0 + 180.0) % 360.0) + 360.0) % 360.0 - 180.0) * 6371000.0 * pi() / 180.0 * cos(radians((blat + lat0) / 2)) AS bx,
            (blat - lat0) * 6371000.0 * pi() / 180.0 AS by_
     FROM pts, seg
     WHERE alat IS NOT NULL AND alon IS NOT NULL AND blat IS NOT NULL AND blon IS NOT NULL
