@@ -61,17 +61,28 @@ def partial_aggregate(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    partition_by: Sequence[str] = (),
+    after_batch: Callable[[str, int], None] | None = None,
 ) -> StreamingQuery:
     """Start a stream that writes ``prepare(batch).groupBy(keys).agg(*partials)`` per batch.
 
     ``partials`` must be sums or counts so that they merge by summing. With
     ``available_now`` the query processes what is there and stops; otherwise it
-    keeps running and looks for new files every ``interval``.
+    keeps running and looks for new files every ``interval``. Partials are
+    written partitioned by ``partition_by`` so readers can prune them.
+    ``after_batch(batch_folder, batch_id)`` runs once a batch's partials are
+    stored; it must be idempotent, since a replayed batch runs it again.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = prepare(batch).groupBy(*keys).agg(*partials)
-        part.write.mode("overwrite").parquet(f"{parts_dir}/batch={batch_id}")
+        folder = f"{parts_dir}/batch={batch_id}"
+        writer = part.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        if after_batch is not None:
+            after_batch(folder, batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -90,8 +101,22 @@ def partial_schema(
     return prepare(empty).groupBy(*keys).agg(*partials).schema
 
 
+def child_values(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Values ``v`` of the ``<prefix>=<v>`` sub-folders of ``folder``."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(
+        st.getPath().getName().split("=", 1)[1]
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")
+    )
+
+
 def child_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numeric suffixes of the ``<prefix>=<n>`` sub-folders of ``folder``."""
+    """Numeric suffixes of the complete ``<prefix>=<n>`` sub-folders of ``folder``."""
     if not path_exists(spark, folder):
         return []
     jvm = spark.sparkContext._jvm
@@ -144,6 +169,7 @@ def compact(
     schema: StructType,
     keys: Sequence[str],
     merge: Sequence[Column],
+    partition_by: Sequence[str] = (),
 ) -> int | None:
     """Fold the newest snapshot and every later batch into a new snapshot.
 
@@ -159,7 +185,10 @@ def compact(
     if latest_snapshot(spark, state_dir) == upto:
         return upto
     merged = read_partials(spark, parts_dir, schema, state_dir).groupBy(*keys).agg(*merge)
-    merged.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={upto}")
+    writer = merged.select(*[f.name for f in schema.fields]).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{state_dir}/snapshots/upto={upto}")
     return upto
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from urbansense.functions.expressions import month_key, product_if_both, ratio
 from urbansense.operators import environment as E
@@ -25,8 +26,10 @@ from urbansense.operators import traffic as T
 from urbansense.plans.workspace import job_folder
 from urbansense.sources.readers import read_source, table_path
 from urbansense.sources.schemas import AIR_QUALITY, INCIDENT_REPORTS, TRAFFIC_COUNTS
+from urbansense.sources.writers import path_exists, write_table
 from urbansense.streaming.incremental import (
     child_ids,
+    child_values,
     compact,
     latest_snapshot,
     partial_aggregate,
@@ -43,12 +46,17 @@ COMPACT_EVERY = 32
 class PartialTable:
     """A stream of source rows kept as per-batch partial sums of one aggregation."""
 
-    def __init__(self, source_schema, prepare, keys, partials):
-        """``partials`` is a function returning the sum and count columns, built when needed."""
+    def __init__(self, source_schema, prepare, keys, partials, partition_by=()):
+        """``partials`` is a function returning the sum and count columns, built when needed.
+
+        ``partition_by`` names key columns (such as the month) by which the
+        partials are laid out, so readers of a few months prune the rest.
+        """
         self.source_schema = source_schema
         self.prepare = prepare
         self.keys = list(keys)
         self._partials = partials
+        self.partition_by = list(partition_by)
 
     @property
     def partials(self):
@@ -64,15 +72,24 @@ class PartialTable:
         folder: str,
         max_files_per_trigger: int | None = None,
         compact_every: int = COMPACT_EVERY,
+        after_batch=None,
     ) -> None:
         """Process every file of ``source`` not yet processed, adding its partial sums under ``folder``.
 
         Once ``compact_every`` batches have accumulated since the last
-        snapshot, they are folded into a new one.
+        snapshot, they are folded into a new one. ``after_batch`` is passed to
+        :func:`partial_aggregate`.
         """
         stream = read_stream(spark, source, self.source_schema, max_files_per_trigger)
         query = partial_aggregate(
-            stream, self.prepare, self.keys, self.partials, f"{folder}/parts", f"{folder}/checkpoint"
+            stream,
+            self.prepare,
+            self.keys,
+            self.partials,
+            f"{folder}/parts",
+            f"{folder}/checkpoint",
+            partition_by=self.partition_by,
+            after_batch=after_batch,
         )
         run_to_completion(query)
         snapshot = latest_snapshot(spark, folder)
@@ -103,13 +120,14 @@ class PartialTable:
             f"{folder}/checkpoint",
             available_now=False,
             interval=interval,
+            partition_by=self.partition_by,
         )
 
     def compact(self, spark: SparkSession, folder: str):
         """Fold everything so far into one snapshot; later reads start from it."""
         schema = self.schema(spark)
         merge = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in self.keys]
-        return compact(spark, f"{folder}/parts", folder, schema, self.keys, merge)
+        return compact(spark, f"{folder}/parts", folder, schema, self.keys, merge, self.partition_by)
 
     def partials_so_far(self, spark: SparkSession, folder: str) -> DataFrame:
         return read_partials(spark, f"{folder}/parts", self.schema(spark), folder)
@@ -119,12 +137,18 @@ def _through_rows(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("movement") == F.lit(T.THROUGH_MOVEMENT))
 
 
-# Cleaned counts: partial volume and speed sums per device, bin, intersection and direction.
+def _through_rows_by_month(batch: DataFrame) -> DataFrame:
+    return _through_rows(batch).withColumn("month", month_key("read_date"))
+
+
+# Cleaned counts: partial volume and speed sums per device, bin, intersection and direction,
+# laid out by the month of the bin.
 CLEAN_COUNTS = PartialTable(
     TRAFFIC_COUNTS,
-    _through_rows,
-    T.COUNT_KEYS,
+    _through_rows_by_month,
+    [*T.COUNT_KEYS, "month"],
     lambda: [F.sum("volume").alias("sum_volume"), F.sum(product_if_both("volume", "speed_average")).alias("sum_speed")],
+    partition_by=["month"],
 )
 
 
@@ -187,6 +211,46 @@ def _stream_folder(spark: SparkSession, job: str, folder: str, part: str) -> str
     return f"{job_folder(spark, job, folder)}/{part}"
 
 
+def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
+    """After each batch, recompute the intersection-day scores of the months it touched.
+
+    Scores of a day depend only on that day's bins, so only the touched months
+    are read (the partials are laid out by month) and only their folders of the
+    score table are replaced. A replayed batch recomputes the same months.
+    """
+    scores_path = f"{state}/intersection_day"
+
+    def refresh(batch_folder: str, batch_id: int) -> None:
+        months = child_values(spark, batch_folder, "month")
+        if not months:
+            return
+        parts = CLEAN_COUNTS.partials_so_far(spark, state).where(F.col("month").isin(*months))
+        clean = clean_rollup(parts)
+        scores = T.intersection_day_score(T.attach_speed_limits(T.combine_intervals(clean), limits))
+        write_table(
+            scores.withColumn("month", month_key("day")), scores_path, partition_by=["month"], replace_partitions_only=True
+        )
+
+    return refresh
+
+
+def _day_scores_current(spark: SparkSession, job: str, folder: str) -> DataFrame:
+    state = _stream_folder(spark, job, folder, "clean")
+    limits = read_source(spark, folder, "posted_limits")
+    refresh = _day_score_refresher(spark, state, limits)
+    CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state, after_batch=refresh)
+    no_parts = spark.createDataFrame([], CLEAN_COUNTS.schema(spark))
+    score_schema = T.intersection_day_score(
+        T.attach_speed_limits(T.combine_intervals(clean_rollup(no_parts)), limits)
+    ).schema
+    empty = spark.createDataFrame([], score_schema)
+    path = f"{state}/intersection_day"
+    if not path_exists(spark, path):
+        return empty
+    schema = StructType(list(empty.schema.fields) + [StructField("month", StringType(), True)])
+    return spark.read.schema(schema).parquet(path).drop("month")
+
+
 def _clean_counts_current(spark: SparkSession, job: str, folder: str) -> DataFrame:
     state = _stream_folder(spark, job, folder, "clean")
     CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state)
@@ -223,17 +287,16 @@ def streaming_count_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_intersection_day_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each intersection's daily Traffic Score against the posted limits, kept current."""
-    clean = _clean_counts_current(spark, "streaming_intersection_day_scores", folder)
-    limits = read_source(spark, folder, "posted_limits")
-    return T.intersection_day_score(T.attach_speed_limits(T.combine_intervals(clean), limits))
+    """Each intersection's daily Traffic Score against the posted limits, kept current.
+
+    After every micro-batch only the months that batch touched are rescored.
+    """
+    return _day_scores_current(spark, "streaming_intersection_day_scores", folder)
 
 
 def streaming_daily_traffic_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The city-wide daily Traffic Score, kept current."""
-    clean = _clean_counts_current(spark, "streaming_daily_traffic_scores", folder)
-    limits = read_source(spark, folder, "posted_limits")
-    return T.daily_score(T.intersection_day_score(T.attach_speed_limits(T.combine_intervals(clean), limits)))
+    """The city-wide daily Traffic Score, kept current from the incrementally rescored intersection days."""
+    return T.daily_score(_day_scores_current(spark, "streaming_daily_traffic_scores", folder))
 
 
 def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
