@@ -42,7 +42,13 @@ def located_incidents(incidents: DataFrame, excluded: Sequence[str] = EXCLUDED_I
     """Kept incident rows with a position, rated by severity."""
     issue = F.col("issue_reported")
     kept = incidents.where(issue.isNotNull() & ~issue.isin(*excluded))
-    return kept.select("traffic_report_id", "latitude", "longitude", severity_level().cast("int").alias("severity_level"))
+    return kept.select(
+        "traffic_report_id",
+        "latitude",
+        "longitude",
+        month_key("published_date").alias("year_month"),
+        severity_level().cast("int").alias("severity_level"),
+    )
 
 
 def severity_level(
@@ -80,20 +86,22 @@ def road_danger_score(severity: DataFrame, volume: DataFrame, per: int = VEHICLE
     )
 
 
-def detector_danger(near: DataFrame, volumes: DataFrame, per: int = VEHICLES_PER_SCORE) -> DataFrame:
+def detector_danger(
+    near: DataFrame, volumes: DataFrame, per: int = VEHICLES_PER_SCORE, keys: Sequence[str] = ("atd_device_id",)
+) -> DataFrame:
     """Severity of nearby incidents per ``per`` vehicles counted at each detector.
 
     ``near`` holds (detector, incident row) pairs with ``severity_level``;
-    ``volumes`` the counted volume per ``atd_device_id`` as ``total_volume``.
-    Detectors with counts but no nearby incident score 0.
+    ``volumes`` the counted volume per ``keys`` as ``total_volume``. Groups with
+    counts but no nearby incident score 0.
     """
-    sev = near.groupBy("atd_device_id").agg(
+    sev = near.groupBy(*keys).agg(
         F.sum("severity_level").cast("bigint").alias("severity_sum"), F.count(F.lit(1)).alias("n_incidents")
     )
-    joined = volumes.join(sev, "atd_device_id", "left")
+    joined = volumes.join(sev, list(keys), "left")
     severity = F.coalesce("severity_sum", F.lit(0).cast("bigint"))
     return joined.select(
-        "atd_device_id",
+        *keys,
         severity.alias("severity_sum"),
         F.coalesce("n_incidents", F.lit(0).cast("bigint")).alias("n_incidents"),
         "total_volume",

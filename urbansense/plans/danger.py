@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbansense.functions.expressions import month_key
 from urbansense.operators import geo as G
 from urbansense.operators import incidents as I
 from urbansense.operators import traffic as T
@@ -100,3 +101,21 @@ def intersection_incident_danger(spark: SparkSession, folder: str) -> DataFrame:
     )
     located = G.detector_points(detectors).select("atd_device_id")
     return I.detector_danger(near, volumes.join(located, "atd_device_id", "inner"))
+
+
+def monthly_intersection_incident_danger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per detector and month, severity of incidents within 300 m per 10,000 vehicles it counted.
+
+    Incidents count in the month they were published; a detector-month
+    appears when the detector counted through traffic that month.
+    """
+    detectors = read_source(spark, folder, "detectors")
+    near = G.points_near_detectors(detectors, I.located_incidents(incidents_table(spark, folder)), I.NEAR_DETECTOR_M)
+    volumes = (
+        counts_table(spark, folder)
+        .where(F.col("movement") == F.lit(T.THROUGH_MOVEMENT))
+        .groupBy("atd_device_id", month_key("read_date").alias("year_month"))
+        .agg(F.sum("volume").alias("total_volume"))
+    )
+    located = G.detector_points(detectors).select("atd_device_id")
+    return I.detector_danger(near, volumes.join(located, "atd_device_id", "inner"), keys=("atd_device_id", "year_month"))
