@@ -27,7 +27,9 @@ def write_table(
     ``order_by`` sorts the rows globally (range-partitioned part files in key
     order). ``single_file`` writes one part file; use it only for reports whose
     size is bounded by the calendar or another small domain. ``partition_by``
-    writes one folder per value; with ``single_file`` each folder gets one file.
+    writes one folder per value; with ``single_file`` each folder gets one file,
+    otherwise rows are rebalanced by those columns so that each folder gets a
+    few well-sized files rather than one small file per task.
     ``replace_partitions_only`` overwrites just the partitions present in ``df``
     and leaves the others untouched (dynamic partition overwrite): a rerun of one
     month replaces only that month, and a stopped run leaves the old partitions
@@ -42,6 +44,10 @@ def write_table(
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
         out = out.orderBy(*order_by)
+    elif partition_by:
+        # Shuffle by the partition columns so each folder gets a few files of the advisory
+        # size; adaptive execution splits a partition value that holds too many rows.
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite")
     if replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
