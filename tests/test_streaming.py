@@ -176,3 +176,11 @@ def test_stopped_month_reload_leaves_no_partial_month(spark, tables_root, tmp_pa
     assert_same_rows(spark_rows(reload.read_clean_table(spark, str(table), schema)), before, rel=0)
     reload.reload_months(counts, str(table), ["2019-03"])
     assert_same_rows(spark_rows(reload.read_clean_table(spark, str(table), schema)), before, rel=0)
+
+
+def test_streams_over_empty_feeds_give_empty_tables(spark, tables_root, tmp_path):
+    folder = tmp_path / "feed"
+    _stage(tables_root, folder, upto=0)
+    for job in (streaming.streaming_count_cleaning, streaming.streaming_intersection_day_scores,
+                streaming.streaming_incident_severity, streaming.streaming_road_danger_scores):
+        assert job(spark, str(folder)).count() == 0

@@ -211,6 +211,33 @@ def _stream_folder(spark: SparkSession, job: str, folder: str, part: str) -> str
     return f"{job_folder(spark, job, folder)}/{part}"
 
 
+def _touched_months(spark: SparkSession, batch_folder: str) -> list[str]:
+    return child_values(spark, batch_folder, "month")
+
+
+def _clean_refresher(spark: SparkSession, state: str):
+    """After each batch, rebuild the months it touched in the month-partitioned clean table."""
+    clean_path = f"{state}/clean_table"
+
+    def refresh(batch_folder: str, batch_id: int) -> None:
+        months = _touched_months(spark, batch_folder)
+        if not months:
+            return
+        parts = CLEAN_COUNTS.partials_so_far(spark, state).where(F.col("month").isin(*months))
+        rolled = clean_rollup(parts).withColumn("month", month_key("read_date"))
+        write_table(rolled, clean_path, partition_by=["month"], replace_partitions_only=True)
+
+    return refresh
+
+
+def _read_month_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A month-partitioned table kept by a stream, without its month column (empty if none yet)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = StructType(list(schema.fields) + [StructField("month", StringType(), True)])
+    return spark.read.schema(full).parquet(path).drop("month")
+
+
 def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
     """After each batch, recompute the intersection-day scores of the months it touched.
 
@@ -221,7 +248,7 @@ def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
     scores_path = f"{state}/intersection_day"
 
     def refresh(batch_folder: str, batch_id: int) -> None:
-        months = child_values(spark, batch_folder, "month")
+        months = _touched_months(spark, batch_folder)
         if not months:
             return
         parts = CLEAN_COUNTS.partials_so_far(spark, state).where(F.col("month").isin(*months))
@@ -243,18 +270,14 @@ def _day_scores_current(spark: SparkSession, job: str, folder: str) -> DataFrame
     score_schema = T.intersection_day_score(
         T.attach_speed_limits(T.combine_intervals(clean_rollup(no_parts)), limits)
     ).schema
-    empty = spark.createDataFrame([], score_schema)
-    path = f"{state}/intersection_day"
-    if not path_exists(spark, path):
-        return empty
-    schema = StructType(list(empty.schema.fields) + [StructField("month", StringType(), True)])
-    return spark.read.schema(schema).parquet(path).drop("month")
+    return _read_month_table(spark, f"{state}/intersection_day", score_schema)
 
 
 def _clean_counts_current(spark: SparkSession, job: str, folder: str) -> DataFrame:
     state = _stream_folder(spark, job, folder, "clean")
-    CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state)
-    return clean_rollup(CLEAN_COUNTS.partials_so_far(spark, state))
+    CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state, after_batch=_clean_refresher(spark, state))
+    no_parts = spark.createDataFrame([], CLEAN_COUNTS.schema(spark))
+    return _read_month_table(spark, f"{state}/clean_table", clean_rollup(no_parts).schema)
 
 
 def _monthly_volume_current(spark: SparkSession, job: str, folder: str) -> DataFrame:
@@ -282,7 +305,11 @@ def _monthly_severity_current(spark: SparkSession, job: str, folder: str) -> Dat
 
 
 def streaming_count_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned through-traffic table, kept current as counts arrive, late and re-sent rows included."""
+    """The cleaned through-traffic table, kept current as counts arrive, late and re-sent rows included.
+
+    After every micro-batch the months it touched are rebuilt in a
+    month-partitioned table, which is what readers see.
+    """
     return _clean_counts_current(spark, "streaming_count_cleaning", folder)
 
 
@@ -345,4 +372,7 @@ def streaming_incident_severity(spark: SparkSession, folder: str) -> DataFrame:
         .start(f"{out}/rated")
     )
     run_to_completion(query)
-    return spark.read.parquet(f"{out}/rated")
+    schema = _rated_incidents(spark.createDataFrame([], INCIDENT_REPORTS)).schema
+    if not path_exists(spark, f"{out}/rated"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/rated")
