@@ -101,12 +101,13 @@ def _range_scaled(xq: Column, m: Column, total: Column) -> Column:
 
 
 def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition the series over the session's shuffle partitions.
+    """Hash-partition the series points by series over the session's shuffle partitions.
 
     The permutation test costs far more CPU per row than producing the row, and
     the series table is small in bytes, so adaptive execution would otherwise
     coalesce it into very few tasks. A repartition with an explicit count is
-    left as it is, so the test runs on every core of the cluster.
+    left as it is, so the test runs on every core of the cluster; grouping the
+    points into series afterwards reuses this partitioning without a shuffle.
     """
     spark = rows.sparkSession
     try:
@@ -118,7 +119,7 @@ def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_quantised(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     return (
-        _spread(rows, keys).withColumn("_xq", F.transform("_xs", lambda x: F.round(x * QUANTUM).cast("bigint")))
+        rows.withColumn("_xq", F.transform("_xs", lambda x: F.round(x * QUANTUM).cast("bigint")))
         .withColumn("_total", F.aggregate("_xq", F.lit(0).cast("bigint"), lambda a, v: a + v))
         .withColumn("_mq", F.col("m").cast("bigint"))
         .withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
@@ -154,7 +155,7 @@ def change_confidence(
     percentage (at most ``100 * (n − 1) / n``), not an interval. The test says
     whether the series shifted, not when.
     """
-    rows = _with_quantised(_series_rows(series, keys, order, value), keys, seed)
+    rows = _with_quantised(_series_rows(_spread(series, keys), keys, order, value), keys, seed)
     mq, total, key = F.col("_mq"), F.col("_total"), F.col("_key")
     observed = _range_scaled(F.col("_xq"), mq, total)
     rows = rows.withColumn("_r0", observed)
@@ -186,7 +187,7 @@ def permuted_ranges(
     Uses the same reorderings as :func:`change_confidence`, so counting the rows
     whose ``S_diff`` is below the observed range gives its ``num_bootstraps``.
     """
-    rows = _with_quantised(_series_rows(series, keys, order, value), keys, seed)
+    rows = _with_quantised(_series_rows(_spread(series, keys), keys, order, value), keys, seed)
     rows = rows.withColumn("permutation", F.explode(F.sequence(F.lit(1), F.lit(n - 1))))
     scaled = _range_scaled(_permuted(F.col("_xq"), F.col("_key"), F.col("permutation"), seed), F.col("_mq"), F.col("_total"))
     return rows.select(
