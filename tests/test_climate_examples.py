@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from urbansense.functions.expressions import confidence_colour, direction_colour
 from urbansense.operators import environment as E
