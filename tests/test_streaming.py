@@ -184,3 +184,16 @@ def test_streams_over_empty_feeds_give_empty_tables(spark, tables_root, tmp_path
     for job in (streaming.streaming_count_cleaning, streaming.streaming_intersection_day_scores,
                 streaming.streaming_incident_severity, streaming.streaming_road_danger_scores):
         assert job(spark, str(folder)).count() == 0
+
+
+def test_reload_resumes_missing_months(spark, tables_root, tmp_path):
+    folder = str(tables_root / "odd")
+    counts = read_source(spark, folder, "traffic_counts")
+    table = str(tmp_path / "clean_by_month")
+    months = reload.months_in(counts)
+    reload.reload_months(counts, table, months[:5])
+    assert reload.reload_missing_months(counts, table) == months[5:]
+    assert reload.reload_missing_months(counts, table) == []
+    schema = traffic.cleaned(spark, folder).schema
+    actual = spark_rows(reload.read_clean_table(spark, table, schema).drop("month"))
+    assert_same_rows(actual, spark_rows(traffic.cleaned(spark, folder)), rel=1e-12, abs_tol=1e-12)

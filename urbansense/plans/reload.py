@@ -22,7 +22,7 @@ from urbansense.functions.expressions import month_key
 from urbansense.operators.traffic import clean_counts
 from urbansense.plans.workspace import job_folder
 from urbansense.sources.readers import read_source
-from urbansense.sources.writers import write_table
+from urbansense.sources.writers import child_values, write_table
 
 PARTITION = "month"
 
@@ -55,6 +55,29 @@ def reload_months(counts: DataFrame, table: str, months: Sequence[str] | None =
     write_table(clean, table, partition_by=[PARTITION], replace_partitions_only=True)
 
 
+def months_in(counts: DataFrame) -> list[str]:
+    """The ``yyyy-MM`` months of ``read_date`` present in ``counts`` (one small aggregate)."""
+    rows = counts.select(month_key("read_date").alias("m")).where(F.col("m").isNotNull()).distinct().collect()
+    return sorted(r["m"] for r in rows)
+
+
+def stored_months(spark: SparkSession, table: str) -> list[str]:
+    """Months whose folder exists in the month-partitioned ``table``."""
+    return child_values(spark, table, PARTITION)
+
+
+def reload_missing_months(counts: DataFrame, table: str) -> list[str]:
+    """Clean only the months of ``counts`` that ``table`` does not hold yet; returns them.
+
+    After a run over many months stops midway, this finishes the rest without
+    redoing the months already stored.
+    """
+    missing = sorted(set(months_in(counts)) - set(stored_months(counts.sparkSession, table)))
+    if missing:
+        reload_months(counts, table, missing)
+    return missing
+
+
 def read_clean_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The month-partitioned clean table, with the month as text."""
     full = StructType(list(schema.fields) + [StructField(PARTITION, StringType(), True)])

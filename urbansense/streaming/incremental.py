@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from urbansense.sources.writers import path_exists
+from urbansense.sources.writers import child_values, path_exists
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -101,20 +101,6 @@ def partial_schema(
     return prepare(empty).groupBy(*keys).agg(*partials).schema
 
 
-def child_values(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Values ``v`` of the ``<prefix>=<v>`` sub-folders of ``folder``."""
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(
-        st.getPath().getName().split("=", 1)[1]
-        for st in fs.listStatus(hpath)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")
-    )
-
-
 def child_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Numeric suffixes of the complete ``<prefix>=<n>`` sub-folders of ``folder``."""
     if not path_exists(spark, folder):

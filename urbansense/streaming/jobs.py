@@ -26,10 +26,9 @@ from urbansense.operators import traffic as T
 from urbansense.plans.workspace import job_folder
 from urbansense.sources.readers import read_source, table_path
 from urbansense.sources.schemas import AIR_QUALITY, INCIDENT_REPORTS, TRAFFIC_COUNTS
-from urbansense.sources.writers import path_exists, write_table
+from urbansense.sources.writers import child_values, path_exists, write_table
 from urbansense.streaming.incremental import (
     child_ids,
-    child_values,
     compact,
     latest_snapshot,
     partial_aggregate,
