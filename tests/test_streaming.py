@@ -197,3 +197,28 @@ def test_reload_resumes_missing_months(spark, tables_root, tmp_path):
     schema = traffic.cleaned(spark, folder).schema
     actual = spark_rows(reload.read_clean_table(spark, table, schema).drop("month"))
     assert_same_rows(actual, spark_rows(traffic.cleaned(spark, folder)), rel=1e-12, abs_tol=1e-12)
+
+
+def test_stream_rescores_only_the_months_a_batch_touched(spark, tables_root, tmp_path):
+    import pyarrow.compute as pc
+
+    folder = tmp_path / "feed"
+    _stage(tables_root, folder, upto=4)
+    streaming.streaming_intersection_day_scores(spark, str(folder))
+    from urbansense.plans.workspace import job_folder
+
+    scores = Path(job_folder(spark, "streaming_intersection_day_scores", str(folder))) / "clean" / "intersection_day"
+
+    def files_by_month():
+        return {d.name: sorted(p.name for p in d.iterdir()) for d in scores.iterdir() if d.name.startswith("month=")}
+
+    before = files_by_month()
+    # Late rows for March 2019 only land in a new file.
+    table = pq.read_table(tables_root / "odd" / "traffic_counts.parquet")
+    start = pc.greater_equal(table["read_date"], pc.strptime("2019-03-01", "%Y-%m-%d", "us"))
+    end = pc.less(table["read_date"], pc.strptime("2019-04-01", "%Y-%m-%d", "us"))
+    pq.write_table(table.filter(pc.and_(start, end)), folder / "traffic_counts.parquet" / "part-900.parquet")
+    streaming.streaming_intersection_day_scores(spark, str(folder))
+    after = files_by_month()
+    changed = {m for m in after if after[m] != before.get(m)}
+    assert changed == {"month=2019-03"}
