@@ -222,3 +222,20 @@ def test_stream_rescores_only_the_months_a_batch_touched(spark, tables_root, tmp
     after = files_by_month()
     changed = {m for m in after if after[m] != before.get(m)}
     assert changed == {"month=2019-03"}
+
+
+def test_running_day_score_stream_matches_batch(spark, tables_root, tmp_path):
+    import time
+
+    folder = tmp_path / "feed"
+    _stage(tables_root, folder, upto=2)
+    query = streaming.start_day_scores(spark, str(folder), interval="1 second")
+    try:
+        query.processAllAvailable()
+        _stage(tables_root, folder, upto=4)
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark_rows(streaming.streaming_intersection_day_scores(spark, str(folder)))
+    assert_same_rows(got, spark_rows(traffic.intersection_day_scores(spark, str(folder))), rel=1e-9, abs_tol=1e-9)

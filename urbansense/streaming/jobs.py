@@ -103,6 +103,7 @@ class PartialTable:
         folder: str,
         max_files_per_trigger: int | None = None,
         interval: str = "1 minute",
+        after_batch=None,
     ):
         """Keep adding partial sums as files land, until the returned query is stopped.
 
@@ -120,6 +121,7 @@ class PartialTable:
             available_now=False,
             interval=interval,
             partition_by=self.partition_by,
+            after_batch=after_batch,
         )
 
     def compact(self, spark: SparkSession, folder: str):
@@ -272,6 +274,17 @@ def _day_scores_current(spark: SparkSession, job: str, folder: str) -> DataFrame
     return _read_month_table(spark, f"{state}/intersection_day", score_schema)
 
 
+def start_day_scores(spark: SparkSession, folder: str, interval: str = "1 minute"):
+    """Run the intersection-day score stream until stopped; returns the running query.
+
+    Uses the same state as :func:`streaming_intersection_day_scores`, so the
+    job can be called at any time to read the current scores.
+    """
+    state = _stream_folder(spark, "streaming_intersection_day_scores", folder, "clean")
+    refresh = _day_score_refresher(spark, state, read_source(spark, folder, "posted_limits"))
+    return CLEAN_COUNTS.start(spark, table_path(folder, "traffic_counts"), state, interval=interval, after_batch=refresh)
+
+
 def _clean_counts_current(spark: SparkSession, job: str, folder: str) -> DataFrame:
     state = _stream_folder(spark, job, folder, "clean")
     CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state, after_batch=_clean_refresher(spark, state))
