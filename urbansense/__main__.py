@@ -1,9 +1,10 @@
 """Run a study from source files to report tables.
 
-    python -m urbansense traffic|danger|climate|limits INPUT OUTPUT [--input-format csv] [--output-format csv]
+    python -m urbansense traffic|danger|climate|limits INPUT OUTPUT [--input-format csv] [--output-format csv] [--replace]
 
 INPUT holds the source tables as ``<name>.parquet`` (or ``.csv`` / ``.json`` with
-``--input-format``); OUTPUT receives one folder per stage table. The session
+``--input-format``); OUTPUT receives one folder per stage table, and tables
+already there are replaced only with ``--replace``. The session
 comes from ``spark-submit`` or the local defaults.
 """
 
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--output-format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--replace", action="store_true", help="replace tables already under OUTPUT")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"urbansense-{args.study}").getOrCreate()
@@ -35,15 +37,16 @@ def main(argv: list[str] | None = None) -> None:
     def src(name: str):
         return read_source(spark, args.input, name, fmt=args.input_format)
 
-    out, fmt = args.output.rstrip("/"), args.output_format
+    out, fmt, replace = args.output.rstrip("/"), args.output_format, args.replace
     if args.study == "traffic":
-        result = run_traffic_study(src("traffic_counts"), src("posted_limits"), out, fmt)
+        result = run_traffic_study(src("traffic_counts"), src("posted_limits"), out, fmt, replace)
     elif args.study == "danger":
-        result = run_danger_study(src("traffic_counts"), src("posted_limits"), src("incident_reports"), out, fmt)
+        result = run_danger_study(src("traffic_counts"), src("posted_limits"), src("incident_reports"), out, fmt, replace)
     elif args.study == "climate":
-        result = run_climate_study(src("air_quality"), src("places"), out, fmt)
+        result = run_climate_study(src("air_quality"), src("places"), out, fmt, replace)
     else:
-        result = materialize(G.detector_speed_limits(src("detectors"), src("road_ways")), f"{out}/limits", fmt)
+        limits = G.detector_speed_limits(src("detectors"), src("road_ways"))
+        result = materialize(limits, f"{out}/limits", fmt, replace=replace)
     print(f"{args.study}: {result.count()} rows written under {out}")
 
 

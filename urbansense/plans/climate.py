@@ -202,20 +202,25 @@ def climate_shift_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     confidences.
     """
     out = job_folder(spark, "climate_shift_end_to_end", folder)
-    return run_climate_study(air_quality_table(spark, folder), places_table(spark, folder), out)
-
-
-def run_climate_study(air_quality: DataFrame, places: DataFrame, out: str, fmt: str = "parquet") -> DataFrame:
-    """Write monthly, confidence, change, map and bubble tables under ``out``; return the map."""
-    monthly = materialize(study_monthly_means(air_quality), f"{out}/monthly", fmt, partition_by=["env"])
-    conf = materialize(confidence_of(monthly), f"{out}/confidence", fmt, partition_by=["env"])
-    change = materialize(year_on_year_change(monthly), f"{out}/monthly_change", fmt)
-    avg_change = materialize(E.average_change(change), f"{out}/average_change", fmt)
-    geo = materialize(M.geocode_cities(air_quality, places), f"{out}/cities", fmt)
-    map_table = materialize(M.confidence_map_table(M.paired_confidence(conf), geo), f"{out}/map", fmt)
-    materialize(M.change_bubble_table(avg_change, conf, geo), f"{out}/bubbles", fmt)
-    return map_table
+    return run_climate_study(air_quality_table(spark, folder), places_table(spark, folder), out, replace=True)
+
+
+def run_climate_study(
+    air_quality: DataFrame, places: DataFrame, out: str, fmt: str = "parquet", replace: bool = False
+) -> DataFrame:
+    """Write monthly, confidence, change, map and bubble tables under ``out``; return the map.
 
+    Existing tables under ``out`` make the run fail unless ``replace`` is set.
+    """
+    opts = dict(fmt=fmt, replace=replace)
+    monthly = materialize(study_monthly_means(air_quality), f"{out}/monthly", partition_by=["env"], **opts)
+    conf = materialize(confidence_of(monthly), f"{out}/confidence", partition_by=["env"], **opts)
+    change = materialize(year_on_year_change(monthly), f"{out}/monthly_change", **opts)
+    avg_change = materialize(E.average_change(change), f"{out}/average_change", **opts)
+    geo = materialize(M.geocode_cities(air_quality, places), f"{out}/cities", **opts)
+    map_table = materialize(M.confidence_map_table(M.paired_confidence(conf), geo), f"{out}/map", **opts)
+    materialize(M.change_bubble_table(avg_change, conf, geo), f"{out}/bubbles", **opts)
+    return map_table
 
 def traffic_air_quality_monthly(spark: SparkSession, folder: str, city: str | None = None) -> DataFrame:
     """Monthly Traffic Score beside one city's monthly PM2.5 and temperature.

@@ -38,11 +38,13 @@ def monthly_severity(spark: SparkSession, folder: str) -> DataFrame:
     return I.monthly_severity(rated_incidents(spark, folder))
 
 
-def _danger_table(severity: DataFrame, volume: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def _danger_table(
+    severity: DataFrame, volume: DataFrame, path: str, fmt: str = "parquet", replace: bool = True
+) -> DataFrame:
     danger = I.road_danger_score(severity, volume)
     by_year = danger.withColumn("year", F.substring("year_month", 1, 4))
     write_opts = dict(partition_by=["year"], single_file=True, order_by=["year_month"])
-    return materialize(by_year, path, fmt, **write_opts).drop("year")
+    return materialize(by_year, path, fmt, replace=replace, **write_opts).drop("year")
 
 
 def road_danger_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,19 +61,29 @@ def road_danger_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     with one file per year, each stage reading the stored previous one.
     """
     out = job_folder(spark, "road_danger_end_to_end", folder)
-    return run_danger_study(counts_table(spark, folder), limits_table(spark, folder), incidents_table(spark, folder), out)
+    return run_danger_study(
+        counts_table(spark, folder), limits_table(spark, folder), incidents_table(spark, folder), out, replace=True
+    )
 
 
 def run_danger_study(
-    counts: DataFrame, limits: DataFrame, incidents: DataFrame, out: str, fmt: str = "parquet"
+    counts: DataFrame,
+    limits: DataFrame,
+    incidents: DataFrame,
+    out: str,
+    fmt: str = "parquet",
+    replace: bool = False,
 ) -> DataFrame:
-    """Write clean, interval, monthly volume and danger tables under ``out``."""
-    clean = materialize(T.clean_counts(counts), f"{out}/clean", fmt)
-    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", fmt)
-    volume = materialize(T.monthly_volume(intervals), f"{out}/monthly_volume", fmt, order_by=["month"], single_file=True)
-    severity = I.monthly_severity(I.incident_severity(I.clean_incidents(incidents)))
-    return _danger_table(severity, volume, f"{out}/danger", fmt)
+    """Write clean, interval, monthly volume and danger tables under ``out``.
 
+    Existing tables under ``out`` make the run fail unless ``replace`` is set.
+    """
+    opts = dict(fmt=fmt, replace=replace)
+    clean = materialize(T.clean_counts(counts), f"{out}/clean", **opts)
+    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", **opts)
+    volume = materialize(T.monthly_volume(intervals), f"{out}/monthly_volume", order_by=["month"], single_file=True, **opts)
+    severity = I.monthly_severity(I.incident_severity(I.clean_incidents(incidents)))
+    return _danger_table(severity, volume, f"{out}/danger", fmt, replace)
 
 def year_over_year_danger_score(spark: SparkSession, folder: str) -> DataFrame:
     """Road Danger Score of each month of 2020 against the same month of 2019."""

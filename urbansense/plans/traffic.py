@@ -165,19 +165,24 @@ def traffic_score_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     last stored one.
     """
     out = job_folder(spark, "traffic_score_end_to_end", folder)
-    return run_traffic_study(counts_table(spark, folder), limits_table(spark, folder), out)
+    return run_traffic_study(counts_table(spark, folder), limits_table(spark, folder), out, replace=True)
 
 
-def run_traffic_study(counts: DataFrame, limits: DataFrame, out: str, fmt: str = "parquet") -> DataFrame:
-    """Write clean, interval, intersection-day, daily and monthly tables under ``out``."""
-    clean = materialize(T.clean_counts(counts), f"{out}/clean", fmt)
-    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", fmt)
+def run_traffic_study(
+    counts: DataFrame, limits: DataFrame, out: str, fmt: str = "parquet", replace: bool = False
+) -> DataFrame:
+    """Write clean, interval, intersection-day, daily and monthly tables under ``out``.
+
+    Existing tables under ``out`` make the run fail unless ``replace`` is set.
+    """
+    opts = dict(fmt=fmt, replace=replace)
+    clean = materialize(T.clean_counts(counts), f"{out}/clean", **opts)
+    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", **opts)
     days = materialize(
-        T.intersection_day_score(intervals), f"{out}/intersection_day", fmt, order_by=["atd_device_id", "day"]
+        T.intersection_day_score(intervals), f"{out}/intersection_day", order_by=["atd_device_id", "day"], **opts
     )
-    daily = materialize(T.daily_score(days), f"{out}/daily", fmt, order_by=["day"], single_file=True)
-    return materialize(T.monthly_score(daily), f"{out}/monthly", fmt, order_by=["year", "month"], single_file=True)
-
+    daily = materialize(T.daily_score(days), f"{out}/daily", order_by=["day"], single_file=True, **opts)
+    return materialize(T.monthly_score(daily), f"{out}/monthly", order_by=["year", "month"], single_file=True, **opts)
 
 def count_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How late through-traffic count rows arrive, per month of their bin."""

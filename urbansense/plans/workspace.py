@@ -51,7 +51,10 @@ def job_folder(spark: SparkSession, job: str, source_folder: str) -> str:
 
 
 def materialize(df: DataFrame, path: str, fmt: str = "parquet", **write_options) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the written table.
+    """Write ``df`` to ``path`` and return the written table.
+
+    The table at ``path`` is replaced unless ``replace=False`` is passed, in
+    which case an existing table makes the write fail.
 
     Reading the written table back cuts the lineage, so a later stage or a
     retried task starts from stored rows rather than recomputing the plan.

@@ -21,8 +21,12 @@ def write_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     replace_partitions_only: bool = False,
+    replace: bool = True,
 ) -> None:
-    """Write ``df`` to ``path``, replacing what was there.
+    """Write ``df`` to ``path``, replacing what was there unless ``replace`` is False.
+
+    With ``replace=False`` the write fails if ``path`` already holds a table,
+    so a caller's existing output is never removed without being asked.
 
     ``order_by`` sorts the rows globally (range-partitioned part files in key
     order). ``single_file`` writes one part file; use it only for reports whose
@@ -48,7 +52,7 @@ def write_table(
         # Shuffle by the partition columns so each folder gets a few files of the advisory
         # size; adaptive execution splits a partition value that holds too many rows.
         out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite" if replace else "errorifexists")
     if replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
