@@ -25,16 +25,24 @@ CLUSTER_DEFAULTS = {
 }
 
 
+def cluster_conf(**overrides: str) -> dict[str, str]:
+    """:data:`CLUSTER_DEFAULTS` with ``overrides`` applied.
+
+    Keys are Spark keys with dots written as double underscores, for example
+    ``spark__sql__shuffle__partitions="4000"``.
+    """
+    conf = dict(CLUSTER_DEFAULTS)
+    conf.update({k.replace("__", "."): str(v) for k, v in overrides.items()})
+    return conf
+
+
 def cluster_session(app_name: str = "urbansense", **overrides: str) -> SparkSession:
-    """Get or create a session with :data:`CLUSTER_DEFAULTS`, each overridable.
+    """Get or create a session with :func:`cluster_conf` settings.
 
-    Pass Spark keys with dots replaced by double underscores, for example
-    ``spark__sql__shuffle__partitions="4000"``. Settings already given by the
-    cluster (such as ``spark.checkpoint.dir``) are left alone.
+    Settings already given by the cluster (such as ``spark.checkpoint.dir``)
+    are left alone.
     """
     builder = SparkSession.builder.appName(app_name)
-    conf = dict(CLUSTER_DEFAULTS)
-    conf.update({k.replace("__", "."): v for k, v in overrides.items()})
-    for key, value in conf.items():
+    for key, value in cluster_conf(**overrides).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
