@@ -19,7 +19,7 @@ from urbansense.sources.writers import write_table
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Bumped whenever the layout of stored tables or stream state changes, so a new
 # version never resumes from state it cannot read.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def work_root(spark: SparkSession) -> str:

@@ -240,13 +240,14 @@ def _read_month_table(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
-    """After each batch, recompute the intersection-day scores of the months it touched.
+    """After each batch, recompute the intersection-day and daily scores of the months it touched.
 
     Scores of a day depend only on that day's bins, so only the touched months
     are read (the partials are laid out by month) and only their folders of the
-    score table are replaced. A replayed batch recomputes the same months.
+    score tables are replaced. A replayed batch recomputes the same months.
     """
     scores_path = f"{state}/intersection_day"
+    daily_path = f"{state}/daily"
 
     def refresh(batch_folder: str, batch_id: int) -> None:
         months = _touched_months(spark, batch_folder)
@@ -258,20 +259,27 @@ def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
         write_table(
             scores.withColumn("month", month_key("day")), scores_path, partition_by=["month"], replace_partitions_only=True
         )
+        stored = spark.read.schema(_with_month(scores.schema)).parquet(scores_path).where(F.col("month").isin(*months))
+        daily = T.daily_score(stored.drop("month")).withColumn("month", month_key("day"))
+        write_table(daily, daily_path, partition_by=["month"], replace_partitions_only=True)
 
     return refresh
 
 
-def _day_scores_current(spark: SparkSession, job: str, folder: str) -> DataFrame:
+def _with_month(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("month", StringType(), True)])
+
+
+def _day_scores_current(spark: SparkSession, job: str, folder: str, table: str = "intersection_day") -> DataFrame:
+    """Bring the day-score stream up to date and read one of its tables (``intersection_day`` or ``daily``)."""
     state = _stream_folder(spark, job, folder, "clean")
     limits = read_source(spark, folder, "posted_limits")
     refresh = _day_score_refresher(spark, state, limits)
     CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state, after_batch=refresh)
     no_parts = spark.createDataFrame([], CLEAN_COUNTS.schema(spark))
-    score_schema = T.intersection_day_score(
-        T.attach_speed_limits(T.combine_intervals(clean_rollup(no_parts)), limits)
-    ).schema
-    return _read_month_table(spark, f"{state}/intersection_day", score_schema)
+    scores = T.intersection_day_score(T.attach_speed_limits(T.combine_intervals(clean_rollup(no_parts)), limits))
+    schema = (T.daily_score(scores) if table == "daily" else scores).schema
+    return _read_month_table(spark, f"{state}/{table}", schema)
 
 
 def start_day_scores(spark: SparkSession, folder: str, interval: str = "1 minute"):
@@ -334,8 +342,8 @@ def streaming_intersection_day_scores(spark: SparkSession, folder: str) -> DataF
 
 
 def streaming_daily_traffic_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The city-wide daily Traffic Score, kept current from the incrementally rescored intersection days."""
-    return T.daily_score(_day_scores_current(spark, "streaming_daily_traffic_scores", folder))
+    """The city-wide daily Traffic Score, kept current: each batch rescores only the months it touched."""
+    return _day_scores_current(spark, "streaming_daily_traffic_scores", folder, table="daily")
 
 
 def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
