@@ -57,8 +57,8 @@ def road_danger_scores(spark: SparkSession, folder: str) -> DataFrame:
 def road_danger_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The danger study from raw counts, limits and incident reports.
 
-    Writes the clean, interval and monthly volume tables, then the danger table
-    with one file per year, each stage reading the stored previous one.
+    Writes the monthly volume table, then the danger table with one file per
+    year, read from the stored volumes.
     """
     out = job_folder(spark, "road_danger_end_to_end", folder)
     return run_danger_study(
@@ -74,14 +74,21 @@ def run_danger_study(
     fmt: str = "parquet",
     replace: bool = False,
 ) -> DataFrame:
-    """Write clean, interval, monthly volume and danger tables under ``out``.
+    """Write the monthly volume and danger tables under ``out``; return the danger rows.
 
-    Existing tables under ``out`` make the run fail unless ``replace`` is set.
+    The monthly volume equals that of the cleaned, limit-joined intervals, but
+    is summed straight from the counts per device and month, so the large clean
+    and interval tables are neither shuffled twice nor written. Existing tables
+    under ``out`` make the run fail unless ``replace`` is set.
     """
-    opts = dict(fmt=fmt, replace=replace)
-    clean = materialize(T.clean_counts(counts), f"{out}/clean", **opts)
-    intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", **opts)
-    volume = materialize(T.monthly_volume(intervals), f"{out}/monthly_volume", order_by=["month"], single_file=True, **opts)
+    volume = materialize(
+        T.monthly_volume_from_counts(counts, limits),
+        f"{out}/monthly_volume",
+        fmt,
+        order_by=["month"],
+        single_file=True,
+        replace=replace,
+    )
     severity = I.monthly_severity(I.incident_severity(I.clean_incidents(incidents)))
     return _danger_table(severity, volume, f"{out}/danger", fmt, replace)
 
