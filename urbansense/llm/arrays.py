@@ -81,16 +81,20 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
 
 
 class RangeHashes:
-    """64-bit hashes of any byte ranges of ``data``: equal bytes, equal hash."""
+    """64-bit hashes of any ranges of a sequence of 64-bit values: equal ranges, equal hash."""
 
-    def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=self.sums[1:])
-        self.shifts = powers(_BASE_INVERSE, len(data) + 1)
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(_BASE, len(values)), out=self.sums[1:])
+        self.shifts = powers(_BASE_INVERSE, len(values) + 1)
+
+    @classmethod
+    def of_bytes(cls, data: np.ndarray) -> RangeHashes:
+        return cls(_BYTE_VALUES[data])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.shifts[starts])
 
     def windows(self, length: int) -> np.ndarray:
-        """Hash of the ``length`` bytes from every position that has as many."""
+        """Hash of the ``length`` values from every position that has as many."""
         return mixed((self.sums[length:] - self.sums[:-length]) * self.shifts[: len(self.sums) - length])

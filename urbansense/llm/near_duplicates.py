@@ -35,7 +35,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     data, offsets = text_bytes(column)
     data = LOWER[data]
     starts, ends, first = word_bounds(data, offsets)
-    hashes = RangeHashes(data).of(starts, ends)
+    hashes = RangeHashes.of_bytes(data).of(starts, ends)
     joined = np.zeros(len(hashes), np.uint64)
     for k in range(words):
         joined[: len(hashes) - k] = mixed(joined[: len(hashes) - k] + hashes[k:])
