@@ -1,7 +1,7 @@
 """Whole texts of an Arrow batch as NumPy arrays, and hashes of their words.
 
 Operators that need more than built-in column functions read texts in slabs of
-a few megabytes, so a task's memory stays bounded however many rows a batch has.
+half a megabyte, so a task's memory stays bounded however many rows a batch has.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLAB_BYTES = 1 << 21
+SLAB_BYTES = 1 << 19
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

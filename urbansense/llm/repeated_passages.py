@@ -24,7 +24,7 @@ DIGITS = 4
 # Members of one group that are ordered together; a larger group is spread over blocks.
 BLOCK = 20000
 # Suffixes that are ordered at a time; those at other distances from their anchors never tie with them.
-SUFFIXES = 1 << 20
+SUFFIXES = 1 << 19
 # Positions in a text fit into the low bits of the values that choose anchors.
 _PLACE = np.uint64((1 << 32) - 1)
 
@@ -91,21 +91,30 @@ def _surroundings(length: int, digit: int):
     return surroundings
 
 
-def tied(groups: np.ndarray, starts: np.ndarray, length: int, hashes: RangeHashes) -> np.ndarray:
-    """Suffixes whose first ``length`` bytes another suffix of their group shares; others drop out after the digit that tells them apart."""
-    alive = np.arange(len(starts))
+def digits(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the parts of ``length`` bytes from ``start`` in text ``owner``; only a slab of texts is hashed at a time."""
     cuts = np.linspace(0, length, DIGITS + 1).astype(np.int64)
-    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-        if not len(alive):
-            break
-        key = mixed(groups[alive] + hashes.of(starts[alive] + low, starts[alive] + high))
+    found, low = np.empty((DIGITS, len(owner)), np.uint64), 0
+    while low < len(offsets) - 1:
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLAB_BYTES, "right")) - 1)
+        part = slice(*np.searchsorted(owner, [low, high]))
+        hashes, at = RangeHashes.of_bytes(data[offsets[low] : offsets[high]]), offsets[owner[part]] - offsets[low] + start[part]
+        for k in range(DIGITS):
+            found[k, part] = hashes.of(at + cuts[k], at + cuts[k + 1])
+        low = high
+    return found
+
+
+def tied(groups: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Suffixes that agree in all ``parts`` with another one of their group; others drop out after the part that tells them apart."""
+    alive = np.arange(len(groups))
+    for part in parts:
+        key = mixed(groups + part[alive])
         order = np.argsort(key)
         key = key[order]
         same = key[1:] == key[:-1]
-        keep = np.append(same, False) | np.append(False, same)
-        alive = alive[order][keep]
-        groups = groups.copy()
-        groups[alive] = key[keep]
+        keep = (np.append(same, False) | np.append(False, same))[: len(key)]
+        alive, groups = alive[order][keep], key[keep]
     return alive
 
 
@@ -123,7 +132,6 @@ def _ordered(length: int, digit: int):
                 counts = np.diff(part.column(1).offsets.to_numpy())
                 group = np.repeat(part.column(0).to_numpy().view(np.uint64), counts)
                 spread = np.repeat(part.column(2).to_numpy(), counts) > 1
-                hashes = RangeHashes.of_bytes(data)
                 reach = length - digit
                 step = max(1, SUFFIXES // len(sizes))
                 for near in range(0, reach + 1, step):
@@ -132,12 +140,12 @@ def _ordered(length: int, digit: int):
                     number = np.maximum(0, np.minimum(before - near, sizes - length) - first + 1)
                     owner = np.repeat(np.arange(len(sizes)), number)
                     start = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number) + first[owner]
-                    at = offsets[owner] + start
+                    parts = digits(data, offsets, owner, start, length)
                     repeated = np.zeros(len(owner), bool)
-                    repeated[tied(mixed(group[owner] + (before[owner] - start).astype(np.uint64)), at, length, hashes)] = True
+                    repeated[tied(mixed(group[owner] + (before[owner] - start).astype(np.uint64)), parts)] = True
                     unsettled = spread[owner] & ~repeated
                     whole = np.zeros(len(owner), np.int64)
-                    whole[unsettled] = hashes.of(at[unsettled], at[unsettled] + length).view(np.int64)
+                    whole[unsettled] = tuple_hash(parts[:, unsettled]).view(np.int64)
                     kept = np.flatnonzero(repeated | unsettled)
                     if len(kept):
                         owner, start, whole = owner[kept], (start - before[owner])[kept], whole[kept]
@@ -151,6 +159,13 @@ def _ordered(length: int, digit: int):
     return ordered
 
 
+def tuple_hash(parts: np.ndarray) -> np.ndarray:
+    total = np.zeros(parts.shape[1], np.uint64)
+    for part in parts:
+        total = mixed(total + part)
+    return total
+
+
 def _new_run(owner: np.ndarray, start: np.ndarray, open_: np.ndarray) -> np.ndarray:
     """Where a run of neighbouring starts in one surrounding begins; a start that is still open stands alone."""
     new = np.ones(len(owner), bool)
@@ -163,7 +178,7 @@ def _bounded(groups: pa.ListArray) -> Iterator[range]:
     ends, start = np.cumsum(np.diff(groups.offsets.to_numpy())), 0
     while start < len(groups):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLAB_BYTES // 4096, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + SLAB_BYTES // 1024, "right")))
         yield range(start, stop)
         start = stop
 
