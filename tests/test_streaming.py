@@ -5,6 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from urbansense.plans import danger, reload, traffic
 from urbansense.plans import climate
 from urbansense.sources.readers import read_source
@@ -114,6 +116,10 @@ def test_month_reload_replaces_only_its_month(spark, tables_root, tmp_path):
     reload.reload_months(counts.where("false"), table, ["2019-03"])
     after = reload.read_clean_table(spark, table, schema)
     assert after.where("month = '2019-04'").count() == before
+    assert before > 0 == after.where("month = '2019-03'").count()
+    # A reload of everything drops months that the source no longer has.
+    reload.reload_months(counts.where("read_date >= '2020-01-01'"), table)
+    assert reload.read_clean_table(spark, table, schema).where("month < '2020'").count() == 0
 
 
 def test_compaction_keeps_the_result(spark, tables_root, tmp_path):
@@ -239,3 +245,21 @@ def test_running_day_score_stream_matches_batch(spark, tables_root, tmp_path):
         query.stop()
     got = spark_rows(streaming.streaming_intersection_day_scores(spark, str(folder)))
     assert_same_rows(got, spark_rows(traffic.intersection_day_scores(spark, str(folder))), rel=1e-9, abs_tol=1e-9)
+
+
+def test_compaction_leaves_out_a_batch_that_lands_meanwhile(spark, tmp_path, monkeypatch):
+    from urbansense.streaming import incremental
+
+    parts, state = str(tmp_path / "parts"), str(tmp_path / "state")
+    for batch in range(3):
+        spark.createDataFrame([(1, 10**batch)], "k int, n long").write.parquet(f"{parts}/batch={batch}")
+    listed = incremental.child_ids
+
+    def before_the_last(session, folder, prefix):
+        found = listed(session, folder, prefix)
+        return found[:-1] if prefix == "batch" else found
+
+    monkeypatch.setattr(incremental, "child_ids", before_the_last)
+    schema = spark.read.parquet(f"{parts}/batch=0").schema
+    assert incremental.compact(spark, parts, state, schema, ["k"], [F.sum("n").alias("n")]) == 1
+    assert sum(row.n for row in incremental.read_partials(spark, parts, schema, state).collect()) == 111

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from urbansense.sources.writers import write_table
 from urbansense.plans import climate, danger, traffic
 from urbansense.plans.workspace import job_folder
 
@@ -55,3 +56,14 @@ def test_daily_and_monthly_reports_are_single_ordered_files(spark, tables_root):
     assert days == sorted(days)
     ym = list(zip(*(pq.read_table(monthly[0], columns=["year", "month"])[c].to_pylist() for c in ("year", "month"))))
     assert ym == sorted(ym)
+
+
+def test_a_full_replace_leaves_no_old_partition(spark, tmp_path):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows = spark.createDataFrame([(1, 2019), (2, 2020)], "n int, year int")
+        write_table(rows, str(tmp_path / "t"), partition_by=["year"])
+        write_table(rows.where("year = 2020"), str(tmp_path / "t"), partition_by=["year"])
+        assert [row.n for row in spark.read.parquet(str(tmp_path / "t")).collect()] == [2]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

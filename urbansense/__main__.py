@@ -1,10 +1,12 @@
 """Run a study from source files to report tables.
 
     python -m urbansense traffic|danger|climate|limits INPUT OUTPUT [--input-format csv] [--output-format csv] [--replace]
+    python -m urbansense climate INPUT OUTPUT --exports FILE...
 
 INPUT holds the source tables as ``<name>.parquet`` (or ``.csv`` / ``.json`` with
 ``--input-format``); OUTPUT receives one folder per stage table, and tables
-already there are replaced only with ``--replace``. The session
+already there are replaced only with ``--replace``. With ``--exports`` the climate
+study takes its readings from air-quality export files instead. The session
 comes from ``spark-submit`` or the local defaults.
 """
 
@@ -19,7 +21,7 @@ from urbansense.plans.climate import run_climate_study
 from urbansense.plans.danger import run_danger_study
 from urbansense.plans.traffic import run_traffic_study
 from urbansense.plans.workspace import materialize
-from urbansense.sources.readers import read_source
+from urbansense.sources.readers import read_air_quality_export, read_source
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--output-format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--replace", action="store_true", help="replace tables already under OUTPUT")
+    parser.add_argument("--exports", nargs="+", metavar="FILE", help="air-quality export files for the climate study")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"urbansense-{args.study}").getOrCreate()
@@ -43,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.study == "danger":
         result = run_danger_study(src("traffic_counts"), src("posted_limits"), src("incident_reports"), out, fmt, replace)
     elif args.study == "climate":
-        result = run_climate_study(src("air_quality"), src("places"), out, fmt, replace)
+        readings = read_air_quality_export(spark, args.exports) if args.exports else src("air_quality")
+        result = run_climate_study(readings, src("places"), out, fmt, replace)
     else:
         limits = G.detector_speed_limits(src("detectors"), src("road_ways"))
         result = materialize(limits, f"{out}/limits", fmt, replace=replace)

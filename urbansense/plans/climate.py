@@ -212,14 +212,15 @@ def run_climate_study(
 
     Existing tables under ``out`` make the run fail unless ``replace`` is set.
     """
-    opts = dict(fmt=fmt, replace=replace)
+    # Only the reports are written in ``fmt``; CSV would change city text with line breaks on its way to the next stage.
+    opts = dict(replace=replace)
     monthly = materialize(study_monthly_means(air_quality), f"{out}/monthly", partition_by=["env"], **opts)
     conf = materialize(confidence_of(monthly), f"{out}/confidence", partition_by=["env"], **opts)
     change = materialize(year_on_year_change(monthly), f"{out}/monthly_change", **opts)
     avg_change = materialize(E.average_change(change), f"{out}/average_change", **opts)
     geo = materialize(M.geocode_cities(air_quality, places), f"{out}/cities", **opts)
-    map_table = materialize(M.confidence_map_table(M.paired_confidence(conf), geo), f"{out}/map", **opts)
-    materialize(M.change_bubble_table(avg_change, conf, geo), f"{out}/bubbles", **opts)
+    map_table = materialize(M.confidence_map_table(M.paired_confidence(conf), geo), f"{out}/map", fmt, **opts)
+    materialize(M.change_bubble_table(avg_change, conf, geo), f"{out}/bubbles", fmt, **opts)
     return map_table
 
 def traffic_air_quality_monthly(spark: SparkSession, folder: str, city: str | None = None) -> DataFrame:

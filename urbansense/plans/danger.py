@@ -10,7 +10,7 @@ from urbansense.operators import geo as G
 from urbansense.operators import incidents as I
 from urbansense.operators import traffic as T
 from urbansense.operators.compare import year_over_year
-from urbansense.plans.traffic import counts_table, limits_table, monthly_volumes
+from urbansense.plans.traffic import compared_years, counts_table, limits_table, monthly_volumes
 from urbansense.plans.workspace import job_folder, materialize
 from urbansense.sources.readers import read_source
 
@@ -84,7 +84,6 @@ def run_danger_study(
     volume = materialize(
         T.monthly_volume_from_counts(counts, limits),
         f"{out}/monthly_volume",
-        fmt,
         order_by=["month"],
         single_file=True,
         replace=replace,
@@ -94,7 +93,7 @@ def run_danger_study(
 
 def year_over_year_danger_score(spark: SparkSession, folder: str) -> DataFrame:
     """Road Danger Score of each month of 2020 against the same month of 2019."""
-    danger = I.road_danger_score(I.monthly_severity(rated_incidents(spark, folder)), monthly_volumes(spark, folder))
+    danger = I.road_danger_score(I.monthly_severity(rated_incidents(spark, folder)), monthly_volumes(spark, folder, compared_years(spark, folder)))
     monthly = danger.select(
         F.substring("year_month", 1, 4).cast("int").alias("year"),
         F.substring("year_month", 6, 2).cast("int").alias("month"),

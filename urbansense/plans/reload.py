@@ -49,10 +49,21 @@ def counts_in_months(counts: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def reload_months(counts: DataFrame, table: str, months: Sequence[str] | None = None) -> None:
-    """Clean ``months`` of ``counts`` (all months present when None) into ``table``, replacing only those months."""
+    """Clean ``months`` of ``counts`` into ``table``, replacing whatever it holds of them and nothing else.
+
+    None stands for all months, also those that only ``table`` has. A month
+    without rows left ends up empty.
+    """
     rows = counts if months is None else counts_in_months(counts, months)
     clean = clean_counts(rows).withColumn(PARTITION, month_key("read_date"))
     write_table(clean, table, partition_by=[PARTITION], replace_partitions_only=True)
+    # The write above replaces only months that it has rows for.
+    spark = counts.sparkSession
+    stale = set(stored_months(spark, table)) & set(months if months is not None else stored_months(spark, table))
+    if stale:
+        stale -= {row[PARTITION] for row in clean.select(PARTITION).distinct().collect()}
+    for month in sorted(stale):
+        write_table(clean.drop(PARTITION).limit(0), f"{table}/{PARTITION}={month}")
 
 
 def months_in(counts: DataFrame) -> list[str]:
@@ -84,10 +95,10 @@ def read_clean_table(spark: SparkSession, table: str, schema: StructType) -> Dat
     return spark.read.schema(full).parquet(table)
 
 
-def monthly_count_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every month of the month-partitioned clean table and return its rows."""
+def monthly_count_reload(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """Rebuild ``month`` (``yyyy-MM``), or every month, of the month-partitioned clean table and return the table's rows."""
     counts = read_source(spark, folder, "traffic_counts")
     table = f"{job_folder(spark, 'monthly_count_reload', folder)}/clean_by_month"
-    reload_months(counts, table)
+    reload_months(counts, table, None if month is None else [month])
     schema = clean_counts(counts).schema
     return read_clean_table(spark, table, schema).drop(PARTITION)

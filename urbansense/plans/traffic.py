@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbansense.operators import traffic as T
-from urbansense.operators.compare import year_over_year
+from urbansense.operators.compare import BASE_YEAR, LATER_YEAR, year_over_year
 from urbansense.operators.changepoint import STUDY_MONTHS, change_confidence
 from urbansense.plans.workspace import job_folder, materialize
 from urbansense.sources.readers import read_source
@@ -21,6 +21,12 @@ def counts_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, folder, "traffic_counts")
 
 
+def compared_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of 2019 and 2020, the years that the studies compare; the range reaches the scan."""
+    first, after = (F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz") for year in (BASE_YEAR, LATER_YEAR + 1))
+    return counts_table(spark, folder).where((F.col("read_date") >= first) & (F.col("read_date") < after))
+
+
 def limits_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, folder, "posted_limits")
 
@@ -29,24 +35,27 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return T.clean_counts(counts_table(spark, folder))
 
 
-def limited_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return T.attach_speed_limits(T.interval_totals(counts_table(spark, folder)), limits_table(spark, folder))
+def limited_intervals(spark: SparkSession, folder: str, counts: DataFrame | None = None) -> DataFrame:
+    """Intervals with their limits, of all counts or of ``counts``; so are the results below."""
+    counts = counts_table(spark, folder) if counts is None else counts
+    return T.attach_speed_limits(T.interval_totals(counts), limits_table(spark, folder))
 
 
-def intersection_days(spark: SparkSession, folder: str) -> DataFrame:
-    return T.intersection_day_score(limited_intervals(spark, folder))
+def intersection_days(spark: SparkSession, folder: str, counts: DataFrame | None = None) -> DataFrame:
+    return T.intersection_day_score(limited_intervals(spark, folder, counts))
 
 
-def daily_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return T.daily_score(intersection_days(spark, folder))
+def daily_scores(spark: SparkSession, folder: str, counts: DataFrame | None = None) -> DataFrame:
+    return T.daily_score(intersection_days(spark, folder, counts))
 
 
-def monthly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return T.monthly_score(daily_scores(spark, folder))
+def monthly_scores(spark: SparkSession, folder: str, counts: DataFrame | None = None) -> DataFrame:
+    return T.monthly_score(daily_scores(spark, folder, counts))
 
 
-def monthly_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    return T.monthly_volume_from_counts(counts_table(spark, folder), limits_table(spark, folder))
+def monthly_volumes(spark: SparkSession, folder: str, counts: DataFrame | None = None) -> DataFrame:
+    counts = counts_table(spark, folder) if counts is None else counts
+    return T.monthly_volume_from_counts(counts, limits_table(spark, folder))
 
 
 # Jobs ---------------------------------------------------------------------------
@@ -111,12 +120,12 @@ def intersection_score_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_traffic_score(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic Score of each month of 2020 against the same month of 2019."""
-    return year_over_year(monthly_scores(spark, folder), "year", "month", "traffic_score", "score")
+    return year_over_year(monthly_scores(spark, folder, compared_years(spark, folder)), "year", "month", "traffic_score", "score")
 
 
 def year_over_year_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Counted volume of each month of 2020 against the same month of 2019, with their ratio."""
-    vol = monthly_volumes(spark, folder).select(
+    vol = monthly_volumes(spark, folder, compared_years(spark, folder)).select(
         F.substring("month", 1, 4).cast("int").alias("year"),
         F.substring("month", 6, 2).cast("int").alias("month"),
         "total_volume_for_month",
@@ -129,7 +138,7 @@ def year_over_year_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def study_period_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles counted in January to October of 2019 and of 2020 at devices with a limit."""
-    vol = monthly_volumes(spark, folder)
+    vol = monthly_volumes(spark, folder, compared_years(spark, folder))
     year = F.substring("month", 1, 4).cast("int")
     month_no = F.substring("month", 6, 2).cast("int")
     return (
@@ -141,7 +150,7 @@ def study_period_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def intersection_score_shift(spark: SparkSession, folder: str) -> DataFrame:
     """CUSUM shift confidence of each intersection's monthly Traffic Score over the study months."""
-    monthly = T.monthly_intersection_score(intersection_days(spark, folder))
+    monthly = T.monthly_intersection_score(intersection_days(spark, folder, compared_years(spark, folder)))
     series = monthly.where(F.col("month").isin(*STUDY_MONTHS) & F.col("traffic_score").isNotNull())
     conf = change_confidence(series, ["atd_device_id", "intersection_name"], "month", "traffic_score")
     return conf.select("atd_device_id", "intersection_name", "m", "mean", "S_diff", "num_bootstraps", "CI")
@@ -149,7 +158,7 @@ def intersection_score_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_score_shift(spark: SparkSession, folder: str) -> DataFrame:
     """CUSUM shift confidence of the city-wide monthly Traffic Score over the study months."""
-    monthly = monthly_scores(spark, folder)
+    monthly = monthly_scores(spark, folder, compared_years(spark, folder))
     series = monthly.where(
         F.col("year").isin(2019, 2020) & F.col("month").between(1, 10) & F.col("traffic_score").isNotNull()
     ).select(F.lit("city").alias("_series"), (F.col("year") * 100 + F.col("month")).alias("ym"), "traffic_score")
@@ -175,14 +184,15 @@ def run_traffic_study(
 
     Existing tables under ``out`` make the run fail unless ``replace`` is set.
     """
-    opts = dict(fmt=fmt, replace=replace)
+    # Text with line breaks or without characters doesn't survive CSV, so only the report is written in ``fmt``.
+    opts = dict(replace=replace)
     clean = materialize(T.clean_counts(counts), f"{out}/clean", **opts)
     intervals = materialize(T.attach_speed_limits(T.combine_intervals(clean), limits), f"{out}/intervals", **opts)
     days = materialize(
         T.intersection_day_score(intervals), f"{out}/intersection_day", order_by=["atd_device_id", "day"], **opts
     )
     daily = materialize(T.daily_score(days), f"{out}/daily", order_by=["day"], single_file=True, **opts)
-    return materialize(T.monthly_score(daily), f"{out}/monthly", order_by=["year", "month"], single_file=True, **opts)
+    return materialize(T.monthly_score(daily), f"{out}/monthly", fmt, order_by=["year", "month"], single_file=True, **opts)
 
 def count_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How late through-traffic count rows arrive, per month of their bin."""

@@ -1,16 +1,16 @@
 """Where jobs keep the tables and stream checkpoints they write.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
-so every executor sees the same files and a lost executor loses nothing. Only
-when the session sets no such folder (a local test session, say) does this pick
-one below the session's warehouse folder and register it as the checkpoint
-folder.
+so every executor sees the same files and a lost executor loses nothing. A session
+that runs in one process may do without the setting: its folder is then one
+below the warehouse folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +25,18 @@ LAYOUT_VERSION = 4
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs, from ``spark.checkpoint.dir``.
 
-    Without that setting, a folder below the warehouse is used, and it also
-    becomes the context's checkpoint folder if it has none yet.
+    Without that setting, the folder given to ``setCheckpointDir`` is used. With
+    neither, a local session gets a folder below the warehouse, which also becomes
+    its checkpoint folder; on a cluster this is an error, because executors
+    would write to folders that others cannot see.
     """
-    root = spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = context.getConf().get(_CHECKPOINT_CONF, None)
+    if not root and context.getCheckpointDir():
+        # Spark puts a folder of its own, new for each session, below the given one.
+        root = context.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not root and not re.match(r"local(\[|$)", context.master):
+        raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_urbansense_checkpoints"
@@ -53,7 +61,8 @@ def job_folder(spark: SparkSession, job: str, source_folder: str) -> str:
 def materialize(df: DataFrame, path: str, fmt: str = "parquet", **write_options) -> DataFrame:
     """Write ``df`` to ``path`` and return the written table.
 
-    The table at ``path`` is replaced unless ``replace=False`` is passed, in
+    Replacing a table ends the use of frames read from it before, such as an
+    earlier call's result. The table at ``path`` is replaced unless ``replace=False`` is passed, in
     which case an existing table makes the write fail.
 
     Reading the written table back cuts the lineage, so a later stage or a

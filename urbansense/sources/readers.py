@@ -43,6 +43,7 @@ def read_table(
     positional: bool = False,
     with_source: bool = False,
     timestamp_format: str | None = None,
+    missing_as_null: bool = False,
     **options: str,
 ) -> DataFrame:
     """Scan one table, or many files as one table, with a declared schema.
@@ -50,7 +51,9 @@ def read_table(
     ``fmt`` is ``parquet``, ``csv`` or ``json``. For CSV with a header, columns
     are taken by header name and cast with ``try_cast``, so a malformed number
     becomes NULL instead of failing the job, and extra columns (such as a row
-    index an export tool added) are ignored; with ``positional=True`` the
+    index an export tool added) are ignored. A column that the files lack is an
+    error unless ``missing_as_null`` is set, and so are files whose headers differ,
+    also in the order of their columns. With ``positional=True`` the
     schema is applied by column position and the header names are ignored. A
     UTF-8 byte order mark, CRLF line ends and quoted commas are handled by the
     CSV reader. ``with_source`` adds ``source``, the file each row came from.
@@ -66,8 +69,13 @@ def read_table(
             text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
             raw = reader.schema(text).option("enforceSchema", "true").csv(paths)
         else:
-            raw = reader.csv(paths)
+            # The first file's header names the columns; without enforcement every other one is checked against it.
+            header = StructType([StructField(name, StringType(), True) for name in reader.csv(paths[0]).columns])
+            raw = reader.schema(header).option("enforceSchema", "false").csv(paths)
         present = set(raw.columns)
+        missing = [f.name for f in schema.fields if f.name not in present]
+        if missing and not missing_as_null:
+            raise ValueError(f"{paths[0]} has no column {', '.join(missing)}")
         df = raw.select(
             *[
                 (
@@ -118,7 +126,8 @@ def read_air_quality_export(spark: SparkSession, paths: str | Iterable[str], wit
     cols = {name: F.trim(F.col(f"_c{i}")) for name, i in AIR_QUALITY_FIELDS.items()}
     rows = raw.select(
         cols["reading_date"].try_cast("date").alias("reading_date"),
-        cols["city"].alias("city"),
+        # City text counts as stored, outer spaces included.
+        F.col(f"_c{AIR_QUALITY_FIELDS['city']}").alias("city"),
         cols["specie"].alias("specie"),
         cols["median"].try_cast("double").alias("median"),
         *([F.col("_metadata.file_path").alias("source")] if with_source else []),

@@ -53,8 +53,8 @@ def write_table(
         # size; adaptive execution splits a partition value that holds too many rows.
         out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite" if replace else "errorifexists")
-    if replace_partitions_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Said for every write: a session may make dynamic overwrite its default, which would keep old partitions.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

@@ -77,7 +77,7 @@ def partial_aggregate(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = prepare(batch).groupBy(*keys).agg(*partials)
         folder = f"{parts_dir}/batch={batch_id}"
-        writer = part.write.mode("overwrite")
+        writer = part.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
@@ -124,8 +124,8 @@ def latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
     return ids[-1] if ids else None
 
 
-def read_partials(spark: SparkSession, parts_dir: str, schema: StructType, state_dir: str | None = None) -> DataFrame:
-    """Partials written so far (none yet gives an empty table).
+def read_partials(spark: SparkSession, parts_dir: str, schema: StructType, state_dir: str | None = None, upto: int | None = None) -> DataFrame:
+    """Partials written so far (none yet gives an empty table), or those of batches up to ``upto``.
 
     With ``state_dir``, the newest snapshot replaces the batches it folded in,
     so a reader touches one snapshot plus the batches written since.
@@ -139,6 +139,8 @@ def read_partials(spark: SparkSession, parts_dir: str, schema: StructType, state
         batches = spark.read.schema(with_batch).parquet(parts_dir)
         if snapshot is not None:
             batches = batches.where(F.col("batch") > F.lit(snapshot))
+        if upto is not None:
+            batches = batches.where(F.col("batch") <= F.lit(upto))
         frames.append(batches.drop("batch"))
     if not frames:
         return spark.createDataFrame([], schema)
@@ -160,7 +162,7 @@ def compact(
     """Fold the newest snapshot and every later batch into a new snapshot.
 
     The snapshot is written to its own folder named after the last batch it
-    holds and becomes visible only once complete (its ``_SUCCESS`` marker), so
+    holds, without any that a running stream adds meanwhile, and becomes visible only once complete (its ``_SUCCESS`` marker), so
     a stop midway leaves readers on the previous snapshot. Batch folders are
     left in place; only reads get cheaper. Returns the new snapshot id.
     """
@@ -170,8 +172,9 @@ def compact(
     upto = batches[-1]
     if latest_snapshot(spark, state_dir) == upto:
         return upto
-    merged = read_partials(spark, parts_dir, schema, state_dir).groupBy(*keys).agg(*merge)
-    writer = merged.select(*[f.name for f in schema.fields]).write.mode("overwrite")
+    merged = read_partials(spark, parts_dir, schema, state_dir, upto).groupBy(*keys).agg(*merge)
+    merged = merged.select(*[f.name for f in schema.fields])
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{state_dir}/snapshots/upto={upto}")
