@@ -116,25 +116,3 @@ def test_nulls_are_not_part_of_a_series(spark):
     df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, None), ("a", 3, 9.0)], "key string, t int, x double")
     r = C.cusum_range(df, ["key"], "t", "x").first()
     assert (r["m"], r["S_diff"]) == (2, 4.0)
-
-
-def test_row_by_row_form_gives_the_same_counts(spark):
-    series = [[float((i * 7 + j * 3) % 11) + 0.25 * (j % 3) for j in range(9 + i)] for i in range(5)]
-    series.append([1.0, 5.0, 1.0, 5.0])
-    df = _frame(spark, series)
-    in_row = {r["key"]: r for r in C.change_confidence(df, ["key"], "t", "x", n=200).collect()}
-    by_rows = {r["key"]: r for r in C.change_confidence(df, ["key"], "t", "x", n=200, max_points_per_row=0).collect()}
-    assert set(in_row) == set(by_rows)
-    for k, a in in_row.items():
-        b = by_rows[k]
-        assert (a["m"], a["num_bootstraps"], a["CI"]) == (b["m"], b["num_bootstraps"], b["CI"])
-        assert a["mean"] == pytest.approx(b["mean"], rel=1e-12)
-        assert a["S_diff"] == pytest.approx(b["S_diff"], rel=1e-9, abs=1e-12)
-
-
-def test_long_series_split_from_short_ones(spark):
-    series = [[float((j * 5) % 7) for j in range(30)], [1.0, 2.0, 9.0]]
-    df = _frame(spark, series)
-    mixed = {r["key"]: r["num_bootstraps"] for r in C.change_confidence(df, ["key"], "t", "x", n=100, max_points_per_row=10).collect()}
-    plain = {r["key"]: r["num_bootstraps"] for r in C.change_confidence(df, ["key"], "t", "x", n=100).collect()}
-    assert mixed == plain

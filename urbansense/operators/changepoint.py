@@ -147,7 +147,6 @@ def change_confidence(
     value: str,
     n: int = PERMUTATIONS,
     seed: int = SEED,
-    max_points_per_row: int | None = None,
 ) -> DataFrame:
     """Per series: ``m``, ``mean``, ``S_diff``, ``num_bootstraps`` and ``CI``.
 
@@ -156,17 +155,10 @@ def change_confidence(
     percentage (at most ``100 * (n − 1) / n``), not an interval. The test says
     whether the series shifted, not when.
 
-    Each series is tested inside one row, which suits calendar series (the
-    study's have at most 20 months). For series that may be long, pass
-    ``max_points_per_row``: series with more points are then tested with one
-    row per point and reordering (see :func:`_confidence_by_rows`), so no
-    series has to fit in one row. Both forms use the same reorderings and give
-    the same counts.
+    Each series is tested inside one row. It is meant for calendar series, whose
+    length the calendar bounds (the study's have at most 20 months).
     """
-    spread = _spread(series, keys)
-    stats = _series_rows(spread, keys, order, value)
-    short = stats if max_points_per_row is None else stats.where(F.col("m") <= max_points_per_row)
-    rows = _with_quantised(short, keys, seed)
+    rows = _with_quantised(_series_rows(_spread(series, keys), keys, order, value), keys, seed)
     mq, total, key = F.col("_mq"), F.col("_total"), F.col("_key")
     observed = _range_scaled(F.col("_xq"), mq, total)
     rows = rows.withColumn("_r0", observed)
@@ -176,67 +168,14 @@ def change_confidence(
         F.lit(0),
         lambda c, i: c + F.when(_range_scaled(_permuted(F.col("_xq"), key, i, seed), mq, total) < r0, 1).otherwise(0),
     )
-    in_row = rows.select(
+    tested = rows.select(
         *keys,
         "m",
         "mean",
         _range_double(F.col("_xs"), F.col("mean")).alias("S_diff"),
         count.alias("num_bootstraps"),
     )
-    if max_points_per_row is not None:
-        long_keys = stats.where(F.col("m") > max_points_per_row).select(*keys)
-        long_series = spread.join(long_keys, list(keys), "left_semi")
-        in_row = in_row.unionByName(_confidence_by_rows(long_series, keys, order, value, n, seed))
-    return in_row.withColumn("CI", F.col("num_bootstraps") * F.lit(100.0) / F.lit(n))
-
-
-def _confidence_by_rows(
-    series: DataFrame, keys: Sequence[str], order: str, value: str, n: int, seed: int
-) -> DataFrame:
-    """The permutation test with one row per (series, reordering, point).
-
-    Point ``j`` (0-based in time order) of reordering ``i`` gets the same sort
-    key as in the one-row form, ``xxhash64(seed, key hash, i, j)``, so both
-    forms draw the same reorderings. Running sums are windows per (series,
-    reordering); only counts are aggregated per series.
-    """
-    v = F.col(value)
-    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    pts = series.where(finite).select(*keys, F.col(order).alias("_t"), v.alias("_x"))
-    whole = Window.partitionBy(*keys)
-    pts = (
-        pts.withColumn("_j", F.row_number().over(whole.orderBy("_t", "_x")) - 1)
-        .withColumn("_q", F.round(F.col("_x") * QUANTUM).cast("bigint"))
-        .withColumn("_m", F.count(F.lit(1)).over(whole))
-        .withColumn("_total", F.sum("_q").over(whole))
-        .withColumn("_mean", F.avg("_x").over(whole))
-        .withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
-    )
-
-    def scaled_range(frame: DataFrame, group: list[str], sort: list) -> DataFrame:
-        w = Window.partitionBy(*group).orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        path = F.col("_m") * F.sum("_q").over(w) - F.row_number().over(Window.partitionBy(*group).orderBy(*sort)) * F.col("_total")
-        return frame.withColumn("_path", path).groupBy(*group).agg(
-            (F.greatest(F.max("_path"), F.lit(0)) - F.least(F.min("_path"), F.lit(0))).alias("_range")
-        )
-
-    observed = scaled_range(pts, list(keys), ["_j"]).withColumnRenamed("_range", "_r0")
-    running = Window.partitionBy(*keys).orderBy("_j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s_diff = (
-        pts.withColumn("_s", F.sum(F.col("_x") - F.col("_mean")).over(running))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("m"), F.first("_mean").alias("mean"), (F.max("_s") - F.min("_s")).alias("S_diff"))
-    )
-    perms = pts.withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(n - 1)))).withColumn(
-        "_h", F.xxhash64(F.lit(seed), F.col("_key"), F.col("_i"), F.col("_j"))
-    )
-    ranges = scaled_range(perms, [*keys, "_i"], ["_h", "_q"])
-    counts = (
-        ranges.join(observed, list(keys), "inner")
-        .groupBy(*keys)
-        .agg(F.count_if(F.col("_range") < F.col("_r0")).cast("int").alias("num_bootstraps"))
-    )
-    return s_diff.join(counts, list(keys), "inner").select(*keys, "m", "mean", "S_diff", "num_bootstraps")
+    return tested.withColumn("CI", F.col("num_bootstraps") * F.lit(100.0) / F.lit(n))
 
 
 def permuted_ranges(
