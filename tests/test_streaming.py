@@ -79,6 +79,8 @@ def test_batch_boundaries_do_not_matter(spark, tables_root, tmp_path):
     from urbansense.streaming.incremental import child_ids
 
     assert child_ids(spark, str(state / "parts"), "batch") == list(range(6))
+    months = list((state / "parts").glob("batch=*/month=*"))
+    assert months and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
     parts = streaming.CLEAN_COUNTS.partials_so_far(spark, str(state))
     streamed = spark_rows(streaming.clean_rollup(parts))
     expected = spark_rows(traffic.count_cleaning(spark, str(folder)))

@@ -20,11 +20,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from urbansense.sources.writers import child_values, path_exists
+from urbansense.sources.writers import child_values, path_exists, write_table
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -69,7 +68,8 @@ def partial_aggregate(
     ``partials`` must be sums or counts so that they merge by summing. With
     ``available_now`` the query processes what is there and stops; otherwise it
     keeps running and looks for new files every ``interval``. Partials are
-    written partitioned by ``partition_by`` so readers can prune them.
+    written partitioned by ``partition_by`` so readers can prune them, in a few
+    files for each value.
     ``after_batch(batch_folder, batch_id)`` runs once a batch's partials are
     stored; it must be idempotent, since a replayed batch runs it again.
     """
@@ -77,10 +77,7 @@ def partial_aggregate(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = prepare(batch).groupBy(*keys).agg(*partials)
         folder = f"{parts_dir}/batch={batch_id}"
-        writer = part.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
+        write_table(part, folder, partition_by=partition_by)
         if after_batch is not None:
             after_batch(folder, batch_id)
 
@@ -128,20 +125,17 @@ def read_partials(spark: SparkSession, parts_dir: str, schema: StructType, state
     """Partials written so far (none yet gives an empty table), or those of batches up to ``upto``.
 
     With ``state_dir``, the newest snapshot replaces the batches it folded in,
-    so a reader touches one snapshot plus the batches written since.
+    so a reader lists and opens one snapshot plus the batches written since.
     """
     snapshot = latest_snapshot(spark, state_dir) if state_dir else None
     frames = []
     if snapshot is not None:
         frames.append(spark.read.schema(schema).parquet(f"{state_dir}/snapshots/upto={snapshot}"))
-    if path_exists(spark, parts_dir):
+    first, last = -1 if snapshot is None else snapshot, float("inf") if upto is None else upto
+    newer = [f"{parts_dir}/batch={n}" for n in child_values(spark, parts_dir, "batch") if first < int(n) <= last]
+    if newer:
         with_batch = StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
-        batches = spark.read.schema(with_batch).parquet(parts_dir)
-        if snapshot is not None:
-            batches = batches.where(F.col("batch") > F.lit(snapshot))
-        if upto is not None:
-            batches = batches.where(F.col("batch") <= F.lit(upto))
-        frames.append(batches.drop("batch"))
+        frames.append(spark.read.schema(with_batch).option("basePath", parts_dir).parquet(*newer).drop("batch"))
     if not frames:
         return spark.createDataFrame([], schema)
     out = frames[0]
@@ -174,10 +168,7 @@ def compact(
         return upto
     merged = read_partials(spark, parts_dir, schema, state_dir, upto).groupBy(*keys).agg(*merge)
     merged = merged.select(*[f.name for f in schema.fields])
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{state_dir}/snapshots/upto={upto}")
+    write_table(merged, f"{state_dir}/snapshots/upto={upto}", partition_by=partition_by)
     return upto
 
 
