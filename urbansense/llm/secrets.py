@@ -53,6 +53,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _overlapped(spans: list[tuple[int, int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the ranges from ``starts`` to ``ends`` overlap any of the sorted ``spans``."""
+    reach = np.maximum.accumulate([end for _, _, end in spans]) if spans else []
+    before = np.searchsorted([start for start, _, _ in spans], ends)
+    return np.append(reach, 0)[before - 1] > starts
+
+
 class Candidates:
     """Words of some texts that could hold a credential, with their features."""
 
@@ -111,8 +118,8 @@ class Candidates:
         """Tags by the patterns: words that a found span overlaps."""
         secret = np.zeros(len(self.start), bool)
         for row in np.unique(self.text):
-            for start, _, end in pattern_spans(texts[row]):
-                secret |= (self.text == row) & (self.start < end) & (self.end > start)
+            own = slice(*np.searchsorted(self.text, [row, row + 1]))
+            secret[own] = _overlapped(pattern_spans(texts[row]), self.start[own], self.end[own])
         follows = np.append(False, secret)[:-1] & ~self.run
         return np.where(secret, np.where(follows, INSIDE, BEGIN), OUTSIDE)
 
@@ -203,9 +210,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_tags(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", texts: int = TRAINING_TEXTS) -> TagField:
-    """A field learned from about ``texts`` texts, chosen by the hash of their ids."""
+    """A field learned from about ``texts`` texts, chosen by the hash of id and text."""
     share = min(1.0, texts / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 20)) < share * (1 << 20)).select(F.col(text_column).alias("text"))
+    chosen = F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 20)) < share * (1 << 20)
+    sample = docs.where(chosen).select(F.col(text_column).alias("text"))
     rows = sample.mapInArrow(_examples, "features binary, run binary, tags binary").collect()
     features, run, tags = (np.frombuffer(b"".join(row[k] for row in rows), np.uint8).astype(np.int64) for k in range(3))
     return TagField().fit(features.reshape(-1, len(FEATURE_VALUES)), run.astype(bool), tags)
@@ -217,14 +225,14 @@ def found_spans(column: pa.Array, field: TagField) -> list[list[tuple[int, int,
     found = [pattern_spans(text or "") for text in column.to_pylist()]
     tags = field.decode(words.features, words.run)
     heads = np.flatnonzero(tags == BEGIN)
-    for head in heads:
-        tail = head
-        while tail + 1 < len(tags) and tags[tail + 1] == INSIDE and not words.run[tail + 1]:
-            tail += 1
-        start, end, spans = int(words.start[head]), int(words.end[tail]), found[words.text[head]]
-        if not any(a < end and b > start for a, _, b in spans):
-            spans.append((start, 3, end))
-    return [sorted(spans) for spans in found]
+    stops = np.flatnonzero(np.append((tags != INSIDE) | words.run, True))
+    tails = stops[np.searchsorted(stops, heads, "right")] - 1
+    rows, starts, ends = words.text[heads], words.start[heads], words.end[tails]
+    for row in np.unique(rows):
+        own = slice(*np.searchsorted(rows, [row, row + 1]))
+        free = ~_overlapped(found[row], starts[own], ends[own])
+        found[row] = sorted(found[row] + [(a, 3, b) for a, b in zip(starts[own][free].tolist(), ends[own][free].tolist(), strict=True)])
+    return found
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
