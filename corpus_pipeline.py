@@ -41,7 +41,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that sources have their weights; a document that is taken twice is in two rows."""
     copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     taken = docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-    return taken.select("d.*", F.explode(F.sequence(F.lit(1).cast("long"), "c.copies")).alias("_copy")).select(*docs.columns)
+    repeated = taken.select(F.struct("d.*").alias("document"), F.explode(F.sequence(F.lit(1).cast("long"), "c.copies")))
+    return repeated.select("document.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
