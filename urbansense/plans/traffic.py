@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbansense.operators import coverage
 from urbansense.operators import traffic as T
 from urbansense.operators.compare import BASE_YEAR, LATER_YEAR, year_over_year
 from urbansense.operators.changepoint import STUDY_MONTHS, change_confidence
@@ -212,3 +213,18 @@ def score_with_effective_limits(spark: SparkSession, folder: str) -> DataFrame:
     """
     limited = T.attach_effective_limits(T.interval_totals(counts_table(spark, folder)), limits_table(spark, folder))
     return T.monthly_score(T.daily_score(T.intersection_day_score(limited)))
+
+
+def detector_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of whole days in which a detector delivered nothing."""
+    return coverage.detector_outages(counts_table(spark, folder), read_source(spark, folder, "detectors"))
+
+
+def through_volume_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's through traffic the Traffic Score uses, and which rule drops the rest."""
+    return coverage.through_volume_accounting(counts_table(spark, folder), limits_table(spark, folder))
+
+
+def peak_hour_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Busiest hour of each detector and its share of traffic, in 2019 and in 2020."""
+    return coverage.peak_hours(compared_years(spark, folder), BASE_YEAR, LATER_YEAR)
