@@ -35,6 +35,27 @@ def test_every_repeated_byte_goes_and_no_other(spark, monkeypatch, block):
     assert {(r.doc_id, r.n_bytes, sum(x.end - x.start for x in r.removed), len(r.removed), bytes(r.kept)) for r in found} == brute_force(rows, 40)
 
 
+def test_groups_over_many_blocks_settle_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK", 2)
+    rng = random.Random(8)
+    write = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    common, texts = write(40), []
+    for _ in range(20):
+        # Three texts share more than the others do, so blocks can hold two of them and one.
+        beside = write(15)
+        texts += [write(50) + common + beside + write(50) for _ in range(3)]
+    rows = list(enumerate(texts))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Every block comes in a batch of its own.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        found = remove_repeated_passages(frame, length=40).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {(r.doc_id, r.n_bytes, sum(x.end - x.start for x in r.removed), len(r.removed), bytes(r.kept)) for r in found} == brute_force(rows, 40)
+
+
 def test_missing_ids_and_empty_tables(spark):
     passage = "0123456789" * 5 + "end"
     frame = spark.createDataFrame([(None, passage, "a"), (4, "x" + passage, "b"), (5, passage, "c")], "doc_id long, text string, place string")

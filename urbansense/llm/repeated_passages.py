@@ -118,8 +118,11 @@ def tied(groups: np.ndarray, parts: np.ndarray) -> np.ndarray:
     return alive
 
 
+_RUNS = ["anchor", "around", "start", "end", "open"]
+
+
 def _ordered(length: int, digit: int):
-    """Of each surrounding, where repeated passages start; in a spread group also hashes of those not found in this block."""
+    """Of each surrounding, where repeated passages start; in a spread group also hashes for the other blocks: of those not found here, and once of those found."""
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +148,16 @@ def _ordered(length: int, digit: int):
                     repeated[tied(mixed(group[owner] + (before[owner] - start).astype(np.uint64)), parts)] = True
                     unsettled = spread[owner] & ~repeated
                     whole = np.zeros(len(owner), np.int64)
-                    whole[unsettled] = tuple_hash(parts[:, unsettled]).view(np.int64)
+                    whole[spread[owner]] = tuple_hash(parts[:, spread[owner]]).view(np.int64)
+                    known = np.flatnonzero(spread[owner] & repeated)
+                    if len(known):
+                        names = mixed(mixed(group[owner[known]] + (before[owner[known]] - start[known]).astype(np.uint64)) + whole[known].view(np.uint64))
+                        known = known[np.unique(names, return_index=True)[1]]
+                        begin = (start - before[owner])[known]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(group[owner[known]].view(np.int64)), pa.nulls(len(known), pa.int64()), pa.array(begin), pa.array(begin + length), pa.array(whole[known])], _RUNS
+                        )
+                    whole[repeated] = 0
                     kept = np.flatnonzero(repeated | unsettled)
                     if len(kept):
                         owner, start, whole = owner[kept], (start - before[owner])[kept], whole[kept]
@@ -153,7 +165,7 @@ def _ordered(length: int, digit: int):
                         ends = np.append(runs[1:], len(kept)) - 1
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(group[owner[runs]].view(np.int64)), around.take(pa.array(owner[runs])), pa.array(start[runs]), pa.array(start[ends] + length), pa.array(whole[runs])],
-                            ["anchor", "around", "start", "end", "open"],
+                            _RUNS,
                         )
 
     return ordered
@@ -205,10 +217,10 @@ def repeated_spans(docs: DataFrame, id_column: str, text_column: str, length: in
         .agg(F.collect_list(F.struct("around", "before", "bytes")).alias("members"))
     )
     runs = saved(grouped.select("anchor", "members", "blocks").mapInArrow(_ordered(length, digit), "anchor long, around long, start long, end long, open long"))
-    # Blocks of one large group settle what is left among themselves.
+    # Blocks of one large group settle what is left among themselves; rows without surrounding stand for what a block has found.
     open_runs = runs.where("open <> 0")
     across = open_runs.groupBy("anchor", "start", "open").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    settled = open_runs.join(across, ["anchor", "start", "open"]).select("anchor", "around", "start", "end")
+    settled = open_runs.where("around is not null").join(across, ["anchor", "start", "open"]).select("anchor", "around", "start", "end")
     found = runs.where("open = 0").select("anchor", "around", "start", "end").unionByName(settled).unionByName(equal)
 
     spans = places.join(found, ["anchor", "around"]).select(
