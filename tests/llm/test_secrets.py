@@ -3,9 +3,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from urbansense.llm import secrets
-from urbansense.llm.secrets import FEATURE_VALUES, TagField, find_secrets, mask_secrets, pattern_spans
+from urbansense.llm.secrets import FEATURE_VALUES, TagField, find_secrets, found_spans, mask_secrets, pattern_spans
 
 # All credentials here are made up for the tests.
 KEY = "AKIA" + "Q7" * 8
@@ -45,6 +46,17 @@ def test_decoding_and_marginals_match_all_tag_sequences():
     assert np.allclose(chance, expected) and np.allclose(pairs, expected_pairs)
 
 
+def test_words_beside_a_pattern_stay_in_a_tagged_run():
+    class Joined(TagField):
+        def decode(self, features, run):
+            return np.where(run, secrets.BEGIN, secrets.INSIDE)
+
+    other = "wQ4r/T5y+U6i"
+    text = f"é {other} {KEY} {other} {other}"
+    (found,) = found_spans(pa.array([text]), Joined())
+    assert [(secrets.KINDS[kind], text[a:b]) for a, kind, b in found] == [("tagged", other), ("access", KEY), ("tagged", f"{other} {other}")]
+
+
 def test_the_field_adds_secrets_and_masks_them(spark):
     rng = random.Random(3)
     code = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))

@@ -220,18 +220,20 @@ def learn_tags(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
 
 def found_spans(column: pa.Array, field: TagField) -> list[list[tuple[int, int, int]]]:
-    """Start, number of the kind and end of all secrets of each text; tagged ones only where no pattern found any."""
+    """Start, number of the kind and end of all secrets of each text; tagged ones are of words that no pattern's span overlaps."""
     words = Candidates(column)
     found = [pattern_spans(text or "") for text in column.to_pylist()]
     tags = field.decode(words.features, words.run)
-    heads = np.flatnonzero(tags == BEGIN)
-    stops = np.flatnonzero(np.append((tags != INSIDE) | words.run, True))
-    tails = stops[np.searchsorted(stops, heads, "right")] - 1
-    rows, starts, ends = words.text[heads], words.start[heads], words.end[tails]
-    for row in np.unique(rows):
-        own = slice(*np.searchsorted(rows, [row, row + 1]))
-        free = ~_overlapped(found[row], starts[own], ends[own])
-        found[row] = sorted(found[row] + [(a, 3, b) for a, b in zip(starts[own][free].tolist(), ends[own][free].tolist(), strict=True)])
+    free = tags != OUTSIDE
+    for row in np.unique(words.text[free]):
+        own = slice(*np.searchsorted(words.text, [row, row + 1]))
+        free[own] &= ~_overlapped(found[row], words.start[own], words.end[own])
+    # A pattern's words cut a tagged run; what is left on either side is a span of its own.
+    heads = free & ((tags == BEGIN) | words.run | ~np.append(False, free)[:-1])
+    tails = free & np.append(heads | ~free, True)[1:]
+    for row, start, end in zip(words.text[heads].tolist(), words.start[heads].tolist(), words.end[tails].tolist(), strict=True):
+        found[row].append((start, 3, end))
+    found = [sorted(spans) for spans in found]
     return found
 
 
