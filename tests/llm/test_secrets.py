@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from urbansense.llm import secrets
-from urbansense.llm.secrets import FEATURE_VALUES, TagField, find_secrets, found_spans, mask_secrets, pattern_spans
+from urbansense.llm.secrets import FEATURE_VALUES, Candidates, TagField, find_secrets, found_spans, mask_secrets, pattern_spans
 
 # All credentials here are made up for the tests.
 KEY = "AKIA" + "Q7" * 8
@@ -57,6 +57,19 @@ def test_words_beside_a_pattern_stay_in_a_tagged_run():
     assert [(secrets.KINDS[kind], text[a:b]) for a, kind, b in found] == [("tagged", other), ("access", KEY), ("tagged", f"{other} {other}")]
 
 
+def test_words_after_a_cue_can_be_secrets_whatever_their_shape():
+    secret = ["password=swordfish", "qwertyuiopas", "correct horse battery staple"]
+    texts = pa.array([f"use {secret[0]} now", f"send bearer {secret[1]}", f"passphrase: {secret[2]}", "plain words only"])
+    words = Candidates(texts)
+    tags = np.full(len(words.start), secrets.OUTSIDE)
+    for k, (row, start, end) in enumerate(zip(words.text, words.start, words.end, strict=True)):
+        word = texts[int(row)].as_py()[start:end]
+        if word in secret[row].split():
+            tags[k] = secrets.INSIDE if word in ("horse", "battery", "staple") else secrets.BEGIN
+    found = found_spans(texts, TagField().fit(words.features.astype(np.int64), words.run, tags))
+    assert [[text.as_py()[a:b] for a, _, b in spans] for text, spans in zip(texts, found, strict=True)] == [*([x] for x in secret), []]
+
+
 def test_the_field_adds_secrets_and_masks_them(spark):
     rng = random.Random(3)
     code = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))

@@ -1,6 +1,7 @@
 """Find credentials in texts by patterns and a linear-chain conditional random field.
 
-Words that could hold a credential have eight bytes or more and a digit. The
+Words that could hold a credential have eight bytes or more and a digit, or
+stand at or shortly after a cue such as "password", whatever their shape. The
 field tags runs of such words as begin, inside or outside from their shape, the
 words before them and the text around them; Viterbi decoding picks the best
 tags. All other words are outside. The field learns from a sample of texts, in
@@ -25,8 +26,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # One of these is in every text that the first pattern matches.
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-CUES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key", b"bearer", b"credential", b"private", b"auth")
+CUES = (b"password", b"passwd", b"passphrase", b"secret", b"token", b"apikey", b"api_key", b"bearer", b"credential", b"private", b"auth")
 LEAST_BYTES = 8
+# Words after a cue that could hold a credential without looking like one.
+CUE_REACH = 8
 # Texts to learn from, about; with fewer, all.
 TRAINING_TEXTS = 4000
 TRAINING_ROUNDS = 150
@@ -38,7 +41,7 @@ _BYTES = np.arange(256)
 _DIGIT, _UPPER, _SMALL = ((_BYTES >= a) & (_BYTES <= b) for a, b in ((48, 57), (65, 90), (97, 122)))
 _HEX = _DIGIT | ((_BYTES >= 97) & (_BYTES <= 102))
 _CHARACTER = _BYTES & 0xC0 != 0x80
-FEATURE_VALUES = (8, 5, 5, 5, 6, 4, 4, 4, 2, 2, 4)
+FEATURE_VALUES = (10, 5, 5, 5, 6, 4, 4, 5, 2, 2, 4)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -53,6 +56,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _values(text: str) -> list[tuple[int, int, int]]:
+    """What the patterns find, without names before the values."""
+    return sorted((ASSIGN.match(text, start).start(2) if kind == 0 else start, kind, end) for start, kind, end in pattern_spans(text))
+
+
 def _overlapped(spans: list[tuple[int, int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of the ranges from ``starts`` to ``ends`` overlap any of the sorted ``spans``."""
     reach = np.maximum.accumulate([end for _, _, end in spans]) if spans else []
@@ -68,7 +76,18 @@ class Candidates:
         starts, ends, first = word_bounds(data, offsets)
         sums = lambda kind: np.append(0, np.cumsum(kind[data]))
         digits = sums(_DIGIT)
-        word = np.flatnonzero((ends - starts >= LEAST_BYTES) & (digits[ends] > digits[starts]))
+        cue = np.zeros(len(starts), bool)
+        lower = LOWER[data].tobytes()
+        for name in CUES:
+            at = lower.find(name)
+            while at >= 0:
+                cue[np.searchsorted(starts, at, "right") - 1] = True
+                at = lower.find(name, at + 1)
+        place = np.arange(len(starts))
+        latest = np.maximum.accumulate(np.where(cue, place, -1))
+        after = np.where(latest >= np.repeat(first[:-1], np.diff(first)), place - latest, CUE_REACH + 1)
+        shaped = (ends - starts >= LEAST_BYTES) & (digits[ends] > digits[starts])
+        word = np.flatnonzero(shaped | (after <= CUE_REACH))
         a, b = starts[word], ends[word]
         self.text = np.searchsorted(first, word, "right") - 1
         characters = sums(_CHARACTER)
@@ -85,21 +104,14 @@ class Candidates:
         inside = lambda characters: sums(np.isin(_BYTES, list(characters)))
         has = lambda totals: totals[b] > totals[a]
         dots = inside(b".@/")
-        cue = np.zeros(len(starts) + 3, bool)
-        lower = LOWER[data].tobytes()
-        for name in CUES:
-            at = lower.find(name)
-            while at >= 0:
-                cue[np.searchsorted(starts, at, "right") - 1] = True
-                at = lower.find(name, at + 1)
         same_text = lambda back: word - back >= first[self.text]
-        near = np.where(cue[word], 1, np.where(cue[word - 1] & same_text(1), 2, np.where(cue[word - 2] & same_text(2), 3, 0)))
+        near = np.where(after[word] <= CUE_REACH, np.minimum(after[word], 3) + 1, 0)
         before = ends[np.maximum(word - 1, 0)] - 1
-        crowd = np.bincount(self.text, minlength=len(column)) / np.maximum(np.diff(first), 1)
+        crowd = np.bincount(self.text[shaped[word]], minlength=len(column)) / np.maximum(np.diff(first), 1)
         hexes = sums(_HEX)
         self.features = np.stack(
             [
-                np.digitize(size, [12, 16, 20, 24, 32, 48, 64]),
+                np.digitize(size, [4, 8, 12, 16, 20, 24, 32, 48, 64]),
                 share(digits),
                 share(sums(_UPPER)),
                 share(sums(_SMALL)),
@@ -115,11 +127,11 @@ class Candidates:
         ).astype(np.uint8)
 
     def marked(self, texts: list[str]) -> np.ndarray:
-        """Tags by the patterns: words that a found span overlaps."""
+        """Tags by the patterns: words that a found span overlaps, without the name that a value is given to."""
         secret = np.zeros(len(self.start), bool)
         for row in np.unique(self.text):
             own = slice(*np.searchsorted(self.text, [row, row + 1]))
-            secret[own] = _overlapped(pattern_spans(texts[row]), self.start[own], self.end[own])
+            secret[own] = _overlapped(_values(texts[row]), self.start[own], self.end[own])
         follows = np.append(False, secret)[:-1] & ~self.run
         return np.where(secret, np.where(follows, INSIDE, BEGIN), OUTSIDE)
 
