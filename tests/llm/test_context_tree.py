@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 
-from urbansense.llm.context_tree import DEPTH, language_model_scores
+from urbansense.llm.context_tree import language_model_scores
 
+# Bytes before a byte that its probability depends on.
+DEPTH = 6
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {code: code + 32 for code in range(65, 91)}
 

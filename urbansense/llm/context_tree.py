@@ -1,7 +1,7 @@
 """Language-model scores of texts by context-tree weighting.
 
 Every byte is coded as eight binary choices. For each choice the tree counts
-how training texts went on after the last 0, 1, 2 and 3 bytes, each node
+how training texts went on after the last 0 to 6 bytes, each node
 estimates by Krichevsky and Trofimov, and all depths are mixed by how well they
 coded the training texts. A word-frequency score stands beside it.
 
@@ -11,6 +11,8 @@ words and byte groups once, and gets their counts and probabilities back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,25 +23,29 @@ from urbansense.llm.arrays import LOWER, SLAB_BYTES, RangeHashes, slabs, text_by
 from urbansense.llm.storage import saved
 
 BLOCK_BYTES = 1 << 24
-DEPTH = 3
+DEPTH = 6
 # Ends a text; no UTF-8 text holds this byte.
 END = 0xFF
 # Keeps hashes of words apart from the numbers that stand for byte groups.
-_WORD = np.uint64(1 << 40)
-_END_WORD = np.uint64(1 << 40 | END)
+_WORD = np.uint64(1 << 63)
+_END_WORD = np.uint64(1 << 63 | END)
+# Items that a block gathers before it adds up equal ones, and those in a packed row.
+_GATHERED = 1 << 21
+_PACKED = 1 << 16
+_CODEC = pa.Codec("zstd")
 
 
 def byte_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each text, its end included, joined with the bytes before it; and where each text's groups begin."""
     count = len(offsets) - 1
     longer = offsets + (DEPTH + 1) * np.arange(count + 1)
-    padded = np.zeros(longer[-1], np.uint32)
+    padded = np.zeros(longer[-1], np.uint8)
     sizes = np.diff(offsets)
     padded[np.arange(len(data)) + np.repeat((DEPTH + 1) * np.arange(count) + DEPTH, sizes)] = data
     padded[longer[1:] - 1] = END
-    groups = np.zeros(longer[-1] - DEPTH, np.uint32)
+    groups = np.zeros(longer[-1] - DEPTH, np.uint64)
     for k in range(DEPTH + 1):
-        groups = groups << np.uint32(8) | padded[k : k + len(groups)]
+        groups = groups << np.uint64(8) | padded[k : k + len(groups)]
     # A group stands where its first byte is, so many places before its last.
     real = np.ones(len(padded), bool)
     for k in range(DEPTH):
@@ -58,8 +64,8 @@ def _summed(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _block_items(table: pa.Table) -> pa.Table:
-    """Distinct words and byte groups of a block, with how often its training texts hold them."""
-    found = []
+    """Distinct words and byte groups of a block, with how often its training texts hold them, packed."""
+    found, gathered = [], 0
     for batch in slabs(table.select(["text", "learned"]).to_batches(), 0, SLAB_BYTES):
         for learned in (True, False):
             part = batch.filter(batch.column(1) if learned else pa.compute.invert(batch.column(1)))
@@ -68,16 +74,30 @@ def _block_items(table: pa.Table) -> pa.Table:
                 data = LOWER[data]
                 for items in (_words(data, offsets)[0], np.full(part.num_rows, _END_WORD), byte_groups(data, offsets)[0]):
                     items, counts = np.unique(items, return_counts=True)
-                    found.append((items.astype(np.uint64), counts * learned))
+                    found.append((items, counts * learned))
+                    gathered += len(items)
+        if gathered > _GATHERED:
+            found, gathered = [_summed(*(np.concatenate(x) for x in zip(*found, strict=True)))], 0
     items, counts = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
-    return pa.table({"block": pa.repeat(table["block"][0], len(items)), "item": items.view(np.int64), "n": counts})
+    # Sorted items are close to each other, so their differences take little room.
+    parts = [slice(k, k + _PACKED) for k in range(0, len(items), _PACKED)]
+    packed = [[_CODEC.compress(x.tobytes(), asbytes=True) for x in (np.diff(items[part], prepend=np.uint64(0)), counts[part])] for part in parts]
+    sizes = [len(items[part]) for part in parts]
+    return pa.table({"block": pa.repeat(table["block"][0], len(parts)), "size": sizes, "items": [x for x, _ in packed], "counts": [x for _, x in packed]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, size, *packed in zip(*batch.columns, strict=True):
+            items, counts = (np.frombuffer(_CODEC.decompress(x.as_buffer(), 8 * size.as_py()), np.int64) for x in packed)
+            yield pa.RecordBatch.from_arrays([pa.repeat(block, len(items)), pa.array(np.cumsum(items)), pa.array(counts)], ["block", "item", "n"])
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for positive values, by Stirling's series."""
     small = np.where(x < 8, np.log(np.multiply.reduce([np.minimum(x, 8) + k for k in range(8)])), 0)
     x = np.where(x < 8, x + 8, x)
-    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - small
+    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7) - small
 
 
 def block_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -121,32 +141,44 @@ def weighted_choices(groups: np.ndarray, counts: np.ndarray, top: int = 1) -> tu
 
 
 def _branch(table: pd.DataFrame) -> pd.DataFrame:
-    """All contexts that end with one byte; the first row also holds what the root needs of them."""
+    """What the nodes above need of all contexts that end with the same two bytes: a row for each choice after them."""
     groups, counts = table["item"].to_numpy(), table["n"].to_numpy().astype(float)
-    probability, nodes, weighted = weighted_choices(groups, counts)
+    _, nodes, weighted = weighted_choices(groups, counts, 2)
+    # Nodes are in the order of their choices here too.
     _, _, zeros, ones, _ = _choices(np.zeros_like(groups), groups & 0xFF, counts)
-    root = np.zeros((3, 256))
-    root[:, np.sort(nodes)] = np.stack([zeros, ones, weighted[np.argsort(nodes)]])
-    return pd.DataFrame({"item": groups, "choices": list(probability), "root": [root.ravel(), *[None] * (len(groups) - 1)]})
+    return pd.DataFrame({"node": (groups[0] >> 8 & 0xFF) << 8 | nodes, "zeros": zeros, "ones": ones, "below": weighted})
 
 
-def _with_root(root: np.ndarray):
-    zeros, ones, children = root
-    own = block_estimate(zeros, ones)
-    share = np.exp(own - np.logaddexp(own, children))
-
-    def finished(batches):
-        for batch in batches:
-            if batch.num_rows:
-                symbols = (batch.column(0).to_numpy() & 0xFF)[:, None]
-                prefix = (1 << np.arange(8)) | (symbols >> (8 - np.arange(8)))
-                bits = symbols >> (7 - np.arange(8)) & 1
-                here = (np.where(bits == 1, ones[prefix], zeros[prefix]) + 0.5) / (zeros + ones + 1)[prefix]
-                below = batch.column(1).flatten().to_numpy().reshape(-1, 8)
-                mixed = share[prefix] * here + (1 - share[prefix]) * below
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.log10(mixed).sum(axis=1))], ["item", "value"])
+def _top(nodes: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Share and counts of all nodes after one byte, and after none, by that byte and the choice."""
+    zeros, ones, below = np.zeros((3, 256, 256))
+    for table, name in ((zeros, "zeros"), (ones, "ones"), (below, "below")):
+        table.ravel()[nodes["node"].to_numpy(np.int64)] = nodes[name]
+    levels = []
+    for _ in range(2):
+        own = block_estimate(zeros, ones)
+        either = np.logaddexp(own, below)
+        levels.append((np.exp(own - either), zeros, ones))
+        zeros, ones, below = (x.sum(axis=0, keepdims=True) for x in (zeros, ones, either - np.log(2)))
+    return levels
+
+
+def _valued(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+    def valued(table: pd.DataFrame) -> pd.DataFrame:
+        """Logarithm of the probability of each byte after its context, all depths mixed."""
+        groups, counts = table["item"].to_numpy(), table["n"].to_numpy().astype(float)
+        probability, _, _ = weighted_choices(groups, counts, 2)
+        symbols = (groups & 0xFF)[:, None]
+        prefix = (1 << np.arange(8)) | (symbols >> (8 - np.arange(8)))
+        bits = symbols >> (7 - np.arange(8)) & 1
+        for share, zeros, ones in levels:
+            last = groups[0] >> 8 & 0xFF if len(share) > 1 else 0
+            share, zeros, ones = (x[last][prefix] for x in (share, zeros, ones))
+            here = (np.where(bits == 1, ones, zeros) + 0.5) / (zeros + ones + 1)
+            probability = share * here + (1 - share) * probability
+        return pd.DataFrame({"item": groups, "value": np.log10(probability).sum(axis=1)})
 
-    return finished
+    return valued
 
 
 def _scored(tokens: int, kinds: int):
@@ -168,7 +200,7 @@ def _scored(tokens: int, kinds: int):
             groups, begin = byte_groups(data, offsets)
             totals = [np.diff(np.append(0, np.cumsum(x))[at]) for x, at in ((seen > 0, first), (np.log10(seen + 0.5), first))]
             counts = np.diff(first) + 1
-            model = np.add.reduceat(value[np.searchsorted(items, groups.astype(np.uint64))], begin[:-1])
+            model = np.add.reduceat(value[np.searchsorted(items, groups)], begin[:-1])
             columns.append((counts, totals[0] + (end > 0), totals[1] + np.log10(end + 0.5) - counts * denominator, model, np.diff(offsets) + 1))
         n_tokens, n_known, base, model, size = (np.concatenate(x) for x in zip(*columns, strict=True))
         return pa.table({"id": texts["id"], "learned": texts["learned"], "n_tokens": n_tokens, "n_known": n_known, "base_score": base, "score": model, "bits_per_byte": -model / np.log10(2) / size})
@@ -195,19 +227,17 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
     id_type = source.schema["id"].dataType.simpleString()
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocked = source.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)))
-    items = saved(blocked.groupBy("block").applyInArrow(_block_items, "block long, item long, n long"))
+    packed = saved(blocked.groupBy("block").applyInArrow(_block_items, "block long, size long, items binary, counts binary"))
+    items = packed.mapInArrow(_unpacked, "block long, item long, n long")
     counts = saved(items.groupBy("item").agg(F.sum("n").alias("n")))
 
-    words = counts.where(~F.col("item").between(0, 2**32 - 1))
+    words = counts.where("item < 0")
     tokens, kinds = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    groups = counts.where(F.col("item").between(0, 2**32 - 1))
-    last = F.shiftright("item", 8).bitwiseAND(255).alias("last")
-    branches = saved(groups.groupBy(last).applyInPandas(_branch, "item long, choices array<double>, root array<double>"))
-    # One row for each possible last byte of a context.
-    roots = branches.where("root is not null").select("root").collect()
-    root = np.sum([np.reshape(row.root, (3, 256)) for row in roots], axis=0) if roots else np.zeros((3, 256))
-
-    known = branches.select("item", "choices").mapInArrow(_with_root(root), "item long, value double")
+    branches = counts.where("item >= 0").groupBy(F.shiftright("item", 8).bitwiseAND(0xFFFF).alias("last"))
+    nodes = branches.applyInPandas(_branch, "node long, zeros double, ones double, below double")
+    # One row for each possible last byte of a context and choice after it, 65,280 at most.
+    top = _top(nodes.groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "below"))).toPandas())
+    known = branches.applyInPandas(_valued(top), "item long, value double")
     values = items.select("block", "item").join(words.select("item", F.col("n").cast("double").alias("value")).unionByName(known), "item")
     columns = f"id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     scores = blocked.groupBy("block").cogroup(values.select("block", "item", "value").groupBy("block")).applyInArrow(_scored(tokens or 0, kinds or 0), columns)
