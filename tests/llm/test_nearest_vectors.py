@@ -39,3 +39,8 @@ def test_few_and_no_vectors(spark):
     found = [tuple(row) for row in nearest_vectors(frame, "vec_id = 0").collect()]
     assert found == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
     assert nearest_vectors(frame.limit(0), "vec_id = 0").count() == 0
+
+
+def test_one_longer_vector_leaves_the_others_in(spark):
+    frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, 7.0]), (3, [9.0, 9.0, 9.0])], "vec_id long, embedding array<double>")
+    assert [tuple(row) for row in nearest_vectors(frame, "vec_id = 0").orderBy("rank").collect()] == [(0, 1, 2, 3.0), (0, 2, 1, 2.0)]

@@ -91,8 +91,8 @@ def nearest_vectors(vectors: DataFrame, queries: str, id_column: str = "vec_id",
     product of the given vectors in double precision. Ties go to the smaller id.
     A query's own id is no candidate; with fewer others, all are returned.
 
-    Rows without id, and vectors that are null, zero, of another length than the
-    longest, or with null or non-finite components, take no part. An empty table
+    Rows without id, and vectors that are null, zero, of another length than
+    most (of equally frequent lengths the largest counts), or with null or non-finite components, take no part. An empty table
     gives no rows.
     """
     usable = vectors.where(F.expr(queries) | F.lit(True)).select(
@@ -100,8 +100,9 @@ def nearest_vectors(vectors: DataFrame, queries: str, id_column: str = "vec_id",
     )
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = saved(usable.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0)))
-    size, rows, asked = usable.agg(F.max(F.size("vector")), F.count("*"), F.count_if("asks")).first()
-    usable = usable.where(F.size("vector") == (size or 0))
+    lengths = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"), F.count_if("asks").alias("asked"))
+    size, rows, asked = lengths.orderBy(F.desc("rows"), F.desc("size")).first() or (0, 0, 0)
+    usable = usable.where(F.size("vector") == size)
     blocks, query_blocks = rows // VECTORS_PER_BLOCK + 1, asked // QUERIES_PER_BLOCK + 1
 
     def spread(rows: DataFrame, own: int, others: int, names: tuple[str, str]) -> DataFrame:
