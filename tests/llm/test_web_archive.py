@@ -11,9 +11,12 @@ from urbansense.llm.web_archive import chunked, parse, read_archives, unchunked,
 def test_pages_come_back(spark, tmp_path, least):
     pages = [(5, "http://a/ b\r\nx: y", "WARC/1.0\r\n\r\n" * 40), (3, None, None), (9, "u", ""), (4, "u", "é" * 50_000), (2, "u", "é" * 50_000), (7, "u", "\r\n"), (8, "u", "\r\n")]
     pages += [(k, "u", f"<p>{k}</p>" * k * 30) for k in range(100, 130)] + [(120, "u", "<p>120</p>" * 3600)]
-    frame = spark.createDataFrame([*pages, (None, "u", "lost")], "page_id long, url string, html string").repartition(3)
+    nameless = ["no id", "no id", "long " * 400]
+    frame = spark.createDataFrame([*pages, *((None, "u", html) for html in nameless)], "page_id long, url string, html string").repartition(3)
     write_archives(frame, folder := str(tmp_path / "archives"), least_revisit=least, segment_bytes=700)
     found = read_archives(spark, folder).collect()
+    assert sorted(bytes(row.payload).decode() for row in found if row.id is None) == sorted(nameless)
+    found = [row for row in found if row.id is not None]
     assert len(found) == len(pages)
     texts = {page: (html or "").encode() for page, _, html in pages}
     for row in found:

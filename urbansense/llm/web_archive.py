@@ -62,8 +62,9 @@ def _records(segment_bytes: int, date: str):
             for page, url, payload, digest, first in zip(*batch.columns, strict=True):
                 page, payload, first = page.as_py(), payload.as_py(), first.as_py()
                 url = url.as_py() and re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url.as_py())
+                own = f"urn:page:{page}" if page is not None else f"urn:uuid:{uuid.uuid4()}"
                 http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-                fields = {"WARC-Type": "response", "WARC-Date": date, "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Target-URI": url}
+                fields = {"WARC-Type": "response", "WARC-Date": date, "WARC-Record-ID": f"<{own}>", "WARC-Target-URI": url}
                 fields["WARC-Payload-Digest"] = "sha1:" + base64.b32encode(bytes.fromhex(digest.as_py())).decode()
                 fields["Content-Type"] = "application/http; msgtype=response"
                 if first is not None and first != page:
@@ -75,7 +76,7 @@ def _records(segment_bytes: int, date: str):
                     rows.append(_record(fields, block))
                     continue
                 # Rows that repeat a page each have segments of their own.
-                origin = f"<urn:page:{page}/{uuid.uuid4().hex}>"
+                origin = f"<{own}/{uuid.uuid4().hex}>" if page is not None else f"<{own}>"
                 fields |= {"WARC-Record-ID": origin, "WARC-Segment-Number": 1}
                 for number, at in enumerate(range(0, len(block), segment_bytes), 1):
                     if number > 1:
@@ -90,14 +91,15 @@ def _records(segment_bytes: int, date: str):
 def write_archives(
     pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", *, least_revisit: int = 0, segment_bytes: int = SEGMENT_BYTES
 ) -> None:
-    """Write every page with an id to gzipped WARC files in a new ``folder``.
+    """Write every page to gzipped WARC files in a new ``folder``.
 
     Of pages with equal content of at least ``least_revisit`` bytes, the one with
     the smallest id is a response and the others are revisits of it. A null page
-    is empty. Rows that repeat an id are written each time.
+    is empty. Rows that repeat an id are written each time. A page without id has a
+    generated record id, and no other page is a revisit of it.
     """
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
-    pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"), payload.alias("payload")).where("id is not null").withColumn("digest", F.sha1("payload"))
+    pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     shared = pages.where(F.octet_length("payload") >= least_revisit).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     marked = pages.join(shared.where("copies > 1").select("digest", "first"), "digest", "left").select("id", "url", "payload", "digest", "first")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -123,7 +125,7 @@ def parse(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page(fields: dict[str, str], block: bytes) -> dict:
-    name = lambda field: field and re.fullmatch(r"<urn:page:([^/>]*).*>", field)[1]
+    name = lambda field: (found := re.fullmatch(r"<urn:page:([^/>]*).*>", field or "")) and found[1]
     head, _, body = block.partition(b"\r\n\r\n")
     size = re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)
     payload = unchunked(body) if re.search(rb"(?i)\r\ntransfer-encoding: *chunked", head) else None
@@ -175,7 +177,7 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Pages in the gzipped WARC files of ``folder``.
 
-    Returns ``id`` and ``refers_to`` (the page that a revisit repeats) as text,
+    Returns ``id`` (null for a page without) and ``refers_to`` (the page that a revisit repeats) as text,
     ``record_type``, ``payload_digest`` (base32 SHA-1), ``payload_bytes`` and
     ``payload`` (null for a revisit). A record that is cut short, lacks a segment
     or doesn't match its digest is an error. A folder without pages gives no rows.
