@@ -14,7 +14,7 @@ from urbansense.llm.packing import pack_documents, plan
 def test_sequences_hold_every_id_once(spark, monkeypatch, together):
     monkeypatch.setattr(packing, "RANKED_TOGETHER", together)
     rng = random.Random(8)
-    texts = [None, "", "<|endoftext|> Don't  stop\n\n\t ½ ²³ 日本 é ­", "x" * 3000]
+    texts = [None, "", "<|endoftext|> Don't  stop\n\n\t ½ ²³ 日本 é ­", "x" * 3000, "a" + " " * 1_000_000 + "b"]
     texts += [" ".join(rng.choice(["one", "Zwei ", "três", "7\n"]) for _ in range(int(rng.paretovariate(0.6) * 9) % 4000)) for _ in range(300)]
     rows = [(k, text, 1) for k, text in enumerate(texts)]
     frame = spark.createDataFrame([*rows, (None, "lost", 1), (None, "lost", 1)], "doc_id long, text string, length int")

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbansense.llm.best_fit import pack_whole_documents
 from urbansense.llm.context_tree import language_model_scores
 from urbansense.llm.mixing import mix_sources
 from urbansense.llm.near_duplicates import near_duplicates
 from urbansense.llm.nearest_vectors import nearest_vectors
 from urbansense.llm.packing import pack_documents
+from urbansense.llm.part_codes import encode_parts, fit_codebooks, usable_vectors
+from urbansense.llm.periodic_runs import collapse_periodic_runs
 from urbansense.llm.quality import quality_scores
 from urbansense.llm.repeated_passages import remove_repeated_passages
 from urbansense.llm.repetition import repetition_rules
 from urbansense.llm.secrets import KINDS, find_secrets
-from urbansense.llm.storage import shared_folder
+from urbansense.llm.storage import saved, shared_folder
 from urbansense.llm.web_archive import read_archives, write_archives
 
 
@@ -98,3 +102,38 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 nearest of all vectors for every twentieth id."""
     return nearest_vectors(_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all vectors to 16 one-byte codes, with the error of each and of all vectors with its label."""
+    vectors = usable_vectors(_table(spark, folder, "embeddings"))
+    codebooks = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = saved(encode_parts(vectors.select(F.struct("vec_id", "label").alias("row"), "embedding"), codebooks, "row"))
+    coded = coded.select("row.*", F.lower(F.hex("code")).alias("code"), "error")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Count the back-to-back repeats of each document, describe the longest, and digest all of them and the text without them."""
+    found = collapse_periodic_runs(docs)
+    # The longest run first; of equally long ones the first, then that with the smallest period.
+    longest = F.array_min(F.transform("runs", lambda x: F.struct((-x["length"]).alias("shorter"), x["start"].alias("start"), x["period"].alias("period"))))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest).withColumn("length", -F.col("longest.shorter"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "length",
+        "longest.period",
+        F.expr("1000 * length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def whole_document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into as few sequences of up to 2,048 tokens as best fit gives, uncut where they fit."""
+    return pack_whole_documents(_table(spark, folder, "documents"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -48,15 +48,36 @@ def tokenizer(path: str):
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(path: str) -> Callable[[str], np.ndarray]:
+    """The ids of a text under a vocabulary file, whatever the text holds."""
+    encoding = tokenizer(path)
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The fast splitter gives up on very long white space; the slower library takes any text.
+            return np.array(_patient_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return ids
+
+
+@cache
+def _patient_tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def _pieces(path: str):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(path)
+        ids_of = token_ids(path)
         for batch in slabs(batches, 1):
             rows, last = [], (None, None)
             for row, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
                 if text != last[0]:
-                    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), END_ID).astype("<u4")
+                    ids = np.append(ids_of(text), END_ID).astype("<u4")
                     last = text, [(k, len(part := ids[k : k + WINDOW]), zlib.crc32(part.tobytes()), len(ids)) for k in range(0, len(ids), WINDOW)]
                 rows += [(row, *piece) for piece in last[1]]
             owner, *numbers = (np.array(x) for x in zip(*rows, strict=True))
