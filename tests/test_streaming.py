@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch jobs whatever the batch boundaries, across stops and restarts."""
 
+import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from urbansense.plans import danger, reload, traffic
 from urbansense.plans import climate
 from urbansense.sources.readers import read_source
+from urbansense.sources.schemas import INCIDENT_REPORTS
+from urbansense.streaming import incremental
 from urbansense.streaming import jobs as streaming
 
 from frames import assert_same_rows, spark_rows
@@ -250,8 +254,6 @@ def test_running_day_score_stream_matches_batch(spark, tables_root, tmp_path):
 
 
 def test_compaction_leaves_out_a_batch_that_lands_meanwhile(spark, tmp_path, monkeypatch):
-    from urbansense.streaming import incremental
-
     parts, state = str(tmp_path / "parts"), str(tmp_path / "state")
     for batch in range(3):
         spark.createDataFrame([(1, 10**batch)], "k int, n long").write.parquet(f"{parts}/batch={batch}")
@@ -265,3 +267,45 @@ def test_compaction_leaves_out_a_batch_that_lands_meanwhile(spark, tmp_path, mon
     schema = spark.read.parquet(f"{parts}/batch=0").schema
     assert incremental.compact(spark, parts, state, schema, ["k"], [F.sum("n").alias("n")]) == 1
     assert sum(row.n for row in incremental.read_partials(spark, parts, schema, state).collect()) == 111
+
+
+def test_register_keeps_the_latest_row_in_any_order_of_arrival(spark, tmp_path):
+    """Reports and updates made up for the test."""
+    start = datetime(2020, 3, 1, 17, 32)
+    rng = random.Random(4)
+    rows = []
+    for k in range(60):
+        for update in range(rng.randint(1, 5)):
+            row = (f"R{k % 50}", start, rng.choice([None, "Crash Urgent", "x"]), None, 30.0 + k, None, f"{k} {update}", "ARCHIVED" if update else "ACTIVE", start + timedelta(hours=100 * update + k))
+            rows += [row] * rng.choice([1, 1, 2])
+    latest = {}
+    for row in rows:
+        if row[0] not in latest or row[-1] > latest[row[0]][-1]:
+            latest[row[0]] = row
+    for order in range(2):
+        rng.shuffle(rows)
+        folder, arrived = tmp_path / f"feed{order}", 0
+        for share in (20, 21, len(rows)):
+            frame = spark.createDataFrame(rows[arrived:share], INCIDENT_REPORTS)
+            frame.coalesce(1).write.mode("append").parquet(str(folder / "incident_reports.parquet"))
+            arrived = share
+            register = {r.traffic_report_id: r for r in streaming.streaming_incident_register(spark, str(folder)).collect()}
+            assert register.keys() == {row[0] for row in rows[:share]}
+        assert {(r.traffic_report_id, r.address, r.issue_reported, r.traffic_report_status, r.traffic_report_status_date_time) for r in register.values()} == {
+            (row[0], row[6], row[2], row[7], row[8]) for row in latest.values()
+        }
+
+
+def test_running_stream_folds_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
+    folder = tmp_path / "feed"
+    for k in range(5):
+        frame = spark.createDataFrame([(f"R{j}", datetime(2020, 1, 1), "x", None, None, None, "a", "ACTIVE", datetime(2020, 1, 1, k)) for j in range(k + 1)], INCIDENT_REPORTS)
+        frame.coalesce(1).write.mode("append").parquet(str(folder / "incident_reports.parquet"))
+        query = streaming.start_incident_register(spark, str(folder), "0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    state = streaming._stream_folder(spark, "streaming_incident_register", str(folder), "register")
+    assert incremental.latest_snapshot(spark, state) == 3
+    register = streaming.current_incident_register(spark, state).collect()
+    assert sorted((r.traffic_report_id, r.traffic_report_status_date_time.hour) for r in register) == [(f"R{j}", 4) for j in range(5)]

@@ -47,6 +47,10 @@ def cusum_path(series: DataFrame, keys: Sequence[str], order: str, value: str) -
     ).drop("_mean")
 
 
+def _finite(value: Column) -> Column:
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+
+
 def _series_rows(series: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
     """One row per series: keys, ``m``, ``mean`` and ``_xs``, the values in ``order``.
 
@@ -54,9 +58,8 @@ def _series_rows(series: DataFrame, keys: Sequence[str], order: str, value: str)
     unique within a series.
     """
     v = F.col(value)
-    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     rows = (
-        series.where(finite)
+        series.where(_finite(v))
         .groupBy(*keys)
         .agg(
             F.count(v).alias("m"),
@@ -199,3 +202,45 @@ def permuted_ranges(
         "permutation",
         (scaled / (F.col("_mq") * F.lit(QUANTUM))).alias("S_diff"),
     )
+
+
+# Sums of deviations that differ by less than this share of ``m * max |value|`` count as equal.
+LEVEL_TOLERANCE = 1e-9
+
+
+def shift_dates(series: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Per series: when its level shifted, if at all, and the means before and after.
+
+    The shift lies where the cumulative sum of deviations is farthest from zero,
+    at the earliest such point if several are equally far. ``last_before`` and
+    ``first_after`` are the points on both sides of it, ``mean_before`` and
+    ``mean_after`` the means up to it and after it. All four are NULL for a series
+    that never leaves its mean. Also returns ``m``, the number of points.
+    """
+    v = F.col(value)
+    points = F.sort_array(F.collect_list(F.struct(F.col(order).alias("t"), v.alias("x"))))
+    rows = series.where(_finite(v)).groupBy(*keys).agg(F.count(v).alias("m"), F.avg(v).alias("_mean"), points.alias("_pts"))
+    rows = rows.withColumn("_xs", F.transform("_pts", lambda p: p["x"]))
+    scale = F.array_max(F.transform("_xs", lambda x: F.abs(x)))
+    # Series are short, so each sum starts afresh: a term for each pair of points.
+    far = F.transform(
+        F.sequence(F.lit(1), F.col("m").cast("int")),
+        lambda k: F.abs(F.aggregate(F.slice("_xs", F.lit(1), k), F.lit(0.0), lambda s, x: s + (x - F.col("_mean")))),
+    )
+    rows = rows.withColumn("_far", far).withColumn("_equal", F.col("m") * scale * LEVEL_TOLERANCE)
+    top = F.array_max("_far")
+    at = F.array_position(F.transform("_far", lambda s: s >= top - F.col("_equal")), True).cast("int")
+    rows = rows.withColumn("_at", F.when(top > F.col("_equal"), at))
+
+    def mean(start: Column, length: Column) -> Column:
+        return F.aggregate(F.slice("_xs", start, length), F.lit(0.0), lambda s, x: s + x) / length
+
+    at, m = F.col("_at"), F.col("m").cast("int")
+    return rows.select(
+        *keys,
+        "m",
+        F.get("_pts", at - 1)["t"].alias("last_before"),
+        F.get("_pts", at)["t"].alias("first_after"),
+        F.when(at.isNotNull(), mean(F.lit(1), at)).alias("mean_before"),
+        F.when(at < m, mean(at + 1, m - at)).alias("mean_after"),
+    )

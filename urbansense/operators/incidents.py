@@ -51,6 +51,16 @@ def located_incidents(incidents: DataFrame, excluded: Sequence[str] = EXCLUDED_I
     )
 
 
+def severity_by_place(located: DataFrame) -> DataFrame:
+    """Number and severity of the rows of ``located_incidents`` at each position ``(lat0, lon0)``.
+
+    Busy junctions have many reports at one position, which are then placed on the map once.
+    """
+    return located.groupBy(F.col("latitude").alias("lat0"), F.col("longitude").alias("lon0")).agg(
+        F.count(F.lit(1)).alias("n_incidents"), F.sum("severity_level").cast("bigint").alias("severity_sum")
+    )
+
+
 def severity_level(
     issue: str = "issue_reported",
     level_3: Sequence[str] = SEVERITY_3_ISSUES,

@@ -9,6 +9,8 @@ stays exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +24,18 @@ INTERVAL_KEYS = ("atd_device_id", "read_date", "intersection_name")
 INTERSECTION_DAY_KEYS = ("atd_device_id", "day", "intersection_name")
 
 
-def clean_counts(counts: DataFrame, movement: str = THROUGH_MOVEMENT) -> DataFrame:
+def clean_counts(counts: DataFrame, movement: str = THROUGH_MOVEMENT, by: Sequence[str] = ()) -> DataFrame:
     """Keep one movement and merge vehicle classes per device, bin, name and direction.
 
     ``sum_volume`` sums the volumes; ``sum_speed`` sums ``volume * speed_average``
     over rows where both are known, so a row with a volume but no speed adds to
     the volume only. ``overall_average_speed = sum_speed / sum_volume``. Re-sent
     copies of a record count each time, as delivered. NULL keys form groups of
-    their own.
+    their own. ``by`` names further key columns.
     """
     return (
         counts.where(F.col("movement") == F.lit(movement))
-        .groupBy(*COUNT_KEYS)
+        .groupBy(*by, *COUNT_KEYS)
         .agg(
             F.sum("volume").alias("sum_volume"),
             F.sum(product_if_both("volume", "speed_average")).alias("sum_speed"),
@@ -42,16 +44,17 @@ def clean_counts(counts: DataFrame, movement: str = THROUGH_MOVEMENT) -> DataFra
     )
 
 
-def enrich_with_detectors(clean: DataFrame, detectors: DataFrame) -> DataFrame:
+def enrich_with_detectors(clean: DataFrame, detectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add detector status and position to cleaned count rows (inner join on the device).
 
     Count rows of devices missing from the inventory are dropped; detector ids
-    are unique, so no row is repeated.
+    are unique, so no row is repeated. ``by`` names further columns to keep.
     """
     det = detectors.select(
         F.col("detector_id"), F.col("detector_status"), F.col("latitude"), F.col("longitude")
     )
     return clean.join(det, clean["atd_device_id"] == det["detector_id"], "inner").select(
+        *by,
         *COUNT_KEYS,
         "sum_volume",
         "overall_average_speed",
@@ -111,16 +114,17 @@ def monthly_volume_from_counts(
     )
 
 
-def attach_speed_limits(intervals: DataFrame, limits: DataFrame) -> DataFrame:
+def attach_speed_limits(intervals: DataFrame, limits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``speed_limit`` by device (inner join).
 
     Devices without a limit row disappear; a device listed twice gives two rows
     per bin, and a NULL limit is kept. The limits side is a small dimension that
-    Spark broadcasts when its measured size allows.
+    Spark broadcasts when its measured size allows. ``by`` names further
+    columns to keep.
     """
     lim = limits.select("atd_device_id", "speed_limit")
     return intervals.join(lim, "atd_device_id", "inner").select(
-        *INTERVAL_KEYS, "total_volume", "total_speeds", "weighted_avg_speed", "speed_limit"
+        *by, *INTERVAL_KEYS, "total_volume", "total_speeds", "weighted_avg_speed", "speed_limit"
     )
 
 
@@ -161,24 +165,25 @@ def attach_effective_limits(intervals: DataFrame, limits: DataFrame) -> DataFram
     )
 
 
-def intersection_day_score(limited: DataFrame) -> DataFrame:
+def intersection_day_score(limited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Traffic Score per device, calendar day and intersection.
 
     ``traffic_score = sum(weighted_avg_speed * total_volume) / sum(speed_limit * total_volume)``,
     each sum over rows where both factors are known; not capped at 1.
     ``vol_per_xn_day`` is the day's volume. Rows without an intersection name are
-    dropped.
+    dropped. Here and below, ``by`` names columns whose values are scored apart.
     """
     return (
         limited.where(F.col("intersection_name").isNotNull())
         .withColumn("day", F.to_date("read_date"))
-        .groupBy(*INTERSECTION_DAY_KEYS)
+        .groupBy(*by, *INTERSECTION_DAY_KEYS)
         .agg(
             F.sum(product_if_both("weighted_avg_speed", "total_volume")).alias("_speed_volume"),
             F.sum(product_if_both("speed_limit", "total_volume")).alias("_limit_volume"),
             F.sum("total_volume").alias("vol_per_xn_day"),
         )
         .select(
+            *by,
             *INTERSECTION_DAY_KEYS,
             ratio("_speed_volume", "_limit_volume").alias("traffic_score"),
             "vol_per_xn_day",
@@ -201,15 +206,15 @@ def volume_weighted_score(scores: DataFrame, keys: list[str] | tuple[str, ...],
     )
 
 
-def daily_score(scores: DataFrame) -> DataFrame:
+def daily_score(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """City-wide Traffic Score per day: intersection scores weighted by their daily volume."""
-    return volume_weighted_score(scores, ["day"], "weighted_TS")
+    return volume_weighted_score(scores, [*by, "day"], "weighted_TS")
 
 
-def monthly_score(daily: DataFrame) -> DataFrame:
+def monthly_score(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Traffic Score per calendar month: the plain mean of the month's daily scores."""
     return (
-        daily.groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
+        daily.groupBy(*by, F.year("day").alias("year"), F.month("day").alias("month"))
         .agg(F.avg("weighted_TS").alias("traffic_score"))
     )
 
@@ -290,3 +295,30 @@ def heavy_vehicle_share(counts: DataFrame, movement: str = THROUGH_MOVEMENT) ->
         .agg(F.sum(F.when(F.col("volume").isNotNull(), heavy)).alias("heavy_volume"), F.sum("volume").alias("total_volume"))
         .withColumn("share", ratio("heavy_volume", "total_volume"))
     )
+
+
+# Days after the end of a month at which its score is looked at.
+REVISION_DAYS = (1, 7, 30)
+
+
+def score_revisions(counts: DataFrame, limits: DataFrame, days: Sequence[int] = REVISION_DAYS, movement: str = THROUGH_MOVEMENT) -> DataFrame:
+    """Monthly Traffic Score as it stood some days after each month's end, and as it stands now.
+
+    ``score_day_<n>`` is the score from only those rows that had arrived by ``n`` days after
+    the month of their bin was over, ``final_score`` that from all rows. The counts are read and
+    grouped once: each bin keeps sums for every date side by side, which are then scored apart.
+    """
+    over = F.add_months(F.trunc("read_date", "month"), 1)
+    known = {f"score_day_{n}": F.col("ingested_at") < F.date_add(over, n).cast("timestamp_ntz") for n in days}
+    known["final_score"] = F.lit(True)
+    speed = product_if_both("volume", "speed_average")
+    sums = [F.struct(F.sum(F.when(c, F.col("volume"))).alias("total_volume"), F.sum(F.when(c, speed)).alias("total_speeds")).alias(name) for name, c in known.items()]
+    bins = counts.where(F.col("movement") == F.lit(movement)).groupBy(*INTERVAL_KEYS).agg(*sums)
+    # A bin of which nothing had arrived would add only NULLs to the sums below.
+    revision = F.explode(F.array(*(F.struct(F.lit(name).alias("revision"), f"{name}.total_volume", f"{name}.total_speeds") for name in known))).alias("r")
+    apart = bins.select(*INTERVAL_KEYS, revision).select("r.revision", *INTERVAL_KEYS, "r.total_volume", "r.total_speeds")
+    apart = apart.where((F.col("revision") == "final_score") | F.col("total_volume").isNotNull())
+    apart = apart.withColumn("weighted_avg_speed", ratio("total_speeds", "total_volume"))
+    by = ["revision"]
+    monthly = monthly_score(daily_score(intersection_day_score(attach_speed_limits(apart, limits, by), by), by), by)
+    return monthly.groupBy("year", "month").agg(*(F.max(F.when(F.col("revision") == name, F.col("traffic_score"))).alias(name) for name in known))

@@ -24,13 +24,14 @@ def places_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_city(air_quality: DataFrame) -> str | None:
-    """The city text with the most study-variable readings (ties to the smallest text).
+    """The city text with the most readings outside the excluded period (ties to the smallest text).
 
     Used when a per-city job is given no city. It is one small aggregate whose
     single row reaches the driver.
     """
     top = (
-        air_quality.where(F.col("specie").isin(*E.STUDY_ENVS) & F.col("city").isNotNull())
+        E.select_readings(air_quality)
+        .where(F.col("city").isNotNull())
         .groupBy("city")
         .count()
         .orderBy(F.desc("count"), "city")
@@ -223,6 +224,27 @@ def run_climate_study(
     materialize(M.change_bubble_table(avg_change, conf, geo), f"{out}/bubbles", fmt, **opts)
     return map_table
 
+
+def run_city_study(air_quality: DataFrame, city: str | None, out: str, fmt: str = "parquet", replace: bool = False) -> DataFrame:
+    """Write one city's monthly means, a table per variable, and its daily rows under ``out``; return its report.
+
+    The report compares each month from January to October of 2020 with the same month of 2019, also where
+    one of them has no mean. Without ``city``, the city with the most readings is used; an
+    unknown one gives no rows. Existing tables under ``out`` make the run fail unless ``replace`` is set.
+    """
+    city = _city_or_busiest(air_quality, city)
+    means = E.monthly_means(E.select_readings(air_quality, cities=[city]))
+    monthly = materialize(means, f"{out}/monthly", fmt, partition_by=["env"], replace=replace)
+    materialize(E.city_daily_series(air_quality, city), f"{out}/daily", fmt, replace=replace)
+    study = monthly.where(F.col("month").isin(*C.STUDY_MONTHS))
+
+    def mean_of(year: str):
+        return F.max(F.when(F.col("month").startswith(year), F.col("avgMedian"))).alias(f"mean_{year}")
+
+    report = study.groupBy("env", F.substring("month", 6, 2).cast("int").alias("month")).agg(mean_of("2019"), mean_of("2020"))
+    return report.withColumn("change", F.col("mean_2020") - F.col("mean_2019"))
+
+
 def traffic_air_quality_monthly(spark: SparkSession, folder: str, city: str | None = None) -> DataFrame:
     """Monthly Traffic Score beside one city's monthly PM2.5 and temperature.
 

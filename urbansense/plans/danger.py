@@ -137,3 +137,20 @@ def monthly_intersection_incident_danger(spark: SparkSession, folder: str) -> Da
     )
     located = G.detector_points(detectors).select("atd_device_id")
     return I.detector_danger(near, volumes.join(located, "atd_device_id", "inner"), keys=("atd_device_id", "year_month"))
+
+
+def road_severity_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and their severity per road: each located incident belongs to the nearest road within 900 m.
+
+    Positions are first looked up close by; only those without a road there, written
+    in between, are searched for at full reach.
+    """
+    out = job_folder(spark, "road_severity_totals", folder)
+    roads = read_source(spark, folder, "road_ways")
+    nodes = G.road_nodes(roads)
+    places = G.located(I.severity_by_place(I.located_incidents(incidents_table(spark, folder))))
+    first = materialize(G.nearest_way(places, nodes, G.FIRST_REACH_M, G.FIRST_CELL_DEG), f"{out}/first_reach")
+    rest = G.nearest_way(first.where("way_id is null").drop("way_id"), nodes, G.RING_RADII_M[-1])
+    found = first.unionByName(rest).where("way_id is not null")
+    totals = found.groupBy("way_id").agg(F.sum("n_incidents").alias("n_incidents"), F.sum("severity_sum").alias("severity_sum"))
+    return totals.join(roads.select("way_id", "name", "highway"), "way_id").select("way_id", "name", "highway", "n_incidents", "severity_sum")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from urbansense.functions.expressions import month_key
-from urbansense.operators.traffic import clean_counts
+from urbansense.operators.traffic import THROUGH_MOVEMENT, clean_counts
 from urbansense.plans.workspace import job_folder
 from urbansense.sources.readers import read_source
 from urbansense.sources.writers import child_values, write_table
@@ -56,14 +56,24 @@ def reload_months(counts: DataFrame, table: str, months: Sequence[str] | None =
     """
     rows = counts if months is None else counts_in_months(counts, months)
     clean = clean_counts(rows).withColumn(PARTITION, month_key("read_date"))
-    write_table(clean, table, partition_by=[PARTITION], replace_partitions_only=True)
+    through = rows.where(F.col("movement") == F.lit(THROUGH_MOVEMENT))
+    replace_months(clean, table, months, through.select(month_key("read_date").alias(PARTITION)))
+
+
+def replace_months(rows: DataFrame, table: str, months: Sequence[str] | None, present: DataFrame) -> None:
+    """Replace ``months`` of the month-partitioned ``table`` by ``rows``, also those that ``rows`` has nothing of.
+
+    None stands for all months, also those that only ``table`` has. ``present`` has the months of
+    ``rows`` in its column ``month``; it should be cheaper to compute than ``rows``.
+    """
+    write_table(rows, table, partition_by=[PARTITION], replace_partitions_only=True)
     # The write above replaces only months that it has rows for.
-    spark = counts.sparkSession
-    stale = set(stored_months(spark, table)) & set(months if months is not None else stored_months(spark, table))
+    stored = stored_months(rows.sparkSession, table)
+    stale = set(stored) & set(stored if months is None else months)
     if stale:
-        stale -= {row[PARTITION] for row in clean.select(PARTITION).distinct().collect()}
+        stale -= {row[PARTITION] for row in present.select(PARTITION).distinct().collect()}
     for month in sorted(stale):
-        write_table(clean.drop(PARTITION).limit(0), f"{table}/{PARTITION}={month}")
+        write_table(rows.drop(PARTITION).limit(0), f"{table}/{PARTITION}={month}")
 
 
 def months_in(counts: DataFrame) -> list[str]:
@@ -90,7 +100,7 @@ def reload_missing_months(counts: DataFrame, table: str) -> list[str]:
 
 
 def read_clean_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The month-partitioned clean table, with the month as text."""
+    """A month-partitioned table, with the month as text."""
     full = StructType(list(schema.fields) + [StructField(PARTITION, StringType(), True)])
     return spark.read.schema(full).parquet(table)
 

@@ -228,3 +228,8 @@ def through_volume_accounting(spark: SparkSession, folder: str) -> DataFrame:
 def peak_hour_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest hour of each detector and its share of traffic, in 2019 and in 2020."""
     return coverage.peak_hours(compared_years(spark, folder), BASE_YEAR, LATER_YEAR)
+
+
+def traffic_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly Traffic Score as it stood 1, 7 and 30 days after the month's end and as it stands now."""
+    return T.score_revisions(counts_table(spark, folder), limits_table(spark, folder))

@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbansense.sources.readers import CSV_TEXT
 from urbansense.sources.writers import write_table
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -71,5 +72,5 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet", **write_options)
     """
     write_table(df, path, fmt=fmt, **write_options)
     reader = df.sparkSession.read.schema(df.schema)
-    stored = reader.option("header", "true").csv(path) if fmt == "csv" else reader.parquet(path)
+    stored = reader.option("header", "true").option("multiLine", "true").options(**CSV_TEXT).csv(path) if fmt == "csv" else reader.parquet(path)
     return stored.select(*df.columns)

@@ -17,6 +17,12 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from urbansense.sources.schemas import SOURCE_SCHEMAS
 
 
+# A quote inside a quoted value is written twice, as spreadsheets and other tools do.
+CSV_QUOTES = {"quote": '"', "escape": '"'}
+# A value that is not there is NULL, a quoted one without characters is empty text.
+CSV_TEXT = {**CSV_QUOTES, "nullValue": "\0"}
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of source table ``name`` inside ``folder`` (``<name>.parquet``, ``.csv`` or ``.json``)."""
     return f"{folder.rstrip('/')}/{name}.{fmt}"
@@ -55,8 +61,8 @@ def read_table(
     error unless ``missing_as_null`` is set, and so are files whose headers differ,
     also in the order of their columns. With ``positional=True`` the
     schema is applied by column position and the header names are ignored. A
-    UTF-8 byte order mark, CRLF line ends and quoted commas are handled by the
-    CSV reader. ``with_source`` adds ``source``, the file each row came from.
+    UTF-8 byte order mark, CRLF line ends, quoted commas and doubled quotes are
+    handled by the CSV reader; text with line breaks needs ``multiLine="true"``. ``with_source`` adds ``source``, the file each row came from.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "parquet":
@@ -64,7 +70,7 @@ def read_table(
     elif fmt == "json":
         df = spark.read.schema(schema).options(**options).json(paths)
     elif fmt == "csv":
-        reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").options(**options)
+        reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").options(**CSV_TEXT).options(**options)
         if positional:
             text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
             raw = reader.schema(text).option("enforceSchema", "true").csv(paths)
@@ -110,7 +116,7 @@ def read_air_quality_export(spark: SparkSession, paths: str | Iterable[str], wit
 
     The files start with a few comment lines (``#``) and a header; fields are
     taken by position (date, country, city, species, count, min, max, median,
-    variance). Quoted commas are honoured. Short lines, the header and lines
+    variance). Quoted commas and doubled quotes are honoured. Short lines, the header and lines
     whose date or median does not parse give no reading or a NULL median.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -121,6 +127,7 @@ def read_air_quality_export(spark: SparkSession, paths: str | Iterable[str], wit
         .option("header", "false")
         .option("comment", "#")
         .option("mode", "PERMISSIVE")
+        .options(**CSV_TEXT)
         .csv(paths)
     )
     cols = {name: F.trim(F.col(f"_c{i}")) for name, i in AIR_QUALITY_FIELDS.items()}
@@ -140,7 +147,7 @@ def read_detector_points(spark: SparkSession, path: str) -> DataFrame:
 
     Only the header line is skipped; other columns in between are ignored.
     """
-    raw = spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.option("header", "true").option("mode", "PERMISSIVE").options(**CSV_TEXT).csv(path)
     cols = raw.columns
     return raw.select(
         F.col(f"`{cols[0]}`").try_cast("bigint").alias("detector_id"),

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbansense.sources.readers import CSV_QUOTES
+
 
 def write_table(
     df: DataFrame,
@@ -59,9 +61,8 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         # Text is written as stored: leading and trailing spaces are part of a value.
-        writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
-            "ignoreTrailingWhiteSpace", "false"
-        ).csv(path)
+        writer = writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+        writer.option("ignoreTrailingWhiteSpace", "false").options(**CSV_QUOTES).csv(path)
     elif fmt == "json":
         writer.json(path)
     else:

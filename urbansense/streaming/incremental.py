@@ -7,9 +7,9 @@ same batch left there. The offsets of every batch are logged in the checkpoint
 before it runs, so after a stop the last batch is replayed with the same
 input and overwrites its own partials: nothing is lost or doubled.
 
-The current result is the sum of all partials per key. Sums and counts merge
-exactly whatever the batch boundaries, and NULL stays NULL when every partial
-is NULL, so the result equals a batch aggregation over all rows. Unlike a
+The current result merges all partials per key: sums and counts by summing, a
+latest row by taking the maximum. Both merge exactly whatever the batch boundaries,
+and NULL stays NULL when every partial is NULL, so the result equals a batch aggregation over all rows. Unlike a
 stateful streaming aggregation without a watermark, no state store grows with
 every key ever seen, and unlike a watermark, rows arriving weeks late still
 count.
@@ -65,7 +65,7 @@ def partial_aggregate(
 ) -> StreamingQuery:
     """Start a stream that writes ``prepare(batch).groupBy(keys).agg(*partials)`` per batch.
 
-    ``partials`` must be sums or counts so that they merge by summing. With
+    ``partials`` must merge by an associative function, such as sums, counts or maxima. With
     ``available_now`` the query processes what is there and stops; otherwise it
     keeps running and looks for new files every ``interval``. Partials are
     written partitioned by ``partition_by`` so readers can prune them, in a few

@@ -45,8 +45,11 @@ COMPACT_EVERY = 32
 class PartialTable:
     """A stream of source rows kept as per-batch partial sums of one aggregation."""
 
-    def __init__(self, source_schema, prepare, keys, partials, partition_by=()):
-        """``partials`` is a function returning the sum and count columns, built when needed.
+    def __init__(self, source_schema, prepare, keys, partials, partition_by=(), merge=F.sum):
+        """``partials`` is a function returning the aggregate columns, built when needed.
+
+        ``merge`` combines the partial values of a key: a sum for sums and counts, a
+        maximum for maxima.
 
         ``partition_by`` names key columns (such as the month) by which the
         partials are laid out, so readers of a few months prune the rest.
@@ -56,6 +59,7 @@ class PartialTable:
         self.keys = list(keys)
         self._partials = partials
         self.partition_by = list(partition_by)
+        self._merge = merge
 
     @property
     def partials(self):
@@ -91,6 +95,9 @@ class PartialTable:
             after_batch=after_batch,
         )
         run_to_completion(query)
+        self._compact_if_due(spark, folder, compact_every)
+
+    def _compact_if_due(self, spark: SparkSession, folder: str, compact_every: int) -> None:
         snapshot = latest_snapshot(spark, folder)
         pending = [b for b in child_ids(spark, f"{folder}/parts", "batch") if snapshot is None or b > snapshot]
         if len(pending) >= compact_every:
@@ -107,9 +114,14 @@ class PartialTable:
     ):
         """Keep adding partial sums as files land, until the returned query is stopped.
 
-        Call :meth:`compact` from time to time (for instance from a scheduler)
-        to keep reads cheap; it is safe while the stream runs.
+        After every ``COMPACT_EVERY`` batches, they are folded into a snapshot.
         """
+
+        def tidied(batch_folder: str, batch_id: int) -> None:
+            if after_batch is not None:
+                after_batch(batch_folder, batch_id)
+            self._compact_if_due(spark, folder, COMPACT_EVERY)
+
         stream = read_stream(spark, source, self.source_schema, max_files_per_trigger)
         return partial_aggregate(
             stream,
@@ -121,13 +133,13 @@ class PartialTable:
             available_now=False,
             interval=interval,
             partition_by=self.partition_by,
-            after_batch=after_batch,
+            after_batch=tidied,
         )
 
     def compact(self, spark: SparkSession, folder: str):
         """Fold everything so far into one snapshot; later reads start from it."""
         schema = self.schema(spark)
-        merge = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in self.keys]
+        merge = [self._merge(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in self.keys]
         return compact(spark, f"{folder}/parts", folder, schema, self.keys, merge, self.partition_by)
 
     def partials_so_far(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -199,6 +211,25 @@ def _study_readings(batch: DataFrame) -> DataFrame:
     return E.select_readings(batch).withColumn("month", month_key("reading_date"))
 
 
+# What the register keeps of a report: its latest row, found as the maximum of rows that start with the status time.
+REGISTER_FIELDS = (
+    "traffic_report_status_date_time",
+    "published_date",
+    "issue_reported",
+    "address",
+    "latitude",
+    "longitude",
+    "traffic_report_status",
+)
+INCIDENT_REGISTER = PartialTable(
+    INCIDENT_REPORTS,
+    lambda batch: batch,
+    ["traffic_report_id"],
+    lambda: [F.max(F.struct(*REGISTER_FIELDS)).alias("latest")],
+    merge=F.max,
+)
+
+
 # Monthly sums and counts of the study readings.
 MONTHLY_READINGS = PartialTable(
     AIR_QUALITY,
@@ -396,3 +427,42 @@ def streaming_incident_severity(spark: SparkSession, folder: str) -> DataFrame:
     if not path_exists(spark, f"{out}/rated"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{out}/rated")
+
+
+def current_incident_register(spark: SparkSession, state: str) -> DataFrame:
+    """The register kept under ``state``: one row per report, as of the last finished batch.
+
+    Safe to read while the stream runs, between batches and during one.
+    """
+    latest = INCIDENT_REGISTER.partials_so_far(spark, state).groupBy("traffic_report_id").agg(F.max("latest").alias("latest"))
+    return latest.select(
+        "traffic_report_id",
+        "latest.published_date",
+        "latest.issue_reported",
+        "latest.address",
+        "latest.latitude",
+        "latest.longitude",
+        "latest.traffic_report_status",
+        "latest.traffic_report_status_date_time",
+    )
+
+
+def streaming_incident_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per incident report, while new reports, status updates and repeats arrive.
+
+    The row with the latest status time counts, whatever the order of arrival, so an older row
+    that arrives late changes nothing. Reports of all types and states are kept.
+    """
+    state = _stream_folder(spark, "streaming_incident_register", folder, "register")
+    INCIDENT_REGISTER.update(spark, table_path(folder, "incident_reports"), state)
+    return current_incident_register(spark, state)
+
+
+def start_incident_register(spark: SparkSession, folder: str, interval: str = "1 minute"):
+    """Keep the register current until the returned query is stopped.
+
+    Uses the state of :func:`streaming_incident_register`; read it at any time with
+    :func:`current_incident_register`.
+    """
+    state = _stream_folder(spark, "streaming_incident_register", folder, "register")
+    return INCIDENT_REGISTER.start(spark, table_path(folder, "incident_reports"), state, interval=interval)
