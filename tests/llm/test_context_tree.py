@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from urbansense.llm import context_tree
 from urbansense.llm.context_tree import language_model_scores
 
 # Bytes before a byte that its probability depends on.
@@ -55,7 +56,10 @@ def choices(text):
             yield data[k - DEPTH : k], 1 << place | data[k] >> (8 - place), data[k] >> (7 - place) & 1
 
 
-def test_scores_match_sequential_coding(spark):
+@pytest.mark.parametrize("block,packed", [(context_tree.BLOCK_BYTES, context_tree._PACKED), (300, 50)])
+def test_scores_match_sequential_coding(spark, monkeypatch, block, packed):
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", block)
+    monkeypatch.setattr(context_tree, "_PACKED", packed)
     rng = random.Random(1)
     texts = [None, "", " \n", "É é Ab aB", *(" ".join(rng.choice(["to", "Toto", "tu", "é"]) for _ in range(rng.randrange(30))) for _ in range(40))]
     rows = [(k if k != 9 else None, text, k) for k, text in enumerate(texts)]

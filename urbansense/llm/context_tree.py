@@ -6,15 +6,18 @@ estimates by Krichevsky and Trofimov, and all depths are mixed by how well they
 coded the training texts. A word-frequency score stands beside it.
 
 Texts are spread over blocks of bounded size. Each block sends its distinct
-words and byte groups once, and gets their counts and probabilities back.
+words and byte groups once, packed, and gets their counts and probabilities back. A byte group
+starts with the byte before the coded one, so that sorted groups form the tree from
+left to right. The order is cut into cells of about equal size, whatever the texts; only nodes
+on the cuts, a few for each cell, are put together from several cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,26 +29,30 @@ BLOCK_BYTES = 1 << 24
 DEPTH = 6
 # Ends a text; no UTF-8 text holds this byte.
 END = 0xFF
-# Keeps hashes of words apart from the numbers that stand for byte groups.
+# Words are negative numbers, byte groups are not.
 _WORD = np.uint64(1 << 63)
-_END_WORD = np.uint64(1 << 63 | END)
+_END_WORD = np.int64(END - (1 << 63))
 # Items that a block gathers before it adds up equal ones, and those in a packed row.
 _GATHERED = 1 << 21
 _PACKED = 1 << 16
 _CODEC = pa.Codec("zstd")
+# Sorted items, the number of them, and what they count or are worth.
+_PARTS = "first long, size long, items binary, counts binary"
+# Logarithms of probabilities travel as multiples of this.
+_STEP = 2.0**-34
 
 
 def byte_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each text, its end included, joined with the bytes before it; and where each text's groups begin."""
+    """For each byte of each text, its end included, the bytes before it, last one first, and itself; and where each text's groups begin."""
     count = len(offsets) - 1
     longer = offsets + (DEPTH + 1) * np.arange(count + 1)
     padded = np.zeros(longer[-1], np.uint8)
     sizes = np.diff(offsets)
     padded[np.arange(len(data)) + np.repeat((DEPTH + 1) * np.arange(count) + DEPTH, sizes)] = data
     padded[longer[1:] - 1] = END
-    groups = np.zeros(longer[-1] - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        groups = groups << np.uint64(8) | padded[k : k + len(groups)]
+    groups = np.zeros(longer[-1] - DEPTH, np.int64)
+    for k in (*range(DEPTH - 1, -1, -1), DEPTH):
+        groups = groups << 8 | padded[k : k + len(groups)]
     # A group stands where its first byte is, so many places before its last.
     real = np.ones(len(padded), bool)
     for k in range(DEPTH):
@@ -55,7 +62,7 @@ def byte_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = word_bounds(data, offsets)
-    return RangeHashes.of_bytes(data).of(starts, ends) | _WORD, first
+    return (RangeHashes.of_bytes(data).of(starts, ends) | _WORD).view(np.int64), first
 
 
 def _summed(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +70,18 @@ def _summed(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little room: their first bytes, then their second ones, and so on, compressed."""
+    return _CODEC.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, size: int) -> np.ndarray:
+    planes = np.frombuffer(_CODEC.decompress(packed.as_buffer(), 8 * size), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
+
+
 def _block_items(table: pa.Table) -> pa.Table:
-    """Distinct words and byte groups of a block, with how often its training texts hold them, packed."""
+    """Distinct words and byte groups of a block in order, with how often its training texts hold them, packed."""
     found, gathered = [], 0
     for batch in slabs(table.select(["text", "learned"]).to_batches(), 0, SLAB_BYTES):
         for learned in (True, False):
@@ -79,18 +96,36 @@ def _block_items(table: pa.Table) -> pa.Table:
         if gathered > _GATHERED:
             found, gathered = [_summed(*(np.concatenate(x) for x in zip(*found, strict=True)))], 0
     items, counts = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
+    return _rows([(table["block"][0].as_py(), items[k : k + _PACKED], counts[k : k + _PACKED]) for k in range(0, len(items), _PACKED)], ["block", "first", "size", "items", "counts"])
+
+
+def _rows(parts: list[tuple[int, np.ndarray, np.ndarray]], names: list[str]) -> pa.Table:
+    """A row for each number and part of sorted items with their values."""
     # Sorted items are close to each other, so their differences take little room.
-    parts = [slice(k, k + _PACKED) for k in range(0, len(items), _PACKED)]
-    packed = [[_CODEC.compress(x.tobytes(), asbytes=True) for x in (np.diff(items[part], prepend=np.uint64(0)), counts[part])] for part in parts]
-    sizes = [len(items[part]) for part in parts]
-    return pa.table({"block": pa.repeat(table["block"][0], len(parts)), "size": sizes, "items": [x for x, _ in packed], "counts": [x for _, x in packed]})
+    columns = zip(*((key, items[0], len(items), _packed(np.diff(items, prepend=0)), _packed(values)) for key, items, values in parts), strict=True)
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, size, *packed in zip(*batch.columns, strict=True):
-            items, counts = (np.frombuffer(_CODEC.decompress(x.as_buffer(), 8 * size.as_py()), np.int64) for x in packed)
-            yield pa.RecordBatch.from_arrays([pa.repeat(block, len(items)), pa.array(np.cumsum(items)), pa.array(counts)], ["block", "item", "n"])
+def _items_of(table: pa.Table, values: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    rows = zip(table["size"].to_pylist(), table["items"], table[values], strict=True)
+    return [(np.cumsum(_unpacked(items, size)), _unpacked(numbers, size)) for size, items, numbers in rows]
+
+
+def _celled(cuts: np.ndarray):
+    """Divide packed rows at the cuts between cells."""
+
+    def celled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(k, 1)])
+                ((items, counts),) = _items_of(row, "counts")
+                cells = np.searchsorted(cuts, items, "right")
+                edges = np.flatnonzero(np.diff(cells, prepend=-1, append=-1))
+                parts = _rows([(cells[a], items[a:b], counts[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], ["cell", "first", "size", "items", "counts"])
+                yield from parts.append_column("block", pa.repeat(row["block"][0], len(parts))).to_batches()
+
+    return celled
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -116,67 +151,104 @@ def _choices(contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray):
     return node, first, np.bincount(node, weights, len(first)) - ones, ones, bits.ravel()
 
 
-def weighted_choices(groups: np.ndarray, counts: np.ndarray, top: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mix all depths from the deepest to ``top`` for byte groups whose contexts share their last ``top`` bytes.
+def _cell_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _summed(*(np.concatenate(x) for x in zip(*_items_of(table, "counts"), strict=True)))
 
-    Returns the probability of each of the eight choices of each group, then the
-    numbers of the choices at depth ``top`` and the logarithm of their weighted probabilities.
+
+def _walk(groups: np.ndarray, counts: np.ndarray, edges: tuple[int, int], shared: np.ndarray | None = None):
+    """Mix the depths of a cell's byte groups from the deepest to the root.
+
+    Nodes on the edges of the cell may lie in other cells too. Returns, for each of them, its
+    depth, context and choice, counts of 0 and 1, and the logarithm of the weighted probabilities of the
+    nodes below that are not on an edge. With these put together in ``shared`` (depth, context, choice,
+    counts and share, in order), returns the probability of each of the eight choices of each group instead.
     """
-    symbols, contexts = groups & 0xFF, groups >> 8
-    probability, below, below_first = None, None, None
-    for depth in range(DEPTH, top - 1, -1):
-        node, first, zeros, ones, bits = _choices(contexts & ((1 << 8 * depth) - 1), symbols, counts)
-        own = block_estimate(zeros, ones)
-        here = (np.where(bits == 1, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]
-        if probability is None:
-            weighted, probability = own, here
+    symbols, counts = groups & 0xFF, counts.astype(float)
+    prefix = ((1 << np.arange(8)) | (symbols[:, None] >> (8 - np.arange(8)))).ravel()
+    borders, probability, below, below_first = [], None, None, None
+    for depth in range(DEPTH, -1, -1):
+        contexts = groups >> 8 * (DEPTH + 1 - depth)
+        node, first, zeros, ones, bits = _choices(contexts, symbols, counts)
+        own, context = block_estimate(zeros, ones), contexts[first // 8]
+        if depth == DEPTH:
+            weighted, share = own, np.ones(len(first))
         else:
             children = np.bincount(node[below_first], below, len(first))
             weighted = np.logaddexp(own, children) - np.log(2)
-            share = np.exp(own - np.log(2) - weighted)[node]
-            probability = share * here + (1 - share) * probability
+            share = np.exp(own - np.log(2) - weighted)
+            on_edge = np.flatnonzero((depth == 0) | np.isin(context, [edge >> 8 * (DEPTH + 1 - depth) for edge in edges]))
+            if shared is None:
+                place = context[on_edge], prefix[first[on_edge]]
+                borders.append([np.full(len(on_edge), depth), *place, zeros[on_edge], ones[on_edge], children[on_edge]])
+            else:
+                level = shared[:, shared[0] == depth]
+                at = np.searchsorted(level[1] * 256 + level[2], context[on_edge] * 256 + prefix[first[on_edge]])
+                zeros[on_edge], ones[on_edge], share[on_edge] = level[3:, at]
+            weighted[on_edge] = 0
+        if shared is not None:
+            here = ((np.where(bits == 1, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]).reshape(-1, 8)
+            part = share[node].reshape(-1, 8)
+            probability = here if probability is None else part * here + (1 - part) * probability
         below, below_first = weighted, first
-    prefix = (1 << np.arange(8)) | (symbols[:, None] >> (8 - np.arange(8)))
-    return probability.reshape(-1, 8), prefix.ravel()[below_first], below
-
-
-def _branch(table: pd.DataFrame) -> pd.DataFrame:
-    """What the nodes above need of all contexts that end with the same two bytes: a row for each choice after them."""
-    groups, counts = table["item"].to_numpy(), table["n"].to_numpy().astype(float)
-    _, nodes, weighted = weighted_choices(groups, counts, 2)
-    # Nodes are in the order of their choices here too.
-    _, _, zeros, ones, _ = _choices(np.zeros_like(groups), groups & 0xFF, counts)
-    return pd.DataFrame({"node": (groups[0] >> 8 & 0xFF) << 8 | nodes, "zeros": zeros, "ones": ones, "below": weighted})
-
-
-def _top(nodes: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Share and counts of all nodes after one byte, and after none, by that byte and the choice."""
-    zeros, ones, below = np.zeros((3, 256, 256))
-    for table, name in ((zeros, "zeros"), (ones, "ones"), (below, "below")):
-        table.ravel()[nodes["node"].to_numpy(np.int64)] = nodes[name]
-    levels = []
-    for _ in range(2):
+    return np.concatenate(borders, axis=1) if shared is None else probability
+
+
+def _edges(cuts: np.ndarray, cell: int) -> tuple[int, int]:
+    return int(cuts[cell - 1]) if cell else -1, int(cuts[cell]) if cell < len(cuts) else -1
+
+
+def _bordering(cuts: np.ndarray):
+    def bordering(table: pa.Table) -> pa.Table:
+        """Nodes on a cell's edges; and, at depth -1, the number of its words and of different ones in training texts."""
+        items, counts = _cell_counts(table)
+        cell, words = table["cell"][0].as_py(), np.searchsorted(items, 0)
+        rows = np.array([[-1], [0], [0], [counts[:words].sum()], [np.count_nonzero(counts[:words])], [0]])
+        if words < len(items):
+            rows = np.concatenate([rows, _walk(items[words:], counts[words:], _edges(cuts, cell))], axis=1)
+        columns = [pa.array(x) for x in (*rows[:3].astype(np.int64), *rows[3:].astype(float))]
+        return pa.table([pa.repeat(cell, rows.shape[1]).cast(pa.int64()), *columns], ["cell", "depth", "context", "choice", "zeros", "ones", "below"])
+
+    return bordering
+
+
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much a node's own estimate counts against the depths below, and both together."""
+    for batch in batches:
+        zeros, ones, below = (batch.column(k).to_numpy() for k in (2, 3, 4))
         own = block_estimate(zeros, ones)
-        either = np.logaddexp(own, below)
-        levels.append((np.exp(own - either), zeros, ones))
-        zeros, ones, below = (x.sum(axis=0, keepdims=True) for x in (zeros, ones, either - np.log(2)))
-    return levels
-
-
-def _valued(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-    def valued(table: pd.DataFrame) -> pd.DataFrame:
-        """Logarithm of the probability of each byte after its context, all depths mixed."""
-        groups, counts = table["item"].to_numpy(), table["n"].to_numpy().astype(float)
-        probability, _, _ = weighted_choices(groups, counts, 2)
-        symbols = (groups & 0xFF)[:, None]
-        prefix = (1 << np.arange(8)) | (symbols >> (8 - np.arange(8)))
-        bits = symbols >> (7 - np.arange(8)) & 1
-        for share, zeros, ones in levels:
-            last = groups[0] >> 8 & 0xFF if len(share) > 1 else 0
-            share, zeros, ones = (x[last][prefix] for x in (share, zeros, ones))
-            here = (np.where(bits == 1, ones, zeros) + 0.5) / (zeros + ones + 1)
-            probability = share * here + (1 - share) * probability
-        return pd.DataFrame({"item": groups, "value": np.log10(probability).sum(axis=1)})
+        weighted = np.logaddexp(own, below) - np.log(2)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(np.exp(own - np.log(2) - weighted)), pa.array(weighted)], ["context", "choice", "zeros", "ones", "share", "weighted"])
+
+
+def _joined_nodes(borders: DataFrame) -> DataFrame:
+    """Put nodes on the edges of cells together, from the deepest to the root."""
+    levels, below = [], None
+    for depth in range(DEPTH - 1, -1, -1):
+        nodes = borders.where(F.col("depth") == depth).select("context", "choice", "zeros", "ones", "below")
+        if below is not None:
+            nodes = nodes.unionByName(below)
+        whole = nodes.groupBy("context", "choice").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "below")))
+        whole = saved(whole.mapInArrow(_shares, "context long, choice long, zeros double, ones double, share double, weighted double"))
+        nothing = F.lit(0.0)
+        below = whole.select(F.shiftright("context", 8).alias("context"), "choice", nothing.alias("zeros"), nothing.alias("ones"), F.col("weighted").alias("below"))
+        levels.append(whole.select(F.lit(depth).cast("long").alias("depth"), "context", "choice", "zeros", "ones", "share"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _valued(cuts: np.ndarray):
+    def valued(table: pa.Table, nodes: pa.Table) -> pa.Table:
+        """For each block's items, how often words occur and how likely bytes are after their contexts."""
+        if not table.num_rows:
+            return _rows([(0, np.zeros(1, np.int64), np.zeros(1, np.int64))], ["block", "first", "size", "items", "counts"]).slice(1)
+        items, values = _cell_counts(table)
+        cell, words = table["cell"][0].as_py(), np.searchsorted(items, 0)
+        if words < len(items):
+            shared = np.stack([nodes[x].to_numpy().astype(float) for x in ("depth", "context", "choice", "zeros", "ones", "share")])
+            shared = shared[:, np.lexsort(shared[2::-1])]
+            probability = _walk(items[words:], values[words:], _edges(cuts, cell), shared)
+            values[words:] = np.rint(np.log10(probability).sum(axis=1) / _STEP)
+        parts = zip(table["block"].to_pylist(), _items_of(table, "counts"), strict=True)
+        return _rows([(block, own, values[np.searchsorted(items, own)]) for block, (own, _) in parts], ["block", "first", "size", "items", "counts"])
 
     return valued
 
@@ -187,9 +259,8 @@ def _scored(tokens: int, kinds: int):
     def scored(texts: pa.Table, values: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return texts.select(["id"]).append_column("n_tokens", pa.array([], pa.int64()))
-        items = values["item"].to_numpy().view(np.uint64)
-        order = np.argsort(items)
-        items, value = items[order], values["value"].to_numpy()[order]
+        items, value = (np.concatenate(x) for x in zip(*_items_of(values.sort_by("first"), "counts"), strict=True))
+        value = np.where(items < 0, value, value * _STEP)
         columns = []
         for batch in slabs(texts.select(["text"]).to_batches(), 0):
             data, offsets = text_bytes(batch.column(0))
@@ -227,20 +298,21 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
     id_type = source.schema["id"].dataType.simpleString()
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocked = source.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)))
-    packed = saved(blocked.groupBy("block").applyInArrow(_block_items, "block long, size long, items binary, counts binary"))
-    items = packed.mapInArrow(_unpacked, "block long, item long, n long")
-    counts = saved(items.groupBy("item").agg(F.sum("n").alias("n")))
-
-    words = counts.where("item < 0")
-    tokens, kinds = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    branches = counts.where("item >= 0").groupBy(F.shiftright("item", 8).bitwiseAND(0xFFFF).alias("last"))
-    nodes = branches.applyInPandas(_branch, "node long, zeros double, ones double, below double")
-    # One row for each possible last byte of a context and choice after it, 65,280 at most.
-    top = _top(nodes.groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "below"))).toPandas())
-    known = branches.applyInPandas(_valued(top), "item long, value double")
-    values = items.select("block", "item").join(words.select("item", F.col("n").cast("double").alias("value")).unionByName(known), "item")
+    packed = saved(blocked.groupBy("block").applyInArrow(_block_items, f"block long, {_PARTS}"))
+
+    # As many cells as blocks, so that a cell has about as many items as a block.
+    cells = size // BLOCK_BYTES + 1
+    cuts = packed.agg(F.percentile_approx("first", [k / cells for k in range(1, cells)], 100 * cells)).first()[0] if cells > 1 else []
+    # The last byte of a cut is 0: all bytes after one context are in one cell.
+    cuts = np.unique(np.array(cuts or [], np.int64) >> 8 << 8)
+    parts = packed.mapInArrow(_celled(cuts), f"cell long, {_PARTS}, block long")
+    columns = "cell long, depth long, context long, choice long, zeros double, ones double, below double"
+    borders = saved(parts.groupBy("cell").applyInArrow(_bordering(cuts), columns))
+    tokens, kinds = (int(x or 0) for x in borders.where("depth = -1").agg(F.sum("zeros"), F.sum("ones")).first())
+    near = borders.select("cell", "depth", "context", "choice").join(_joined_nodes(borders), ["depth", "context", "choice"])
+    values = parts.groupBy("cell").cogroup(near.groupBy("cell")).applyInArrow(_valued(cuts), f"block long, {_PARTS}")
     columns = f"id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
-    scores = blocked.groupBy("block").cogroup(values.select("block", "item", "value").groupBy("block")).applyInArrow(_scored(tokens or 0, kinds or 0), columns)
+    scores = blocked.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(_scored(tokens, kinds), columns)
     return scores.select(
-        F.col("id").alias(id_column), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", F.lit(tokens or 0).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte"
+        F.col("id").alias(id_column), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte"
     )
