@@ -140,57 +140,68 @@ def block_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def _choices(contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray):
-    """Nodes of a depth for each byte and bit: number of each node, its first row and bit, counts of 0 and 1, and the bits."""
-    place = np.arange(8)
-    prefix = (1 << place) | (symbols[:, None] >> (8 - place))
-    bits = symbols[:, None] >> (7 - place) & 1
-    _, first, node = np.unique((contexts[:, None] << 8 | prefix).ravel(), return_index=True, return_inverse=True)
-    weights = np.repeat(counts, 8)
-    ones = np.bincount(node, weights * bits.ravel(), len(first))
-    return node, first, np.bincount(node, weights, len(first)) - ones, ones, bits.ravel()
-
-
 def _cell_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _summed(*(np.concatenate(x) for x in zip(*_items_of(table, "counts"), strict=True)))
 
 
-def _walk(groups: np.ndarray, counts: np.ndarray, edges: tuple[int, int], shared: np.ndarray | None = None):
+def _shorter(groups: np.ndarray, counts: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[np.ndarray]]:
+    """Distinct groups with ever shorter contexts, in order, with their counts; and where each goes in the next list."""
+    levels, onward = [(groups, counts.astype(float))], []
+    for _ in range(DEPTH):
+        groups, counts = levels[-1]
+        groups, place = np.unique(groups >> 16 << 8 | groups & 0xFF, return_inverse=True)
+        levels.append((groups, np.bincount(place, counts, len(groups))))
+        onward.append(place)
+    return levels, onward
+
+
+def _walk(groups: np.ndarray, counts: np.ndarray, edges: tuple[int, int], shared: np.ndarray | None = None) -> np.ndarray:
     """Mix the depths of a cell's byte groups from the deepest to the root.
 
     Nodes on the edges of the cell may lie in other cells too. Returns, for each of them, its
     depth, context and choice, counts of 0 and 1, and the logarithm of the weighted probabilities of the
     nodes below that are not on an edge. With these put together in ``shared`` (depth, context, choice,
-    counts and share, in order), returns the probability of each of the eight choices of each group instead.
+    counts and share, in order), returns the logarithm to base 10 of each group's probability instead.
     """
-    symbols, counts = groups & 0xFF, counts.astype(float)
-    prefix = ((1 << np.arange(8)) | (symbols[:, None] >> (8 - np.arange(8)))).ravel()
-    borders, probability, below, below_first = [], None, None, None
-    for depth in range(DEPTH, -1, -1):
-        contexts = groups >> 8 * (DEPTH + 1 - depth)
-        node, first, zeros, ones, bits = _choices(contexts, symbols, counts)
-        own, context = block_estimate(zeros, ones), contexts[first // 8]
-        if depth == DEPTH:
-            weighted, share = own, np.ones(len(first))
-        else:
-            children = np.bincount(node[below_first], below, len(first))
-            weighted = np.logaddexp(own, children) - np.log(2)
-            share = np.exp(own - np.log(2) - weighted)
-            on_edge = np.flatnonzero((depth == 0) | np.isin(context, [edge >> 8 * (DEPTH + 1 - depth) for edge in edges]))
-            if shared is None:
-                place = context[on_edge], prefix[first[on_edge]]
-                borders.append([np.full(len(on_edge), depth), *place, zeros[on_edge], ones[on_edge], children[on_edge]])
+    levels, onward = _shorter(groups, counts)
+    known = None if shared is None else [shared[:, shared[0] == DEPTH - k] for k in range(DEPTH + 1)]
+    borders, total = [], np.zeros(len(groups))
+    # The eight choices that make a byte have trees of their own.
+    for place in range(8):
+        below, mixed = None, []
+        for k, (groups, counts) in enumerate(levels):
+            nodes = groups >> 8 << 8 | 1 << place | (groups & 0xFF) >> (8 - place)
+            new = np.append(True, nodes[1:] != nodes[:-1])
+            node, first = np.cumsum(new) - 1, np.flatnonzero(new)
+            bits = groups >> (7 - place) & 1
+            ones = np.add.reduceat(counts * bits, first)
+            zeros = np.add.reduceat(counts, first) - ones
+            own = block_estimate(zeros, ones)
+            if k == 0:
+                weighted, share = own, np.ones(len(first))
             else:
-                level = shared[:, shared[0] == depth]
-                at = np.searchsorted(level[1] * 256 + level[2], context[on_edge] * 256 + prefix[first[on_edge]])
-                zeros[on_edge], ones[on_edge], share[on_edge] = level[3:, at]
-            weighted[on_edge] = 0
+                children = np.bincount(node[onward[k - 1][below_first]], below, len(first))
+                weighted = np.logaddexp(own, children) - np.log(2)
+                share = np.exp(own - np.log(2) - weighted)
+                context, choice = nodes[first] >> 8, nodes[first] & 0xFF
+                on_edge = np.flatnonzero((k == DEPTH) | np.isin(context, [edge >> 8 * (k + 1) for edge in edges]))
+                if shared is None:
+                    borders.append([np.full(len(on_edge), DEPTH - k), context[on_edge], choice[on_edge], zeros[on_edge], ones[on_edge], children[on_edge]])
+                else:
+                    at = np.searchsorted(known[k][1] * 256 + known[k][2], nodes[first[on_edge]])
+                    zeros[on_edge], ones[on_edge], share[on_edge] = known[k][3:, at]
+                weighted[on_edge] = 0
+            if shared is not None:
+                here = (np.where(bits == 1, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]
+                mixed.append((share[node] * here, 1 - share[node]))
+            below, below_first = weighted, first
         if shared is not None:
-            here = ((np.where(bits == 1, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]).reshape(-1, 8)
-            part = share[node].reshape(-1, 8)
-            probability = here if probability is None else part * here + (1 - part) * probability
-        below, below_first = weighted, first
-    return np.concatenate(borders, axis=1) if shared is None else probability
+            found, rest = mixed.pop()
+            for up in reversed(onward):
+                part, deeper = mixed.pop()
+                found, rest = found[up] + rest[up] * part, rest[up] * deeper
+            total += np.log10(found)
+    return np.concatenate(borders, axis=1) if shared is None else total
 
 
 def _edges(cuts: np.ndarray, cell: int) -> tuple[int, int]:
@@ -245,8 +256,7 @@ def _valued(cuts: np.ndarray):
         if words < len(items):
             shared = np.stack([nodes[x].to_numpy().astype(float) for x in ("depth", "context", "choice", "zeros", "ones", "share")])
             shared = shared[:, np.lexsort(shared[2::-1])]
-            probability = _walk(items[words:], values[words:], _edges(cuts, cell), shared)
-            values[words:] = np.rint(np.log10(probability).sum(axis=1) / _STEP)
+            values[words:] = np.rint(_walk(items[words:], values[words:], _edges(cuts, cell), shared) / _STEP)
         parts = zip(table["block"].to_pylist(), _items_of(table, "counts"), strict=True)
         return _rows([(block, own, values[np.searchsorted(items, own)]) for block, (own, _) in parts], ["block", "first", "size", "items", "counts"])
 
@@ -261,17 +271,23 @@ def _scored(tokens: int, kinds: int):
             return texts.select(["id"]).append_column("n_tokens", pa.array([], pa.int64()))
         items, value = (np.concatenate(x) for x in zip(*_items_of(values.sort_by("first"), "counts"), strict=True))
         value = np.where(items < 0, value, value * _STEP)
+
+        def value_of(wanted: np.ndarray) -> np.ndarray:
+            # Looking them up in order is much faster.
+            distinct, place = np.unique(wanted, return_inverse=True)
+            return value[np.searchsorted(items, distinct)][place]
+
         columns = []
         for batch in slabs(texts.select(["text"]).to_batches(), 0):
             data, offsets = text_bytes(batch.column(0))
             data = LOWER[data]
             words, first = _words(data, offsets)
-            seen = value[np.searchsorted(items, words)]
+            seen = value_of(words)
             end = value[np.searchsorted(items, _END_WORD)]
             groups, begin = byte_groups(data, offsets)
             totals = [np.diff(np.append(0, np.cumsum(x))[at]) for x, at in ((seen > 0, first), (np.log10(seen + 0.5), first))]
             counts = np.diff(first) + 1
-            model = np.add.reduceat(value[np.searchsorted(items, groups)], begin[:-1])
+            model = np.add.reduceat(value_of(groups), begin[:-1])
             columns.append((counts, totals[0] + (end > 0), totals[1] + np.log10(end + 0.5) - counts * denominator, model, np.diff(offsets) + 1))
         n_tokens, n_known, base, model, size = (np.concatenate(x) for x in zip(*columns, strict=True))
         return pa.table({"id": texts["id"], "learned": texts["learned"], "n_tokens": n_tokens, "n_known": n_known, "base_score": base, "score": model, "bits_per_byte": -model / np.log10(2) / size})
