@@ -38,12 +38,31 @@ def clean_incidents(incidents: DataFrame, excluded: Sequence[str] = EXCLUDED_ISS
     )
 
 
+# What is kept of a report; its latest row is the maximum of rows that start with the status time.
+LATEST_FIELDS = (
+    "traffic_report_status_date_time",
+    "published_date",
+    "issue_reported",
+    "address",
+    "latitude",
+    "longitude",
+    "traffic_report_status",
+)
+
+
+def latest_reports(incidents: DataFrame) -> DataFrame:
+    """One row per report: that with the latest status time."""
+    latest = incidents.groupBy("traffic_report_id").agg(F.max(F.struct(*LATEST_FIELDS)).alias("_latest"))
+    return latest.select("traffic_report_id", "_latest.*")
+
+
 def located_incidents(incidents: DataFrame, excluded: Sequence[str] = EXCLUDED_ISSUES) -> DataFrame:
     """Kept incident rows with a position, rated by severity."""
     issue = F.col("issue_reported")
     kept = incidents.where(issue.isNotNull() & ~issue.isin(*excluded))
     return kept.select(
         "traffic_report_id",
+        "published_date",
         "latitude",
         "longitude",
         month_key("published_date").alias("year_month"),

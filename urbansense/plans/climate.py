@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbansense.operators import changepoint as C
+from urbansense.operators import cities
 from urbansense.operators import environment as E
 from urbansense.operators import maps as M
-from urbansense.plans.traffic import monthly_scores
+from urbansense.operators.traffic import THROUGH_MOVEMENT
+from urbansense.plans.traffic import counts_table, monthly_scores
 from urbansense.plans.workspace import job_folder, materialize
 from urbansense.sources.readers import read_source
 
@@ -263,6 +265,29 @@ def traffic_air_quality_monthly(spark: SparkSession, folder: str, city: str | No
     return scores.join(wide, "month", "left").select("month", "traffic_score", "pm25", "temperature")
 
 
+def reconciled_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings with one spelling for each city, without repeated rows, placed on the map."""
+    return cities.reconcile_readings(air_quality_table(spark, folder), places_table(spark, folder))
+
+
+def weather_adjusted_pm25(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's PM2.5 in 2020 against what its relation to the weather in 2019 predicts."""
+    return cities.weather_adjusted_pm25(air_quality_table(spark, folder))
+
+
+def traffic_air_correlation(spark: SparkSession, folder: str, city: str | None = None) -> DataFrame:
+    """How changes of daily traffic go with those of each species in one city's air, up to a week later.
+
+    Without ``city``, the city with the most readings is used.
+    """
+    aq = air_quality_table(spark, folder)
+    own = E.as_readings(aq.where(F.col("city") == F.lit(_city_or_busiest(aq, city))))
+    air = own.groupBy("env", F.col("reading_date").alias("day")).agg(F.avg("median").alias("value"))
+    through = counts_table(spark, folder).where(F.col("movement") == F.lit(THROUGH_MOVEMENT))
+    traffic = through.groupBy(F.to_date("read_date").alias("day")).agg(F.sum("volume").alias("value"))
+    return cities.traffic_air_correlation(traffic, air)
+
+
 def _slug(text: str) -> str:
     """Folder-safe name of a city text; the hash keeps texts that differ only in case or spaces apart."""
     import hashlib

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbansense.functions.expressions import month_key
+from urbansense.operators import events
 from urbansense.operators import geo as G
 from urbansense.operators import incidents as I
 from urbansense.operators import traffic as T
 from urbansense.operators.compare import year_over_year
+from urbansense.operators.matched import incident_slowdown as slowdown
 from urbansense.plans.traffic import compared_years, counts_table, limits_table, monthly_volumes
 from urbansense.plans.workspace import job_folder, materialize
 from urbansense.sources.readers import read_source
@@ -154,3 +156,31 @@ def road_severity_totals(spark: SparkSession, folder: str) -> DataFrame:
     found = first.unionByName(rest).where("way_id is not null")
     totals = found.groupBy("way_id").agg(F.sum("n_incidents").alias("n_incidents"), F.sum("severity_sum").alias("severity_sum"))
     return totals.join(roads.select("way_id", "name", "highway"), "way_id").select("way_id", "name", "highway", "n_incidents", "severity_sum")
+
+
+def incident_slowdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed at detectors within 900 m in the hour after each incident, against the usual speed at that weekday and time."""
+    reports = I.located_incidents(I.latest_reports(incidents_table(spark, folder)))
+    near = G.points_near_detectors(read_source(spark, folder, "detectors"), reports, G.RING_RADII_M[-1])
+    return slowdown(near, counts_table(spark, folder))
+
+
+def distinct_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents behind the reports: those within 300 m and 30 minutes of each other, directly or through others, are one."""
+    out = job_folder(spark, "distinct_incidents", folder)
+    reports = I.latest_reports(incidents_table(spark, folder))
+    kept = I.clean_incidents(reports).select("traffic_report_id")
+    rated = reports.join(kept, "traffic_report_id", "left_semi").withColumn("severity_level", I.severity_level().cast("int"))
+    grouped = materialize(events.close_groups(rated), f"{out}/groups")
+    # Each step is written, so that the next one starts from stored rows; their number grows with the logarithm of the longest chain.
+    links, step, before = materialize(events.group_links(grouped), f"{out}/links_0"), 0, None
+    while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+        before, step = now, step + 1
+        links = materialize(events.drawn_together(links), f"{out}/links_{step}")
+    incidents = grouped.join(links, F.col("group") == F.col("a"), "left").groupBy(F.coalesce("b", "group").alias("incident_id"))
+    return incidents.agg(
+        F.min("published_date").alias("first_published"),
+        F.max("published_date").alias("last_published"),
+        F.count(F.lit(1)).alias("n_reports"),
+        F.max("severity_level").alias("severity_level"),
+    )

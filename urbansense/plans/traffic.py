@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbansense.operators import coverage
+from urbansense.operators import coverage, matched
 from urbansense.operators import traffic as T
 from urbansense.operators.compare import BASE_YEAR, LATER_YEAR, year_over_year
 from urbansense.operators.changepoint import STUDY_MONTHS, change_confidence
@@ -233,3 +233,8 @@ def peak_hour_shift(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly Traffic Score as it stood 1, 7 and 30 days after the month's end and as it stands now."""
     return T.score_revisions(counts_table(spark, folder), limits_table(spark, folder))
+
+
+def matched_traffic_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume and speed of 2019 and 2020 where a detector counted in the same month, weekday and hour of both."""
+    return matched.matched_traffic_change(compared_years(spark, folder), BASE_YEAR, LATER_YEAR)

@@ -211,21 +211,12 @@ def _study_readings(batch: DataFrame) -> DataFrame:
     return E.select_readings(batch).withColumn("month", month_key("reading_date"))
 
 
-# What the register keeps of a report: its latest row, found as the maximum of rows that start with the status time.
-REGISTER_FIELDS = (
-    "traffic_report_status_date_time",
-    "published_date",
-    "issue_reported",
-    "address",
-    "latitude",
-    "longitude",
-    "traffic_report_status",
-)
+# The latest row of each report of the incident feed.
 INCIDENT_REGISTER = PartialTable(
     INCIDENT_REPORTS,
     lambda batch: batch,
     ["traffic_report_id"],
-    lambda: [F.max(F.struct(*REGISTER_FIELDS)).alias("latest")],
+    lambda: [F.max(F.struct(*I.LATEST_FIELDS)).alias("latest")],
     merge=F.max,
 )
 
