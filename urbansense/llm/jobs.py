@@ -93,10 +93,13 @@ def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove passages of 400 bytes that start twice or more in all documents; report what went and a digest of the rest."""
+    """Remove passages of 400 bytes that start twice or more in all documents; report what went, and the rest with its digest.
+
+    A character that is cut in the middle shows as a replacement character in ``text``, not in the digest.
+    """
     cut = remove_repeated_passages(_table(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
