@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from urbansense.plans import climate, danger, roads, traffic
 
 BATCH_JOBS = [
@@ -70,6 +72,14 @@ def test_single_file_report_keeps_its_aggregation_parallel(spark, tables_root, t
     write_table(daily, out, order_by=["day"], single_file=True)
     files = [p for p in (tmp_path / "daily").iterdir() if p.name.startswith("part-")]
     assert len(files) == 1
-    # The plan of the written report shuffles into one partition rather than coalescing.
-    single = daily.repartition(1)
-    assert "RoundRobinPartitioning(1)" in plan_text(single) or "SinglePartition" in plan_text(single)
+    # Rows keep the number of the task that made them: more than one did.
+    made = spark.range(0, 100, numPartitions=4).withColumn("task", F.spark_partition_id())
+    write_table(made, str(tmp_path / "made"), single_file=True)
+    assert spark.read.parquet(str(tmp_path / "made")).select("task").distinct().count() == 4
+
+
+@pytest.mark.parametrize("job", [traffic.year_over_year_traffic_score, traffic.year_over_year_volume, traffic.study_period_volume, traffic.matched_traffic_change])
+def test_compared_years_reach_the_scan(spark, tables_root, job):
+    plan = plan_text(job(spark, str(tables_root / "sf0.001")))
+    filters = [line for line in re.findall(r"PushedFilters: (.*)", plan) if "movement" in line]
+    assert filters and all("GreaterThanOrEqual(read_date,2019-01-01" in line and "LessThan(read_date,2021-01-01" in line for line in filters)

@@ -42,6 +42,10 @@ from urbansense.streaming.incremental import (
 COMPACT_EVERY = 32
 
 
+# One stream keeps both the intersections' and the city's daily scores.
+DAY_SCORES = "streaming_intersection_day_scores"
+
+
 class PartialTable:
     """A stream of source rows kept as per-batch partial sums of one aggregation."""
 
@@ -292,9 +296,9 @@ def _with_month(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("month", StringType(), True)])
 
 
-def _day_scores_current(spark: SparkSession, job: str, folder: str, table: str = "intersection_day") -> DataFrame:
+def _day_scores_current(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Bring the day-score stream up to date and read one of its tables (``intersection_day`` or ``daily``)."""
-    state = _stream_folder(spark, job, folder, "clean")
+    state = _stream_folder(spark, DAY_SCORES, folder, "clean")
     limits = read_source(spark, folder, "posted_limits")
     refresh = _day_score_refresher(spark, state, limits)
     CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state, after_batch=refresh)
@@ -310,7 +314,7 @@ def start_day_scores(spark: SparkSession, folder: str, interval: str = "1 minute
     Uses the same state as :func:`streaming_intersection_day_scores`, so the
     job can be called at any time to read the current scores.
     """
-    state = _stream_folder(spark, "streaming_intersection_day_scores", folder, "clean")
+    state = _stream_folder(spark, DAY_SCORES, folder, "clean")
     refresh = _day_score_refresher(spark, state, read_source(spark, folder, "posted_limits"))
     return CLEAN_COUNTS.start(spark, table_path(folder, "traffic_counts"), state, interval=interval, after_batch=refresh)
 
@@ -360,12 +364,12 @@ def streaming_intersection_day_scores(spark: SparkSession, folder: str) -> DataF
 
     After every micro-batch only the months that batch touched are rescored.
     """
-    return _day_scores_current(spark, "streaming_intersection_day_scores", folder)
+    return _day_scores_current(spark, folder, "intersection_day")
 
 
 def streaming_daily_traffic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The city-wide daily Traffic Score, kept current: each batch rescores only the months it touched."""
-    return _day_scores_current(spark, "streaming_daily_traffic_scores", folder, table="daily")
+    return _day_scores_current(spark, folder, "daily")
 
 
 def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
