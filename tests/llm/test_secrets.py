@@ -89,3 +89,41 @@ def test_the_field_adds_secrets_and_masks_them(spark):
     masked = {row.doc_id: row.text for row in mask_secrets(frame).collect()}
     assert masked[900] == "é secret value: [SECRET] plain" and masked[901] is None and masked[None] == "[SECRET]"
     assert find_secrets(frame.limit(0)).count() == 0 == mask_secrets(frame.limit(0)).count()
+
+
+PROSE = "the a river town walked slowly over under bridge winter summer bread window quiet because before many people house garden letter number street market".split()
+
+
+def made_up(rng, kind):
+    """A secret of a shape that the field was not shown: what stands before it, and itself."""
+    code = lambda n, letters: "".join(rng.choices(letters, k=n))
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    return {
+        "key pair": (f"AKIA{code(16, mixed[:26] + mixed[52:])} ", code(40, mixed + "+/")),
+        "prefixed": ("", "ghp_" + code(36, mixed)),
+        "client": ("client secret\t", code(32, mixed)),
+        "bearer": ("Authorization: Bearer ", code(40, mixed)),
+        "upper hex": ("token ", code(40, "0123456789ABCDEF")),
+        "password": ("", "password=swordfish"),
+        "passphrase": ("passphrase: ", "correct horse battery staple"),
+        "web token": ("", ".".join(["eyJ" + code(33, mixed), code(80, mixed), code(43, mixed + "-_")])),
+    }[kind]
+
+
+def test_the_field_finds_shapes_that_no_pattern_knows(spark):
+    rng = random.Random(12)
+    prose = lambda words: [rng.choice(words) for _ in range(rng.randint(20, 120))]
+    training = [(k, " ".join(prose(["des", "villes", "Straße", "nuit", "forêt", "2019", "chemin", "wagen", "brood"]))) for k in range(600)]
+    field = secrets.learn_tags(spark.createDataFrame(training, "doc_id long, text string"))
+    for kind in ("key pair", "prefixed", "client", "bearer", "upper hex", "password", "passphrase", "web token"):
+        caught = 0
+        for _ in range(100):
+            words, (lead, secret) = prose(PROSE), made_up(rng, kind)
+            before = " ".join(words[:10]) + " " + lead
+            text = f"{before}{secret} {' '.join(words[10:])}"
+            (found,) = found_spans(pa.array([text]), field)
+            caught += any(k == 3 and a < len(before) + len(secret) and b > len(before) for a, k, b in found)
+        assert caught >= 90, (kind, caught)
+    look_alikes = ["2020-05-06T07:08:09", "anna.b12@mail.example.org", "https://example.org/river-town/2020?page=3", "report_20200506.pdf", "the password was changed", "a secret garden"]
+    clean = pa.array([" ".join([*prose(PROSE), rng.choice(look_alikes), *prose(PROSE)]) for _ in range(300)])
+    assert sum(map(bool, found_spans(clean, field))) <= 6

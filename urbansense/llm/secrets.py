@@ -4,14 +4,15 @@ Words that could hold a credential have eight bytes or more and a digit, or
 stand at or shortly after a cue such as "password", whatever their shape. The
 field tags runs of such words as begin, inside or outside from their shape, the
 words before them and the text around them; Viterbi decoding picks the best
-tags. All other words are outside. The field learns from a sample of texts, in
-which the patterns mark what is a secret, and adds what they miss.
+tags. All other words are outside. The field learns from a sample of texts, half
+of them with made-up secrets of many shapes planted in them, and adds what the patterns miss.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbansense.llm.arrays import LOWER, slabs, text_bytes, word_bounds
+from urbansense.llm.made_up_secrets import with_made_up_secrets
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -41,7 +43,7 @@ _BYTES = np.arange(256)
 _DIGIT, _UPPER, _SMALL = ((_BYTES >= a) & (_BYTES <= b) for a, b in ((48, 57), (65, 90), (97, 122)))
 _HEX = _DIGIT | ((_BYTES >= 97) & (_BYTES <= 102))
 _CHARACTER = _BYTES & 0xC0 != 0x80
-FEATURE_VALUES = (10, 5, 5, 5, 6, 4, 4, 5, 2, 2, 4)
+FEATURE_VALUES = (10, 5, 5, 5, 6, 4, 4, 5, 2, 2, 4, 3, 4)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -107,6 +109,8 @@ class Candidates:
         same_text = lambda back: word - back >= first[self.text]
         near = np.where(after[word] <= CUE_REACH, np.minimum(after[word], 3) + 1, 0)
         before = ends[np.maximum(word - 1, 0)] - 1
+        # Whether the name before a word ends as if a value followed.
+        asks = np.isin(data[ends - 1], list(b"=:"))[latest[word]] if len(word) else np.empty(0, bool)
         crowd = np.bincount(self.text[shaped[word]], minlength=len(column)) / np.maximum(np.diff(first), 1)
         hexes = sums(_HEX)
         self.features = np.stack(
@@ -122,16 +126,18 @@ class Candidates:
                 np.isin(data[before], list(b"=:")) & same_text(1) if len(word) else np.empty(0, bool),
                 (hexes[b] - hexes[a] == size),
                 np.digitize(crowd[self.text], [0.01, 0.05, 0.2]) if len(word) else np.empty(0, np.int64),
+                (near > 0) * (1 + asks),
+                has(inside(b"@")) + 2 * has(inside(b"/")),
             ],
             axis=1,
         ).astype(np.uint8)
 
-    def marked(self, texts: list[str]) -> np.ndarray:
-        """Tags by the patterns: words that a found span overlaps, without the name that a value is given to."""
+    def marked(self, texts: Sequence[str], planted: Sequence[list[tuple[int, int]]]) -> np.ndarray:
+        """Tags of words that a planted secret or a pattern's span overlaps, without the name that a value is given to."""
         secret = np.zeros(len(self.start), bool)
         for row in np.unique(self.text):
             own = slice(*np.searchsorted(self.text, [row, row + 1]))
-            secret[own] = _overlapped(_values(texts[row]), self.start[own], self.end[own])
+            secret[own] = _overlapped(sorted(_values(texts[row]) + [(a, 3, b) for a, b in planted[row]]), self.start[own], self.end[own])
         follows = np.append(False, secret)[:-1] & ~self.run
         return np.where(secret, np.where(follows, INSIDE, BEGIN), OUTSIDE)
 
@@ -158,13 +164,16 @@ class TagField:
 
     def fit(self, features: np.ndarray, run: np.ndarray, tags: np.ndarray, rounds: int = TRAINING_ROUNDS) -> TagField:
         """Climb the likelihood of ``tags`` with steps that shrink where the slope has been steep."""
-        columns, steps, count = self.columns(features), _steps(run), max(1, len(tags))
+        steps, count = _steps(run), max(1, len(tags))
+        # Many words have equal features; sums over these are taken once.
+        columns, kind = np.unique(self.columns(features), axis=0, return_inverse=True)
         seen_w, seen_f = np.full_like(self.weights, 1e-8), np.full_like(self.follow, 1e-8)
         previous = np.where(run, OUTSIDE, np.append(OUTSIDE, tags)[:-1])
         last = np.append(run, True)[1:]
         for _ in range(rounds):
-            chance, pairs = self._marginals(columns, steps, last)
+            chance, pairs = self._chances(self.weights[columns].sum(axis=1)[kind], steps, last)
             error = np.eye(3)[tags] - chance
+            error = np.stack([np.bincount(kind, error[:, k], len(columns)) for k in range(3)], axis=1)
             slope_w = np.stack([np.bincount(columns.ravel(), np.repeat(error[:, k], columns.shape[1]), len(self.weights)) for k in range(3)], axis=1) / count - 1e-4 * self.weights
             true = np.zeros((3, 3))
             np.add.at(true, (previous, tags), 1)
@@ -178,7 +187,10 @@ class TagField:
 
     def _marginals(self, columns: np.ndarray, steps: list[np.ndarray], last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each tag of each word, and expected numbers of neighbouring tags, by the forward-backward algorithm."""
-        local, follow = self.weights[columns].sum(axis=1), self.follow + _FORBIDDEN
+        return self._chances(self.weights[columns].sum(axis=1), steps, last)
+
+    def _chances(self, local: np.ndarray, steps: list[np.ndarray], last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        follow = self.follow + _FORBIDDEN
         ahead, behind, pairs = np.zeros_like(local), np.zeros_like(local), np.zeros((3, 3))
         for t, words in enumerate(steps):
             before = np.logaddexp.reduce(ahead[words - 1][:, :, None] + follow, axis=1) if t else follow[OUTSIDE]
@@ -215,10 +227,12 @@ class TagField:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slabs(batches, 0):
-        words = Candidates(batch.column(0))
-        if len(words.run):
-            tags = words.marked([x or "" for x in batch.column(0).to_pylist()])
-            yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.uint8).tobytes()]) for x in (words.features, words.run, tags)], ["features", "run", "tags"])
+        # Every second text has made-up secrets planted in it.
+        shown = [with_made_up_secrets(x) if zlib.crc32(x.encode()) % 2 else (x, []) for x in (y or "" for y in batch.column(0).to_pylist())]
+        texts, planted = zip(*shown, strict=True)
+        words = Candidates(pa.array(texts, pa.string()))
+        tags = words.marked(texts, planted)
+        yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.uint8).tobytes()]) for x in (words.features, words.run, tags)], ["features", "run", "tags"])
 
 
 def learn_tags(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", texts: int = TRAINING_TEXTS) -> TagField:
