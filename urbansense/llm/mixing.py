@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from urbansense.llm.storage import saved
 
 MOST_COPIES = 3
-# Documents of a source whose ranks are settled together, about.
+# Documents of a source whose order is settled together, about.
 RANKED_TOGETHER = 10_000
+# Odds of an inclusion that is all but certain; one over it, of one that is all but impossible.
+CERTAIN_ODDS = 1e12
 
 
 def word_count(text: str) -> Column:
@@ -42,6 +44,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     return level.select("source", "source_size", F.least(most, F.coalesce(F.col("level") * F.col("weight"), most)).alias("target"))
 
 
+def odds(chance: Column) -> Column:
+    """``chance`` over its complement, within the limits of ``CERTAIN_ODDS``."""
+    return F.greatest(F.lit(1 / CERTAIN_ODDS), F.least(F.lit(CERTAIN_ODDS), F.when(chance < 1, chance / (1 - chance)).otherwise(CERTAIN_ODDS)))
+
+
+def expected_place(random: Column, inclusion: Column, classes: Column) -> Column:
+    """Share of a source that is expected to come before a document in Pareto order, from 0 to 1.
+
+    That order is by odds of ``random`` over those of ``inclusion``. ``classes``
+    lists ``members`` and ``inclusion`` of all groups of equal inclusion in the
+    source. The share grows with the ratio, so it gives the same order, but it is
+    spread evenly whatever the inclusions are.
+    """
+    ratio = random / (1 - random) / odds(inclusion)
+    before = lambda c: c["members"] * (1 - 1 / (1 + ratio * odds(c["inclusion"])))
+    total = lambda of: F.aggregate(classes, F.lit(0.0), lambda sum_, c: sum_ + of(c))
+    return total(before) / total(lambda c: c["members"])
+
+
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", *, weights: tuple[int, ...] = (1, 2, 3), seed: int = 11) -> DataFrame:
     """How many copies of each document bring its source to its target.
 
@@ -54,7 +75,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     id are sampled one by one. Sources without words have target 0, and an
     empty table gives no rows.
     """
-    sized = saved(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size")))
+    random = (F.pmod(F.xxhash64(id_column, text_column, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    sized = saved(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size"), random.alias("random")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
     targets = source_targets(sources.select("source", "source_size"), weights)
     same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
@@ -73,26 +95,26 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     fits = F.col("slope") * F.col("length") <= 1
     classes = classes.withColumn("slope", F.max_by(F.when(fits, F.col("slope")), F.when(fits, F.col("length"))).over(Window.partitionBy("source")))
     classes = classes.withColumn("inclusion", F.least(F.lit(1.0), F.col("slope") * F.col("length")))
-    classes = saved(classes.withColumn("buckets", F.ceil(F.sum("members").over(Window.partitionBy("source")) / RANKED_TOGETHER)))
+    everyone = Window.partitionBy("source")
+    classes = classes.withColumn("classes", F.sort_array(F.collect_list(F.struct("inclusion", "members")).over(everyone)))
+    classes = saved(classes.withColumn("buckets", F.ceil(F.sum("members").over(everyone) / RANKED_TOGETHER)))
 
-    # Odds u/(1-u) over p/(1-p), brought into the range from 0 to 1 in the same order.
-    chance = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    random, included = chance * (1 - F.col("inclusion")), (1 - chance) * F.col("inclusion")
-    rank = F.when(F.col("inclusion") > 0, random / (random + included)).otherwise(F.lit(1.0))
     length = F.floor(F.log2(F.col("d.size") + 1))
     ranked = sized.alias("d").join(classes.alias("c"), same("d", "c") & (length == F.col("c.length")))
-    ranked = ranked.select("d.*", "source_size", "target", "certain", "wanted", rank.alias("rank"), "buckets")
-    ranked = saved(ranked.withColumn("bucket", F.least(F.floor(F.col("rank") * F.col("buckets")), F.col("buckets") - 1)))
-
-    # Running sums over buckets show the one in which a source's sample ends; only its documents need ranks.
-    running = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = ranked.groupBy("source", "bucket", "wanted").agg(F.sum("size").alias("words"))
-    buckets = buckets.select("source", "bucket", "words", F.coalesce(F.sum("words").over(running), F.lit(0)).alias("earlier"))
-    placed = ranked.alias("r").join(buckets.alias("b"), same("r", "b") & (F.col("r.bucket") == F.col("b.bucket"))).select("r.*", "words", "earlier")
-    ends_here = (F.col("earlier") < F.col("wanted")) & (F.col("earlier") + F.col("words") > F.col("wanted"))
-    within = Window.partitionBy("source", "bucket").orderBy("rank", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    last = placed.where(ends_here).withColumn("earlier", F.col("earlier") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-    last = last.withColumn("sampled", F.col("earlier") + F.col("size") / 2 <= F.col("wanted"))
-    rest = placed.where(~ends_here).withColumn("sampled", F.col("earlier") < F.col("wanted"))
+    place = expected_place(F.col("random"), F.col("inclusion"), F.col("classes"))
+    ranked = ranked.select("d.*", "source_size", "target", "certain", "wanted", place.alias("place"), "buckets")
+    ranked = saved(ranked.withColumn("bucket", F.least(F.floor(F.col("place") * F.col("buckets")), F.col("buckets") - 1)).drop("random", "buckets"))
+
+    # Running sums over buckets show the one in which a source's sample ends; only its documents need an order.
+    running = Window.partitionBy("source").orderBy("bucket")
+    buckets = ranked.groupBy("source", "bucket", "wanted").agg(F.sum("size").alias("words")).withColumn("total", F.sum("words").over(running))
+    reached = buckets.where("total >= wanted").groupBy("source").agg(F.min_by(F.struct("bucket", (F.col("total") - F.col("words")).alias("earlier")), "bucket").alias("last"))
+    placed = ranked.alias("r").join(reached.alias("b"), same("r", "b"), "left").select("r.*", "last")
+    ends_here = F.col("bucket").eqNullSafe(F.col("last.bucket"))
+    within = Window.partitionBy("source").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.col("last.earlier") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    last = placed.where(ends_here).withColumn("before", earlier)
+    last = last.withColumn("sampled", (F.col("before") < F.col("wanted")) & (F.col("before") + F.col("size") / 2 <= F.col("wanted"))).drop("before")
+    rest = placed.where(~ends_here).withColumn("sampled", F.coalesce(F.col("bucket") < F.col("last.bucket"), F.lit(True)))
     copies = (F.col("certain") + F.col("sampled").cast("long")).alias("copies")
     return rest.unionByName(last).select(F.col("id").alias(id_column), "source", "size", "source_size", "target", copies)
