@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbansense.llm.mixing import mix_sources
@@ -25,11 +25,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return kept.select("whole.*")
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text, so that rows that share only one of them, or lack an id, stay apart."""
+    return F.concat_ws(":", F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.hex(F.xxhash64("text")))
+
+
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles agree to 80 % or more; documents without id all stay."""
-    kept = near_duplicates(docs.select("doc_id", "text")).where("kept and doc_id is not null").select("doc_id").distinct()
-    unique = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return unique.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """Keep one document of each group whose five-word shingles agree to 80 % or more; repeated rows stay once."""
+    kept = near_duplicates(docs.select(row_key().alias("key"), "text"), "key").where("kept").select("key").distinct()
+    keyed = docs.select(F.struct("*").alias("document"), row_key().alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +44,9 @@ def secret_scans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that sources have their weights; a document that is taken twice is in two rows."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-    repeated = taken.select(F.struct("d.*").alias("document"), F.explode(F.sequence(F.lit(1).cast("long"), "c.copies")))
+    copies = mix_sources(docs.select(row_key().alias("key"), "text", "source"), "key").groupBy("key").agg(F.max("copies").alias("copies"))
+    taken = docs.select(F.struct("*").alias("document"), row_key().alias("key")).join(copies.where("copies > 0"), "key")
+    repeated = taken.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return repeated.select("document.*")
 
 
