@@ -36,3 +36,18 @@ def test_stages_keep_clean_documents_and_all_columns(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_that_share_an_id_or_lack_one_are_told_apart(spark):
+    rng = random.Random(9)
+    prose = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(80))
+    one, two, three, four = prose(), prose(), prose(), prose()
+    rows = [(7, one, "a"), (7, two, "a"), (7, two, "a"), (None, three, "a"), (None, four, "a"), (None, four + " more", "a"), (8, one, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+    unique = stages["near_dedup"](spark, docs, "")
+    found = sorted((row.doc_id, row.text.removesuffix(" more")) for row in unique.collect() if row.doc_id is not None)
+    assert found == sorted([(7, one), (7, two)])
+    assert sorted(row.text.removesuffix(" more") for row in unique.where("doc_id is null").collect()) == sorted([three, four])
+    # A lone source gives each document once.
+    assert stages["source_mix"](spark, unique, "").exceptAll(unique).count() == 0 == unique.exceptAll(stages["source_mix"](spark, unique, "")).count()
