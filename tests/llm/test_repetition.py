@@ -40,3 +40,15 @@ def test_counts_match_brute_force(spark):
     verdicts = {row.doc_id: (row.base_failed, row.kept) for row in found}
     assert verdicts[len(texts) - 2] == (True, False) and verdicts[len(texts) - 1] == (False, True)
     assert repetition_rules(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_and_wide_repeats_fail_by_themselves(spark):
+    def text(alone, repeated):
+        phrase = " ".join(f"p{k}" for k in range(repeated))
+        return f"{' '.join(f'w{k}' for k in range(alone))} {phrase} # {phrase}"
+
+    # At the limit of 100 words in one repeat and one over; then 44 % and 46 % of the words in repeats of 50.
+    texts = [text(300, 100), text(300, 101), text(126, 50), text(114, 50)]
+    found = repetition_rules(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.longest_repeat for row in found] == [100, 101, 50, 50]
+    assert [(row.base_failed, row.kept) for row in found] == [(False, True), (False, False), (False, True), (False, False)]
