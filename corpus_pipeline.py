@@ -26,8 +26,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def row_key() -> Column:
-    """Tells documents apart by id and text, so that rows that share only one of them, or lack an id, stay apart."""
-    return F.concat_ws(":", F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.hex(F.xxhash64("text")))
+    """16 bytes of id and text hash, in the order of ids: rows that share only one of them, or lack an id, stay apart."""
+    eight_bytes = lambda number: F.unhex(F.lpad(F.hex(number), 16, "0"))
+    return F.concat(F.coalesce(eight_bytes(F.col("doc_id")), F.lit(b"\xff")), eight_bytes(F.xxhash64("text")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
