@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch jobs whatever the batch boundaries, across stops and restarts."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -91,6 +92,18 @@ def test_batch_boundaries_do_not_matter(spark, tables_root, tmp_path):
     assert_same_rows(streamed, expected, rel=1e-9, abs_tol=1e-9)
 
 
+def test_day_scores_shuffle_sorted_partials_once(spark, tables_root, tmp_path):
+    folder, state = str(tables_root / "sf0.001"), tmp_path / "state"
+    streaming.CLEAN_COUNTS.update(spark, f"{folder}/traffic_counts.parquet", str(state))
+    for file in (state / "parts").glob("batch=0/month=*/*.parquet"):
+        rows = pq.ParquetFile(file).read(["atd_device_id", "read_date"]).to_pylist()
+        keys = [(row["atd_device_id"], row["read_date"]) for row in rows]
+        assert keys == sorted(keys)
+    scores = streaming.day_scores(streaming.CLEAN_COUNTS.partials_so_far(spark, str(state)), read_source(spark, folder, "posted_limits"))
+    plan = spark._jvm.PythonSQLUtils.explainString(scores._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
 def test_month_reload_in_any_order_with_reruns(spark, tables_root, tmp_path):
     folder = str(tables_root / "odd")
     counts = read_source(spark, folder, "traffic_counts")

@@ -21,6 +21,7 @@ def write_table(
     order_by: Sequence[str] = (),
     single_file: bool = False,
     partition_by: Sequence[str] = (),
+    sort_files_by: Sequence[str] = (),
     fmt: str = "parquet",
     replace_partitions_only: bool = False,
     replace: bool = True,
@@ -35,7 +36,9 @@ def write_table(
     size is bounded by the calendar or another small domain. ``partition_by``
     writes one folder per value; with ``single_file`` each folder gets one file,
     otherwise rows are rebalanced by those columns so that each folder gets a
-    few well-sized files rather than one small file per task.
+    few well-sized files rather than one small file per task. ``sort_files_by``
+    then sorts the rows of each file: long texts that repeat lie side by side, which
+    keeps both the files and later shuffles of their rows small.
     ``replace_partitions_only`` overwrites just the partitions present in ``df``
     and leaves the others untouched (dynamic partition overwrite): a rerun of one
     month replaces only that month, and a stopped run leaves the old partitions
@@ -54,6 +57,9 @@ def write_table(
         # Shuffle by the partition columns so each folder gets a few files of the advisory
         # size; adaptive execution splits a partition value that holds too many rows.
         out = out.hint("rebalance", *partition_by)
+        if sort_files_by:
+            # Led by the partition columns, this is also the order that a partitioned write needs.
+            out = out.sortWithinPartitions(*partition_by, *sort_files_by)
     writer = out.write.mode("overwrite" if replace else "errorifexists")
     # Said for every write: a session may make dynamic overwrite its default, which would keep old partitions.
     writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")

@@ -69,7 +69,7 @@ def partial_aggregate(
     ``available_now`` the query processes what is there and stops; otherwise it
     keeps running and looks for new files every ``interval``. Partials are
     written partitioned by ``partition_by`` so readers can prune them, in a few
-    files for each value.
+    files for each value, sorted by the other keys.
     ``after_batch(batch_folder, batch_id)`` runs once a batch's partials are
     stored; it must be idempotent, since a replayed batch runs it again.
     """
@@ -77,7 +77,7 @@ def partial_aggregate(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = prepare(batch).groupBy(*keys).agg(*partials)
         folder = f"{parts_dir}/batch={batch_id}"
-        write_table(part, folder, partition_by=partition_by)
+        write_table(part, folder, partition_by=partition_by, sort_files_by=[k for k in keys if k not in partition_by])
         if after_batch is not None:
             after_batch(folder, batch_id)
 
@@ -168,7 +168,8 @@ def compact(
         return upto
     merged = read_partials(spark, parts_dir, schema, state_dir, upto).groupBy(*keys).agg(*merge)
     merged = merged.select(*[f.name for f in schema.fields])
-    write_table(merged, f"{state_dir}/snapshots/upto={upto}", partition_by=partition_by)
+    sort_by = [k for k in keys if k not in partition_by]
+    write_table(merged, f"{state_dir}/snapshots/upto={upto}", partition_by=partition_by, sort_files_by=sort_by)
     return upto
 
 

@@ -265,6 +265,16 @@ def _read_month_table(spark: SparkSession, path: str, schema: StructType) -> Dat
     return spark.read.schema(full).parquet(path).drop("month")
 
 
+def day_scores(partials: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each intersection's daily Traffic Score from the partial sums of the cleaned counts.
+
+    Every stage groups by device and intersection among others, so one shuffle by
+    these two serves them all. A device has few bins a day, so no task gets too many.
+    """
+    clean = clean_rollup(partials.repartition("atd_device_id", "intersection_name"))
+    return T.intersection_day_score(T.attach_speed_limits(T.combine_intervals(clean), limits))
+
+
 def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
     """After each batch, recompute the intersection-day and daily scores of the months it touched.
 
@@ -280,8 +290,7 @@ def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
         if not months:
             return
         parts = CLEAN_COUNTS.partials_so_far(spark, state).where(F.col("month").isin(*months))
-        clean = clean_rollup(parts)
-        scores = T.intersection_day_score(T.attach_speed_limits(T.combine_intervals(clean), limits))
+        scores = day_scores(parts, limits)
         write_table(
             scores.withColumn("month", month_key("day")), scores_path, partition_by=["month"], replace_partitions_only=True
         )
@@ -303,7 +312,7 @@ def _day_scores_current(spark: SparkSession, folder: str, table: str) -> DataFra
     refresh = _day_score_refresher(spark, state, limits)
     CLEAN_COUNTS.update(spark, table_path(folder, "traffic_counts"), state, after_batch=refresh)
     no_parts = spark.createDataFrame([], CLEAN_COUNTS.schema(spark))
-    scores = T.intersection_day_score(T.attach_speed_limits(T.combine_intervals(clean_rollup(no_parts)), limits))
+    scores = day_scores(no_parts, limits)
     schema = (T.daily_score(scores) if table == "daily" else scores).schema
     return _read_month_table(spark, f"{state}/{table}", schema)
 
