@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from urbansense.plans import danger, reload, traffic
 from urbansense.plans import climate
 from urbansense.sources.readers import read_source
-from urbansense.sources.schemas import INCIDENT_REPORTS
+from urbansense.sources.schemas import INCIDENT_REPORTS, POSTED_LIMITS, TRAFFIC_COUNTS
 from urbansense.streaming import incremental
 from urbansense.streaming import jobs as streaming
 
@@ -249,6 +249,61 @@ def test_stream_rescores_only_the_months_a_batch_touched(spark, tables_root, tmp
     assert changed == {"month=2019-03"}
 
 
+def _deliver_counts(spark, folder, days):
+    """Add a file of counts made up for the test: missing names and volumes, repeated rows, a device without a limit."""
+    bins = [(device, datetime(2019, 3, day, hour), name, way, volume) for day in days for device in (1, 2, 3) for hour in (0, 23)
+            for name, way, volume in (("a", "NB", 5 + hour), ("a", "SB", None), (None, "NB", 7), ("", None, 0))]
+    rows = [(1, device, at, name, way, "THRU", False, volume, 30.0, 1.0, 1.0, 1.0, 900, at) for device, at, name, way, volume in bins + bins[:3]]
+    spark.createDataFrame(rows, TRAFFIC_COUNTS).coalesce(1).write.mode("append").parquet(str(folder / "traffic_counts.parquet"))
+
+
+def _post_limits(spark, folder):
+    limits = [(1, 40, None, None), (2, None, None, None), (2, 50, None, None)]
+    spark.createDataFrame(limits, POSTED_LIMITS).write.parquet(str(folder / "posted_limits.parquet"))
+
+
+def _assert_day_scores_match_batch(spark, folder):
+    for stream_job, batch_job in ((streaming.streaming_intersection_day_scores, traffic.intersection_day_scores),
+                                  (streaming.streaming_daily_traffic_scores, traffic.daily_traffic_scores)):
+        expected = spark_rows(batch_job(spark, str(folder)))
+        assert_same_rows(spark_rows(stream_job(spark, str(folder))), expected, rel=1e-9, abs_tol=1e-9)
+
+
+def test_a_batch_rescores_only_its_days(spark, tmp_path, monkeypatch):
+    _post_limits(spark, tmp_path)
+    _deliver_counts(spark, tmp_path, [4, 5, 6])
+    _assert_day_scores_match_batch(spark, tmp_path)
+    scored, day_scores = set(), streaming.day_scores
+
+    def watched(partials, limits):
+        scored.update(row.day for row in partials.select(F.dayofmonth("read_date").alias("day")).distinct().collect())
+        return day_scores(partials, limits)
+
+    monkeypatch.setattr(streaming, "day_scores", watched)
+    _deliver_counts(spark, tmp_path, [5, 7])
+    _assert_day_scores_match_batch(spark, tmp_path)
+    assert scored == {5, 7}
+
+
+def test_a_stop_while_scores_are_replaced_loses_no_day(spark, tmp_path, monkeypatch):
+    _post_limits(spark, tmp_path)
+    _deliver_counts(spark, tmp_path, [4, 5])
+    streaming.streaming_intersection_day_scores(spark, str(tmp_path))
+    write_table = streaming.write_table
+
+    def stopped(rows, path, **options):
+        write_table(rows, path, **options)
+        Path(path, "month=2019-03").rename(tmp_path / "not yet in place")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(streaming, "write_table", stopped)
+    _deliver_counts(spark, tmp_path, [6])
+    with pytest.raises(Exception, match="stopped"):
+        streaming.streaming_intersection_day_scores(spark, str(tmp_path))
+    monkeypatch.setattr(streaming, "write_table", write_table)
+    _assert_day_scores_match_batch(spark, tmp_path)
+
+
 def test_running_day_score_stream_matches_batch(spark, tables_root, tmp_path):
     import time
 

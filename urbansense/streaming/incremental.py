@@ -61,7 +61,7 @@ def partial_aggregate(
     available_now: bool = True,
     interval: str = "1 minute",
     partition_by: Sequence[str] = (),
-    after_batch: Callable[[str, int], None] | None = None,
+    after_batch: Callable[[str, int, bool], None] | None = None,
 ) -> StreamingQuery:
     """Start a stream that writes ``prepare(batch).groupBy(keys).agg(*partials)`` per batch.
 
@@ -70,16 +70,18 @@ def partial_aggregate(
     keeps running and looks for new files every ``interval``. Partials are
     written partitioned by ``partition_by`` so readers can prune them, in a few
     files for each value, sorted by the other keys.
-    ``after_batch(batch_folder, batch_id)`` runs once a batch's partials are
-    stored; it must be idempotent, since a replayed batch runs it again.
+    ``after_batch(batch_folder, batch_id, replayed)`` runs once a batch's partials are
+    stored; it must be idempotent, since a replayed batch runs it again. ``replayed`` tells
+    that an earlier attempt got as far as storing partials, so it may have stopped anywhere after that.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = prepare(batch).groupBy(*keys).agg(*partials)
         folder = f"{parts_dir}/batch={batch_id}"
+        replayed = path_exists(batch.sparkSession, folder)
         write_table(part, folder, partition_by=partition_by, sort_files_by=[k for k in keys if k not in partition_by])
         if after_batch is not None:
-            after_batch(folder, batch_id)
+            after_batch(folder, batch_id, replayed)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

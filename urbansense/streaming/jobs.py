@@ -15,6 +15,8 @@ bin, intersection and direction) and the score stages run on its rollup.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -121,9 +123,9 @@ class PartialTable:
         After every ``COMPACT_EVERY`` batches, they are folded into a snapshot.
         """
 
-        def tidied(batch_folder: str, batch_id: int) -> None:
+        def tidied(batch_folder: str, batch_id: int, replayed: bool) -> None:
             if after_batch is not None:
-                after_batch(batch_folder, batch_id)
+                after_batch(batch_folder, batch_id, replayed)
             self._compact_if_due(spark, folder, COMPACT_EVERY)
 
         stream = read_stream(spark, source, self.source_schema, max_files_per_trigger)
@@ -242,11 +244,16 @@ def _touched_months(spark: SparkSession, batch_folder: str) -> list[str]:
     return child_values(spark, batch_folder, "month")
 
 
+def _touched_days(spark: SparkSession, batch_folder: str) -> list[dt.date]:
+    bins = spark.read.schema("read_date timestamp_ntz").parquet(batch_folder).where(F.col("read_date").isNotNull())
+    return sorted(row.day for row in bins.select(F.to_date("read_date").alias("day")).distinct().collect())
+
+
 def _clean_refresher(spark: SparkSession, state: str):
     """After each batch, rebuild the months it touched in the month-partitioned clean table."""
     clean_path = f"{state}/clean_table"
 
-    def refresh(batch_folder: str, batch_id: int) -> None:
+    def refresh(batch_folder: str, batch_id: int, replayed: bool) -> None:
         months = _touched_months(spark, batch_folder)
         if not months:
             return
@@ -276,33 +283,40 @@ def day_scores(partials: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def _day_score_refresher(spark: SparkSession, state: str, limits: DataFrame):
-    """After each batch, recompute the intersection-day and daily scores of the months it touched.
+    """After each batch, recompute the intersection-day scores of the days it touched, and the daily scores of their months.
 
-    Scores of a day depend only on that day's bins, so only the touched months
-    are read (the partials are laid out by month) and only their folders of the
-    score tables are replaced. A replayed batch recomputes the same months.
+    Scores of a day depend only on that day's bins. Only the touched months are
+    read (the partials are laid out by month) and only their folders of the
+    score tables are replaced, with the month's other days carried over as they
+    are. A replayed batch recomputes its months in full, since the earlier
+    attempt may have stopped while it replaced their folders.
     """
     scores_path = f"{state}/intersection_day"
     daily_path = f"{state}/daily"
 
-    def refresh(batch_folder: str, batch_id: int) -> None:
+    def refresh(batch_folder: str, batch_id: int, replayed: bool) -> None:
         months = _touched_months(spark, batch_folder)
         if not months:
             return
         parts = CLEAN_COUNTS.partials_so_far(spark, state).where(F.col("month").isin(*months))
-        scores = day_scores(parts, limits)
-        write_table(
-            scores.withColumn("month", month_key("day")), scores_path, partition_by=["month"], replace_partitions_only=True
-        )
-        stored = spark.read.schema(_with_month(scores.schema)).parquet(scores_path).where(F.col("month").isin(*months))
+        scored_before = set(months) & set(child_values(spark, scores_path, "month"))
+        days = _touched_days(spark, batch_folder) if scored_before and not replayed else None
+        if days is not None:
+            parts = parts.where(F.to_date("read_date").isin(days))
+        scores = day_scores(parts, limits).withColumn("month", month_key("day"))
+        if days is not None:
+            other_days = _read_months(spark, scores_path, scores.schema, months).where(~F.col("day").isin(days))
+            scores = scores.unionByName(other_days)
+        write_table(scores, scores_path, partition_by=["month"], replace_partitions_only=True)
+        stored = _read_months(spark, scores_path, scores.schema, months)
         daily = T.daily_score(stored.drop("month")).withColumn("month", month_key("day"))
         write_table(daily, daily_path, partition_by=["month"], replace_partitions_only=True)
 
     return refresh
 
 
-def _with_month(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("month", StringType(), True)])
+def _read_months(spark: SparkSession, path: str, schema: StructType, months: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).where(F.col("month").isin(*months))
 
 
 def _day_scores_current(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -371,13 +385,13 @@ def streaming_count_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_intersection_day_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each intersection's daily Traffic Score against the posted limits, kept current.
 
-    After every micro-batch only the months that batch touched are rescored.
+    After every micro-batch only the days that batch touched are rescored.
     """
     return _day_scores_current(spark, folder, "intersection_day")
 
 
 def streaming_daily_traffic_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The city-wide daily Traffic Score, kept current: each batch rescores only the months it touched."""
+    """The city-wide daily Traffic Score, kept current: each batch rescores only the days it touched."""
     return _day_scores_current(spark, folder, "daily")
 
 
