@@ -141,6 +141,24 @@ def test_month_reload_replaces_only_its_month(spark, tables_root, tmp_path):
     assert reload.read_clean_table(spark, table, schema).where("month < '2020'").count() == 0
 
 
+def test_month_reload_reads_its_counts_once(spark, tmp_path):
+    """Counts made up for the test; one has no time, so it belongs to no month."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(k):
+        read.add(1)
+        at = datetime(2019, 3 + k % 2, 1, k) if k else None
+        return (k, 1, at, "a", "NB", "THRU", False, 5, 30.0, 1.0, 1.0, 1.0, 900, datetime(2019, 5, 1))
+
+    counts = spark.createDataFrame(spark.sparkContext.parallelize(range(6), 2).map(count), TRAFFIC_COUNTS)
+    table = str(tmp_path / "clean_by_month")
+    for times in (1, 2):
+        reload.reload_months(counts, table)
+        assert read.value == 6 * times
+        assert sorted((r.month, r.read_date.hour) for r in spark.read.parquet(table).collect()) == [
+            ("2019-03", 2), ("2019-03", 4), ("2019-04", 1), ("2019-04", 3), ("2019-04", 5)]
+
+
 def test_compaction_keeps_the_result(spark, tables_root, tmp_path):
     folder = tmp_path / "feed"
     _stage(tables_root, folder, upto=3, pieces=6)

monthly_count_import: find emptied months without reading the rows again

Symptom: Importing a month reads its delivery three times and the clean table three times, and joins it with the detectors twice.
Evidence: After each table was written, one scan of the delivery and one repeat of the detector join ran only to learn which months have rows, so that the others could be emptied.
Fix: Compare the file names of each stored month before and after the write; a month that the write did not replace still has its old files. The monthly reload shares this and reads its counts once instead of twice.
Effect: at 1 GB of input CPU 900 -> 878 s, shuffle 5.93 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 11.14 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3891 -> 3837 s, shuffle 35.61 -> 35.61 GB, spill 0.00 -> 0.27 GB, read 99.44 -> 68.31 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 823 -> 866 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 11.06 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -41,14 +41,13 @@ def import_counts(spark: SparkSession, deliveries: str, detectors: DataFrame, ou
     if not months or not set(months) <= set(delivered):
         raise ValueError(f"{deliveries} has no delivery of {month or 'any month'}")
     rows = read_deliveries(spark, deliveries, months)
-    through = rows.where(F.col("movement") == F.lit(THROUGH_MOVEMENT))
 
     # A bin belongs to the month that it was delivered for.
     clean_rows = clean_counts(rows, by=[PARTITION])
-    replace_months(clean_rows, f"{out}/clean", months, through)
+    replace_months(clean_rows, f"{out}/clean", months)
     clean = _months_of(spark, f"{out}/clean", clean_rows, months)
     enriched_rows = enrich_with_detectors(clean, detectors, by=[PARTITION])
-    replace_months(enriched_rows, f"{out}/enriched", months, enriched_rows)
+    replace_months(enriched_rows, f"{out}/enriched", months)
     enriched = _months_of(spark, f"{out}/enriched", enriched_rows, months)
 
     accounts = [

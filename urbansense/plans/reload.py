@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from urbansense.functions.expressions import month_key
-from urbansense.operators.traffic import THROUGH_MOVEMENT, clean_counts
+from urbansense.operators.traffic import clean_counts
 from urbansense.plans.workspace import job_folder
 from urbansense.sources.readers import read_source
-from urbansense.sources.writers import child_values, write_table
+from urbansense.sources.writers import child_names, child_values, write_table
 
 PARTITION = "month"
+# Spark's name for the folder of rows whose month is NULL.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
@@ -55,25 +57,26 @@ def reload_months(counts: DataFrame, table: str, months: Sequence[str] | None =
     without rows left ends up empty.
     """
     rows = counts if months is None else counts_in_months(counts, months)
-    clean = clean_counts(rows).withColumn(PARTITION, month_key("read_date"))
-    through = rows.where(F.col("movement") == F.lit(THROUGH_MOVEMENT))
-    replace_months(clean, table, months, through.select(month_key("read_date").alias(PARTITION)))
+    replace_months(clean_counts(rows).withColumn(PARTITION, month_key("read_date")), table, months)
 
 
-def replace_months(rows: DataFrame, table: str, months: Sequence[str] | None, present: DataFrame) -> None:
+def replace_months(rows: DataFrame, table: str, months: Sequence[str] | None) -> None:
     """Replace ``months`` of the month-partitioned ``table`` by ``rows``, also those that ``rows`` has nothing of.
 
-    None stands for all months, also those that only ``table`` has. ``present`` has the months of
-    ``rows`` in its column ``month``; it should be cheaper to compute than ``rows``.
+    None stands for all months, also those that only ``table`` has. Rows without a month are not kept.
     """
+    spark = rows.sparkSession
+    before = _month_files(spark, table, months)
     write_table(rows, table, partition_by=[PARTITION], replace_partitions_only=True)
-    # The write above replaces only months that it has rows for.
-    stored = stored_months(rows.sparkSession, table)
-    stale = set(stored) & set(stored if months is None else months)
-    if stale:
-        stale -= {row[PARTITION] for row in present.select(PARTITION).distinct().collect()}
-    for month in sorted(stale):
-        write_table(rows.drop(PARTITION).limit(0), f"{table}/{PARTITION}={month}")
+    # The write replaces only months that it has rows for, and always by files of new names.
+    for month, files in _month_files(spark, table, months).items():
+        if files == before.get(month) or month == NO_MONTH:
+            write_table(rows.drop(PARTITION).limit(0), f"{table}/{PARTITION}={month}")
+
+
+def _month_files(spark: SparkSession, table: str, months: Sequence[str] | None) -> dict[str, set[str]]:
+    stored = [month for month in stored_months(spark, table) if months is None or month in months]
+    return {month: child_names(spark, f"{table}/{PARTITION}={month}") for month in stored}
 
 
 def months_in(counts: DataFrame) -> list[str]:

@@ -83,6 +83,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files and sub-folders of the existing ``folder``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {st.getPath().getName() for st in fs.listStatus(hpath)}
+
+
 def child_values(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Values ``v`` of the ``<prefix>=<v>`` sub-folders of ``folder``."""
     if not path_exists(spark, folder):
